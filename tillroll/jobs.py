@@ -6,14 +6,26 @@ folder (column pruning and filters reach the Parquet scan) and returns a lazy Da
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import day_bucket, week_bucket
+from tillroll.functions.dates import day_bucket, file_date, iso_date_from_compact, parse_timestamp_text, week_bucket
+from tillroll.functions.money import coerce_amount_text
+from tillroll.functions.text import lower_strip, sanitize, strip_ws, upper_strip
+from tillroll.operators import cleaning as C
 from tillroll.operators import metrics as M
+from tillroll.operators import validation as V
+from tillroll.plans import ingest as I
 from tillroll.plans import reports as R
-from tillroll.session import apply_query_settings
-from tillroll.sources.tables import read_table
+from tillroll.plans import warehouse as W
+from tillroll.session import apply_query_settings, new_work_folder
+from tillroll.sources.csv_feed import column_of
+from tillroll.sources.feeds import ParsedDrop
+from tillroll.sources.json_feed import value_of
+from tillroll.sources.landing import landing_manifest
+from tillroll.sources.tables import Warehouse, read_table
 
 
 def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -212,3 +224,265 @@ def average_ticket(spark: SparkSession, folder: str) -> DataFrame:
     card = _scorecard_merchants(spark, folder)
     return card.select("merchant_id", "gross_completed_amount", "completed_count",
                        M.average_ticket("gross_completed_amount", "completed_count").alias("avg_transaction_value"))
+
+
+# Landing files ----------------------------------------------------------------------------------
+
+def _landing(spark: SparkSession, folder: str) -> DataFrame:
+    apply_query_settings(spark)
+    return read_table(spark, folder, "landing_files")
+
+
+def _drop(spark: SparkSession, folder: str) -> ParsedDrop:
+    return ParsedDrop(_landing(spark, folder))
+
+
+def landing_manifest_job(spark: SparkSession, folder: str) -> DataFrame:
+    return landing_manifest(_landing(spark, folder))
+
+
+def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return _drop(spark, folder).csv_records
+
+
+def scan_json_array(spark: SparkSession, folder: str) -> DataFrame:
+    return _drop(spark, folder).json_rows
+
+
+def _structure(spark: SparkSession, folder: str) -> DataFrame:
+    return _drop(spark, folder).structure
+
+
+def check_column_count(spark: SparkSession, folder: str) -> DataFrame:
+    return V.check_column_count(_structure(spark, folder))
+
+
+def check_non_empty(spark: SparkSession, folder: str) -> DataFrame:
+    return V.check_non_empty(_structure(spark, folder))
+
+
+def check_null_key(spark: SparkSession, folder: str) -> DataFrame:
+    return V.check_null_key(_structure(spark, folder))
+
+
+def validate_batches(spark: SparkSession, folder: str) -> DataFrame:
+    return V.validate_batches(_structure(spark, folder),
+                              {"transactions": "transactions", "customers": "customers"})
+
+
+def tag_file_date(spark: SparkSession, folder: str) -> DataFrame:
+    return _landing(spark, folder).select("file_name", file_date(F.col("file_name")).alias("file_date"))
+
+
+def reformat_dates(spark: SparkSession, folder: str) -> DataFrame:
+    tagged = tag_file_date(spark, folder).where(F.col("file_date").isNotNull())
+    iso = iso_date_from_compact(F.col("file_date"))
+    return tagged.select("file_name", "file_date", iso.alias("iso_date"), iso.isNotNull().alias("valid"))
+
+
+def sanitize_text(spark: SparkSession, folder: str, max_length: int = 30) -> DataFrame:
+    (m,) = _tables(spark, folder, "merchants")
+    return m.select("merchant_id", sanitize(F.col("merchant_name"), max_length).alias("merchant_name"),
+                    sanitize(F.col("category"), max_length).alias("category"))
+
+
+# Cleaning ---------------------------------------------------------------------------------------
+
+def _csv_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return _drop(spark, folder).csv_records
+
+
+def _json_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return _drop(spark, folder).json_rows
+
+
+def _any_per_file(rows: DataFrame, flag: str, name: str) -> DataFrame:
+    """Add ``name``: true on every row of a file where any row has ``flag`` (pre-aggregated by file)."""
+    per_file = rows.groupBy("file_name").agg(F.max(F.col(flag).cast("int")).alias("_any"))
+    return rows.join(per_file, "file_name").withColumn(name, F.col("_any") == 1).drop("_any")
+
+
+def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    return C.clean_transactions(_drop(spark, folder).tx_values)
+
+
+def parse_transaction_time(spark: SparkSession, folder: str) -> DataFrame:
+    rows = _csv_rows(spark, folder).where(F.array_contains("header", "transaction_date"))
+    ts, bad = parse_timestamp_text(column_of(F.col("header"), F.col("fields"), "transaction_date"))
+    parsed = rows.select("file_name", "record_no", ts.alias("transaction_date"), bad.alias("unparseable"))
+    return _any_per_file(parsed, "unparseable", "file_fails")
+
+
+def coerce_amount(spark: SparkSession, folder: str) -> DataFrame:
+    rows = _csv_rows(spark, folder).where(F.array_contains("header", "amount"))
+    amount, overflow = coerce_amount_text(column_of(F.col("header"), F.col("fields"), "amount"))
+    return rows.select("file_name", "record_no", amount.alias("amount"), overflow.alias("overflow"))
+
+
+def normalize_codes(spark: SparkSession, folder: str) -> DataFrame:
+    rows = _csv_rows(spark, folder).where(
+        F.array_contains("header", "status") & F.array_contains("header", "payment_method"))
+    return rows.select("file_name", "record_no",
+                       lower_strip(column_of(F.col("header"), F.col("fields"), "status")).alias("status"),
+                       lower_strip(column_of(F.col("header"), F.col("fields"), "payment_method"))
+                       .alias("payment_method"))
+
+
+def drop_incomplete(spark: SparkSession, folder: str) -> DataFrame:
+    drop = _drop(spark, folder)
+    needed = C.has_columns(F.col("header"), ["transaction_id", "merchant_id", "amount"])
+    files = drop.csv_files.where(F.col("readable") & needed).select("file_name")
+    values = drop.tx_values
+    incomplete = (F.col("transaction_id").isNull() | F.col("merchant_id").isNull()
+                  | (F.col("amount").isNull() & ~F.col("overflow")))
+    counts = (values.withColumn("incomplete", incomplete).groupBy("file_name")
+              .agg(F.count(F.lit(1)).alias("rows_in"), F.count_if(~F.col("incomplete")).alias("rows_kept"),
+                   F.count_if(F.col("incomplete")).alias("rows_dropped")))
+    return (files.join(counts, "file_name", "left")
+            .select("file_name", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                                   for c in ("rows_in", "rows_kept", "rows_dropped")]))
+
+
+def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return C.clean_customers(_drop(spark, folder).cu_values)
+
+
+def parse_customer_date(spark: SparkSession, folder: str) -> DataFrame:
+    rows = _json_rows(spark, folder).where(F.array_contains("keys", "created_at"))
+    ts, bad = parse_timestamp_text(value_of(F.col("keys"), F.col("values"), "created_at"))
+    parsed = rows.select("file_name", "element_no", F.to_date(ts).alias("created_at"), bad.alias("unparseable"))
+    return _any_per_file(parsed, "unparseable", "file_fails")
+
+
+def strip_contact_fields(spark: SparkSession, folder: str) -> DataFrame:
+    rows = _json_rows(spark, folder)
+    return rows.select("file_name", "element_no",
+                       *[strip_ws(value_of(F.col("keys"), F.col("values"), c)).alias(c)
+                         for c in ("email", "first_name", "last_name")])
+
+
+def normalize_country(spark: SparkSession, folder: str) -> DataFrame:
+    rows = _json_rows(spark, folder)
+    return rows.select("file_name", "element_no",
+                       upper_strip(value_of(F.col("keys"), F.col("values"), "country")).alias("country"))
+
+
+def apply_defaults(spark: SparkSession, folder: str) -> DataFrame:
+    load_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return I.apply_defaults(clean_transactions(spark, folder), load_time)
+
+
+# Checks and ingestion ---------------------------------------------------------------------------
+
+def _warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """A fresh warehouse whose base tables are the given folder's tables (read, never written)."""
+    return Warehouse(spark, new_work_folder(spark, "warehouse"), base=folder)
+
+
+def _judgement(spark: SparkSession, folder: str, options: I.IngestOptions = I.STANDARD) -> I.Judgement:
+    wh = _warehouse(spark, folder)
+    tables = {n: wh.table(n) for n in ("merchants", "customers", "transactions", "load_log")}
+    return I.Judgement(spark, _landing(spark, folder), tables, options)
+
+
+def check_column_types(spark: SparkSession, folder: str) -> DataFrame:
+    return _judgement(spark, folder).type_violations()
+
+
+def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    return _judgement(spark, folder).key_problems()
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return _judgement(spark, folder).reference_problems()
+
+
+def settle_file_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    decided = _judgement(spark, folder).decide()
+    candidates = decided.where(F.col("reason").isNull() | (F.col("reason") == "clashing_file"))
+    return candidates.select("file_name", "accepted",
+                             F.when(~F.col("accepted"), F.col("blocked_by")).alias("blocked_by"))
+
+
+def _run(spark: SparkSession, folder: str, options: I.IngestOptions = I.STANDARD):
+    wh = _warehouse(spark, folder)
+    result = I.run_ingest(spark, _landing(spark, folder), wh, options)
+    return wh, result
+
+
+def ingest_landing(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder)[1].outcomes.select(*I.OUTCOME_COLUMNS)
+
+
+def ingest_outcome_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder)[1].totals()
+
+
+def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    outcomes = _run(spark, folder)[1].outcomes
+    return outcomes.where(F.col("outcome").isin("skipped", "failed")).select("file_name", "feed", "outcome", "reason")
+
+
+def admit_whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    judgement = _judgement(spark, folder)
+    decided = judgement.decide()
+    passed = judgement.verdicts().where(F.col("passed")).select("file_name")
+    counts = judgement.clean_row_counts()
+    rows_clean = F.coalesce(F.col("rows_clean"), F.lit(0)).cast("bigint")
+    admitted = F.col("outcome") == "loaded"
+    return (passed.join(decided, "file_name").join(counts, "file_name", "left")
+            .select("file_name", rows_clean.alias("rows_clean"), admitted.alias("admitted"),
+                    F.when(admitted, rows_clean).otherwise(F.lit(0)).cast("bigint").alias("rows_admitted")))
+
+
+def ingest_row_accounting(spark: SparkSession, folder: str) -> DataFrame:
+    judgement = _judgement(spark, folder)
+    return I.row_accounting(judgement.decide(), judgement)
+
+
+def load_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder)[1].transactions_appended
+
+
+def load_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder)[1].customers_appended
+
+
+def load_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder)[1].ledger_appended.select("file_name", "processed_at")
+
+
+def rerun_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _warehouse(spark, folder)
+    landing = _landing(spark, folder)
+    I.run_ingest(spark, landing, wh)
+    return I.run_ingest(spark, landing, wh).outcomes.select(*I.OUTCOME_COLUMNS)
+
+
+def restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop a run after judging, start it again, stop after the appends, and finish it."""
+    wh = _warehouse(spark, folder)
+    landing = _landing(spark, folder)
+    first = I.run_ingest(spark, landing, wh, stop_after="judge")
+    I.run_ingest(spark, landing, wh, run_id=first.run_id, stop_after="append")
+    return I.run_ingest(spark, landing, wh, run_id=first.run_id).outcomes.select(*I.OUTCOME_COLUMNS)
+
+
+def resume_ingest_skip_ledgered(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder, I.RESUMING)[1].outcomes.select(*I.OUTCOME_COLUMNS)
+
+
+def ingest_with_header_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder, I.WITH_ALIASES)[1].outcomes.select(*I.OUTCOME_COLUMNS)
+
+
+def ingest_then_report(spark: SparkSession, folder: str) -> DataFrame:
+    wh, _ = _run(spark, folder)
+    return R.merchant_performance(wh.table("transactions"), wh.table("merchants"), wh.table("refunds"))
+
+
+def seed_tables(spark: SparkSession, folder: str) -> DataFrame:
+    names = ("merchants", "customers", "transactions", "refunds")
+    seed = dict(zip(names, _tables(spark, folder, *names)))
+    wh = W.seed_tables(spark, new_work_folder(spark, "warehouse"), seed)
+    return W.table_counts(wh)

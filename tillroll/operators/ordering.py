@@ -31,9 +31,9 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position",
     positioned = (local.join(F.broadcast(offsets), "_pid")
                   .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint")))
     if group:
-        first = positioned.groupBy(*group).agg(F.min(name).alias("_first"))
-        positioned = (positioned.join(first, [positioned[g].eqNullSafe(first[g]) for g in group])
-                      .select(*[positioned[c] for c in positioned.columns], "_first")
+        first = positioned.groupBy(*[F.col(g).alias(f"_g_{g}") for g in group]).agg(F.min(name).alias("_first"))
+        cond = [F.col(g).eqNullSafe(F.col(f"_g_{g}")) for g in group]
+        positioned = (positioned.join(first, cond)
                       .withColumn(name, (F.col(name) - F.col("_first") + 1).cast("bigint"))
-                      .drop("_first"))
+                      .drop("_first", *[f"_g_{g}" for g in group]))
     return positioned.drop("_pid", "_local", "_offset")

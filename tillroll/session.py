@@ -73,3 +73,13 @@ def _join(root: str, name: str) -> str:
     if "://" in root:
         return root.rstrip("/") + "/" + name
     return os.path.join(root, name)
+
+
+def materialize(df):
+    """Checkpoint a DataFrame into the checkpoint folder and return the lineage-free copy.
+
+    Used after expensive parsing: later filters would otherwise be pushed below the parse and
+    repeat it, and a lost executor would redo it from the raw files.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

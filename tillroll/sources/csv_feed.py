@@ -76,15 +76,15 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
 def csv_records(parsed: DataFrame) -> DataFrame:
     """One row per data record of a readable file: file_name, record_no, header, fields.
 
-    Fields are aligned with the header; a short record is padded with nulls.
+    Fields are aligned with the header; a short record is padded with nulls. Unreadable files
+    carry no data array, so exploding gives them no rows without a separate filter.
     """
-    rows = (parsed.where(F.col("readable"))
-            .select("file_name", "header", F.posexplode("data").alias("_pos", "_record")))
-    fields = split_fields(F.col("_record"))
-    padded = F.transform(F.sequence(F.lit(1), F.greatest(F.size("header"), F.lit(1))),
-                         lambda i: F.try_element_at(fields, i))
-    return rows.select("file_name", (F.col("_pos") + 1).cast("bigint").alias("record_no"), "header",
-                       padded.alias("fields"))
+    rows = parsed.select("file_name", "header", F.posexplode("data").alias("_pos", "_record"))
+    split = rows.select("file_name", (F.col("_pos") + 1).cast("bigint").alias("record_no"), "header",
+                        split_fields(F.col("_record")).alias("_fields"))
+    missing = F.greatest(F.size("header") - F.size("_fields"), F.lit(0))
+    padded = F.concat(F.col("_fields"), F.array_repeat(F.lit(None).cast("string"), missing))
+    return split.select("file_name", "record_no", "header", padded.alias("fields"))
 
 
 def column_of(header: Column, fields: Column, name: str) -> Column:

@@ -35,8 +35,7 @@ def parse_json_files(files: DataFrame) -> DataFrame:
 
 def json_rows(parsed: DataFrame) -> DataFrame:
     """One row per array element of a readable file: file_name, element_no, keys, values."""
-    exploded = (parsed.where(F.col("readable"))
-                .select("file_name", "keys", F.posexplode("elements").alias("_pos", "_element")))
+    exploded = parsed.select("file_name", "keys", F.posexplode("elements").alias("_pos", "_element"))
     as_map = F.from_json(F.col("_element"), "map<string,string>")
     return exploded.select(
         "file_name", (F.col("_pos") + 1).cast("bigint").alias("element_no"), "keys",
