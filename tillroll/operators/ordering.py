@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import materialize
+
 
 def with_positions(df: DataFrame, order: list[Column], name: str = "position",
                    group: list[str] | None = None, partitions: int | None = None) -> DataFrame:
@@ -21,7 +23,9 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position",
     group = group or []
     keys = [F.col(g).asc_nulls_last() for g in group] + order
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
+    # Range bounds come from sampling, and rows reach this point in shuffle order; the
+    # partitioned rows are checkpointed once so the numbering and the counts see the same split.
+    ranged = materialize(df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*keys)))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

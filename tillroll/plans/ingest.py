@@ -225,44 +225,22 @@ class Judgement:
 
     def decide(self) -> DataFrame:
         """Judge every manifest file. Returns file_name, feed, outcome, reason, rows_loaded,
-        accepted, blocked_by; the result is checkpointed (it is small: one row per file)."""
+        accepted, blocked_by; the result is checkpointed (it is small: one row per file).
+
+        Files are settled in as few passes as the rules allow: one pass for both feeds, unless
+        customer files can come before transaction files, whose customer references may then
+        point at customers accepted earlier in the same run.
+        """
         checkpoint_root(self.spark)
-        keys = self.clean_keys().checkpoint()
-        feeds = self._feed_sequence()
-        decided_parts = []
-        run_customers = None
-        for feed in feeds:
-            facts = self._file_facts(run_customers).where(F.col("feed") == feed)
-            first_reason = F.when(~F.col("readable"), F.lit("unreadable")).when(
-                F.col("skip_reason").isNotNull(), F.col("skip_reason"))
-            for flag in REASON_ORDER[4:9]:
-                first_reason = first_reason.when(F.col(flag), F.lit(flag))
-            judged = facts.select("file_name", "feed", first_reason.alias("pre_reason"),
-                                  F.col("unknown_parent"))
-            candidates = (judged.where(F.col("pre_reason").isNull() & ~F.col("unknown_parent"))
-                          .join(self.order.select("file_name", "order_key"), "file_name"))
-            settled = K.settle_key_clashes(self.spark, keys.where(F.col("feed") == feed), candidates)
-            accepted = settled.where(F.col("accepted")).select("file_name")
-            clash = K.clashes_with_accepted(keys.where(F.col("feed") == feed),
-                                            self.order.select("file_name", "order_key"), accepted)
-            part = (judged.join(settled, "file_name", "left").join(clash, "file_name", "left")
-                    .select("file_name", "feed",
-                            F.coalesce(F.col("pre_reason"),
-                                       F.when(F.col("clashes_with").isNotNull(), F.lit("clashing_file")),
-                                       F.when(F.col("unknown_parent"), F.lit("unknown_parent")))
-                            .alias("reason"),
-                            F.coalesce(F.col("accepted"), F.lit(False)).alias("accepted"),
-                            F.coalesce(F.col("blocked_by"), F.col("clashes_with")).alias("blocked_by"))
-                    .checkpoint())
-            decided_parts.append(part)
-            if feed == "customers":
-                run_customers = (self.cu_clean().join(part.where(F.col("accepted")).select("file_name"),
-                                                      "file_name")
-                                 .join(self.order.select("file_name", "order_key"), "file_name")
-                                 .select("customer_id", "order_key"))
-        decided = decided_parts[0]
-        for p in decided_parts[1:]:
-            decided = decided.unionByName(p)
+        keys = materialize(self.clean_keys())
+        if self._customers_precede():
+            first = self._settle(keys, ["customers"], None)
+            run_customers = (self.cu_clean().join(first.where(F.col("accepted")).select("file_name"), "file_name")
+                             .join(self.order.select("file_name", "order_key"), "file_name")
+                             .select("customer_id", "order_key"))
+            decided = first.unionByName(self._settle(keys, ["transactions"], run_customers))
+        else:
+            decided = self._settle(keys, ["transactions", "customers"], None)
         counts = self.clean_row_counts()
         out = (self.manifest.select("file_name", "feed")
                .join(decided.drop("feed"), "file_name", "left")
@@ -275,20 +253,46 @@ class Judgement:
                    .when(F.col("accepted") & F.col("reason").isNull(), F.lit("loaded"))
                    .when(F.col("reason").isin(SKIP_REASONS), F.lit("skipped"))
                    .otherwise(F.lit("failed")))
-        return out.select(
+        return materialize(out.select(
             "file_name", "feed", outcome.alias("outcome"),
             F.when(F.col("_ledgered"), F.lit(None).cast("string")).otherwise(F.col("reason")).alias("reason"),
             F.when(outcome == "loaded", F.coalesce(F.col("rows_clean"), F.lit(0))).otherwise(F.lit(0))
             .cast("bigint").alias("rows_loaded"),
             F.coalesce(F.col("accepted"), F.lit(False)).alias("accepted"),
-            "blocked_by").checkpoint()
-
-    def _feed_sequence(self) -> list[str]:
-        """Feeds in the order their acceptance must be settled: customers before transactions
-        whenever customer files can precede transaction files (their rows become parents)."""
+            F.when(F.col("reason").isNull() | (F.col("reason") == "clashing_file"), F.col("blocked_by"))
+            .alias("blocked_by")))
+
+    def _settle(self, keys: DataFrame, feeds: list[str], run_customers: DataFrame | None) -> DataFrame:
+        """Reasons, acceptance and blockers for the files of ``feeds``."""
+        facts = self._file_facts(run_customers).where(F.col("feed").isin(feeds))
+        first_reason = F.when(~F.col("readable"), F.lit("unreadable")).when(
+            F.col("skip_reason").isNotNull(), F.col("skip_reason"))
+        for flag in REASON_ORDER[4:9]:
+            first_reason = first_reason.when(F.col(flag), F.lit(flag))
+        judged = materialize(facts.select("file_name", "feed", first_reason.alias("pre_reason"),
+                                          F.col("unknown_parent")))
+        order = self.order.select("file_name", "order_key")
+        feed_keys = keys.where(F.col("feed").isin(feeds))
+        candidates = (judged.where(F.col("pre_reason").isNull() & ~F.col("unknown_parent"))
+                      .join(order, "file_name"))
+        settled = K.settle_key_clashes(self.spark, feed_keys, candidates)
+        accepted = settled.where(F.col("accepted")).select("file_name")
+        clash = K.clashes_with_accepted(feed_keys, order, accepted)
+        return materialize(
+            judged.join(settled, "file_name", "left").join(clash, "file_name", "left")
+            .select("file_name", "feed",
+                    F.coalesce(F.col("pre_reason"),
+                               F.when(F.col("clashes_with").isNotNull(), F.lit("clashing_file")),
+                               F.when(F.col("unknown_parent"), F.lit("unknown_parent"))).alias("reason"),
+                    F.coalesce(F.col("accepted"), F.lit(False)).alias("accepted"),
+                    F.coalesce(F.col("blocked_by"), F.col("clashes_with")).alias("blocked_by")))
+
+    def _customers_precede(self) -> bool:
+        """Whether a customer file can come before a transaction file in processing order."""
         if self.options.order == "arrival":
-            return ["customers", "transactions"]
-        return [f for f in self.options.feed_order if f in ("customers", "transactions")]
+            return True
+        order = self.options.feed_order
+        return order.index("customers") < order.index("transactions")
 
     # rows to write -------------------------------------------------------------------------
     def transaction_rows(self, loaded: DataFrame, load_time: dt.datetime) -> DataFrame:

@@ -9,7 +9,6 @@ existing data and a failed write (an uncommitted partition) is never read.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,8 +43,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.exists(path)
+    """Whether a path exists, through Hadoop's file system API (any scheme Spark can read)."""
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
