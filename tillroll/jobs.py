@@ -25,7 +25,9 @@ from tillroll.sources.csv_feed import column_of
 from tillroll.sources.feeds import ParsedDrop
 from tillroll.sources.json_feed import value_of
 from tillroll.sources.landing import landing_manifest
-from tillroll.sources.tables import Warehouse, read_table
+from tillroll.sources.tables import ALL_SCHEMAS, Warehouse, read_table
+from tillroll.streaming import ingest as SI
+from tillroll.streaming import reports as SR
 
 
 def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -486,3 +488,35 @@ def seed_tables(spark: SparkSession, folder: str) -> DataFrame:
     seed = dict(zip(names, _tables(spark, folder, *names)))
     wh = W.seed_tables(spark, new_work_folder(spark, "warehouse"), seed)
     return W.table_counts(wh)
+
+
+# Streams ----------------------------------------------------------------------------------------
+
+def _stream_of(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A file stream over a stored table's Parquet files (each file arrives once)."""
+    apply_query_settings(spark)
+    return spark.readStream.schema(ALL_SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet*")
+
+
+def stream_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_work_folder(spark, "stream-daily")
+    return SR.stream_daily_summary(spark, _stream_of(spark, folder, "transactions"), root)
+
+
+def stream_weekly_merchant_report(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_work_folder(spark, "stream-weekly")
+    (merchants,) = _tables(spark, folder, "merchants")
+    return SR.stream_weekly_merchant_report(spark, _stream_of(spark, folder, "transactions"),
+                                            _stream_of(spark, folder, "refunds"), merchants, root)
+
+
+def stream_merchant_performance(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_work_folder(spark, "stream-scorecard")
+    (merchants,) = _tables(spark, folder, "merchants")
+    return SR.stream_merchant_performance(spark, _stream_of(spark, folder, "transactions"),
+                                          _stream_of(spark, folder, "refunds"), merchants, root)
+
+
+def stream_ingest_landing(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _warehouse(spark, folder)
+    return SI.stream_ingest(spark, _stream_of(spark, folder, "landing_files"), wh, wh.root + "/stream-checkpoint")

@@ -81,11 +81,18 @@ def settle_key_clashes(spark: SparkSession, keys: DataFrame, candidates: DataFra
     refused file clashes with.
     """
     checkpoint_root(spark)
-    keyed = keys.join(candidates.select("file_name", "order_key"), "file_name").checkpoint()
-    state = candidates.select("file_name", "order_key",
-                              F.lit(None).cast("boolean").alias("accepted"),
-                              F.lit(None).cast("string").alias("blocked_by")).checkpoint()
-    undecided = True
+    all_keys = keys.join(candidates.select("file_name", "order_key"), "file_name")
+    # Only keys held by two or more candidate files can make a file wait; every other file is
+    # decided at once, and the rounds below run over the shared keys alone.
+    shared = (all_keys.groupBy("feed", "key").agg(F.count(F.lit(1)).alias("_files"))
+              .where(F.col("_files") > 1).drop("_files"))
+    keyed = all_keys.join(shared, ["feed", "key"], "left_semi").checkpoint()
+    waiting = keyed.select("file_name").distinct()
+    state = (candidates.join(waiting.withColumn("_waits", F.lit(True)), "file_name", "left")
+             .select("file_name", "order_key",
+                     F.when(F.col("_waits").isNull(), F.lit(True)).alias("accepted"),
+                     F.lit(None).cast("string").alias("blocked_by")).checkpoint())
+    undecided = state.where(F.col("accepted").isNull()).limit(1).count() > 0
     while undecided:
         k = keyed.join(state.select("file_name", "accepted"), "file_name")
         per_key = k.groupBy("feed", "key").agg(

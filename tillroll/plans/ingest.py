@@ -83,7 +83,7 @@ class Judgement:
         self.spark = spark
         self.options = options
         self.tables = tables
-        manifest = materialize(landing_manifest(landing))
+        manifest = landing_manifest(landing)
         if options.skip_ledgered:
             ledgered = tables["load_log"].select("file_name").distinct()
             self.ledgered = manifest.join(ledgered, "file_name", "left_semi").select("file_name")

@@ -75,14 +75,20 @@ def scorecard_parts(transactions: DataFrame, merchants: DataFrame, refunds: Data
 def merchant_performance(transactions: DataFrame, merchants: DataFrame, refunds: DataFrame) -> DataFrame:
     """Merchant scorecard: one row per merchant with at least one transaction."""
     parts = scorecard_parts(transactions, merchants, refunds)
+    return scorecard_from_parts(merchants, parts["stats"], parts["refund_totals"], parts["latest"])
+
+
+def scorecard_from_parts(merchants: DataFrame, stats: DataFrame, refund_totals: DataFrame,
+                         latest: DataFrame) -> DataFrame:
+    """Assemble the scorecard from per-merchant stats, refund totals and latest trading day."""
     m = merchants.select("merchant_id", "merchant_name", "category", "country",
                          F.col("status").alias("merchant_status"))
-    refunds_by_merchant = parts["refund_totals"].select(
+    refunds_by_merchant = refund_totals.select(
         "merchant_id", F.col("refund_amount").alias("total_refund_amount"))
-    latest = parts["latest"].select(
+    latest = latest.select(
         "merchant_id", F.col("daily_amount").alias("latest_daily_amount"),
         F.col("rolling_avg").alias("rolling_7d_avg_amount"))
-    card = (M.join_merchant_stats(m, parts["stats"])
+    card = (M.join_merchant_stats(m, stats)
             .join(refunds_by_merchant, "merchant_id", "left")
             .join(latest, "merchant_id", "left"))
     net, _ = M.net_amounts("gross_completed_amount", "total_refund_amount")

@@ -28,7 +28,10 @@ class ParsedDrop:
         files = feed_files(landing).select("file_name", "feed", "modified_at", "content")
         if exclude is not None:
             files = files.join(exclude.select("file_name"), "file_name", "left_anti")
-        self.files = files
+        # Parsing costs CPU, not bytes: spread files over every core by name. The partition count
+        # is explicit so that adaptive execution does not merge the byte-small partitions again.
+        parallelism = landing.sparkSession.sparkContext.defaultParallelism
+        self.files = files.repartition(parallelism, "file_name")
         self.header_aliases = header_aliases
         self.keep_currency = keep_currency
 
@@ -48,11 +51,11 @@ class ParsedDrop:
 
     @cached_property
     def csv_records(self) -> DataFrame:
-        return materialize(csv_records(self.csv_files))
+        return csv_records(self.csv_files)
 
     @cached_property
     def json_rows(self) -> DataFrame:
-        return materialize(json_rows(self.json_files))
+        return json_rows(self.json_files)
 
     @cached_property
     def tx_values(self) -> DataFrame:
