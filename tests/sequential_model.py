@@ -61,7 +61,7 @@ def read_json(content: bytes):
     def text(v):
         if v is None or isinstance(v, str):
             return v
-        return json.dumps(v)
+        return json.dumps(v, separators=(",", ":"))
     return keys, [[text(e.get(k)) for k in keys] for e in data]
 
 

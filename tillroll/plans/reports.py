@@ -14,7 +14,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators import metrics as M
@@ -119,12 +119,14 @@ def latest_weekly_top20(transactions: DataFrame, merchants: DataFrame, refunds:
     """The first ``n`` weekly report rows by newest week (null week first), then merchant name.
 
     ``limit`` after ``orderBy`` plans as a distributed top-k (each task keeps its best n rows);
-    merchant_id breaks name ties so the result is repeatable.
+    merchant_id breaks name ties so the result is repeatable. Positions are numbered over the
+    n kept rows only, so the numbering window is bounded by n.
     """
     order = [F.col("week").desc_nulls_first(), F.col("merchant_name").asc_nulls_last(),
              F.col("merchant_id").asc_nulls_last()]
     top = weekly_merchant_report(transactions, merchants, refunds).orderBy(*order).limit(n)
-    return with_positions(top, order, partitions=1).select("position", *WEEKLY_COLUMNS)
+    numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    return numbered.select("position", *WEEKLY_COLUMNS)
 
 
 def report_ordering(transactions: DataFrame, merchants: DataFrame, refunds: DataFrame) -> DataFrame:
