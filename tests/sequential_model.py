@@ -195,6 +195,8 @@ def ingest(landing, merchants, customers, transactions, order="feeds", customers
                 for c, n in TEXT_LIMITS["customers"].items():
                     if too_long(row.get(c), n):
                         flags.add("bad_value")
+                if row["customer_id"] is None:
+                    flags.add("bad_value")
                 clean.append(row)
         key = "transaction_id" if feed == "transactions" else "customer_id"
         keys = [r[key] for r in clean if r[key] is not None]

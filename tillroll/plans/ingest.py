@@ -192,7 +192,10 @@ class Judgement:
                    .unionByName(self.cu_values.groupBy("file_name")
                                 .agg(F.min(F.col("has_all_columns").cast("int")).alias("_ok"))))
         unparse = self._bad_parse_files().withColumn("unparseable_time", F.lit(True))
-        bad = self.type_violations().select("file_name").distinct().withColumn("bad_value", F.lit(True))
+        # A null customer id breaks the table's key even where the file's first column is another.
+        null_keys = self.cu_clean().where(F.col("customer_id").isNull()).select("file_name")
+        bad = (self.type_violations().select("file_name").unionByName(null_keys).distinct()
+               .withColumn("bad_value", F.lit(True)))
         kp = self.key_problems()
         rep = (kp.where(F.col("problem") == "repeated_in_file").select("file_name").distinct()
                .withColumn("repeated_key", F.lit(True)))
