@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import too_long
 from tillroll.schemas import TEXT_LIMITS
-from tillroll.session import checkpoint_root
+from tillroll.session import checkpoint_root, materialize
 
 TRANSACTION_LIMITS = {c: n for c, n in TEXT_LIMITS["transactions"].items() if c != "currency"}
 CUSTOMER_LIMITS = dict(TEXT_LIMITS["customers"])
@@ -75,7 +75,7 @@ def settle_key_clashes(spark: SparkSession, keys: DataFrame, candidates: DataFra
     undecided file, and decides every file whose earlier neighbours are all decided. A round
     always decides the earliest undecided file, so the rounds are bounded by the longest chain
     of clashing files. Only a count of undecided files reaches the driver per round, and each
-    round's small state (one row per file) is checkpointed to cut the lineage.
+    round's small state (one row per file) is written out to cut the lineage.
 
     Returns (file_name, accepted, blocked_by): blocked_by names the earliest accepted file a
     refused file clashes with.
@@ -86,12 +86,13 @@ def settle_key_clashes(spark: SparkSession, keys: DataFrame, candidates: DataFra
     # decided at once, and the rounds below run over the shared keys alone.
     shared = (all_keys.groupBy("feed", "key").agg(F.count(F.lit(1)).alias("_files"))
               .where(F.col("_files") > 1).drop("_files"))
-    keyed = all_keys.join(shared, ["feed", "key"], "left_semi").checkpoint()
+    keyed = materialize(all_keys.join(shared, ["feed", "key"], "left_semi"))
     waiting = keyed.select("file_name").distinct()
     state = (candidates.join(waiting.withColumn("_waits", F.lit(True)), "file_name", "left")
              .select("file_name", "order_key",
                      F.when(F.col("_waits").isNull(), F.lit(True)).alias("accepted"),
-                     F.lit(None).cast("string").alias("blocked_by")).checkpoint())
+                     F.lit(None).cast("string").alias("blocked_by")))
+    state = materialize(state)
     undecided = state.where(F.col("accepted").isNull()).limit(1).count() > 0
     while undecided:
         k = keyed.join(state.select("file_name", "accepted"), "file_name")
@@ -114,7 +115,7 @@ def settle_key_clashes(spark: SparkSession, keys: DataFrame, candidates: DataFra
                            F.when(F.col("accepted").isNotNull(), F.col("blocked_by"))
                            .when(F.col("blocked") == 1, F.col("blocker")["file_name"])
                            .alias("blocked_by")))
-        state = decided.checkpoint()
+        state = materialize(decided)
         undecided = state.where(F.col("accepted").isNull()).limit(1).count() > 0
     return state.select("file_name", "accepted", "blocked_by")
 

@@ -33,7 +33,7 @@ from tillroll.operators.validation import validate_batches
 from tillroll.schemas import DEFAULT_CURRENCY, DRIFTED_HEADER_ALIASES, FEEDS, TEXT_LIMITS
 from tillroll.session import checkpoint_root, materialize
 from tillroll.sources.feeds import ParsedDrop
-from tillroll.sources.landing import landing_manifest
+from tillroll.sources.landing import feed_files
 from tillroll.sources.tables import ALL_SCHEMAS, Warehouse
 
 # Reasons a file is not loaded, in the order they are reported (the first that applies wins).
@@ -83,7 +83,7 @@ class Judgement:
         self.spark = spark
         self.options = options
         self.tables = tables
-        manifest = landing_manifest(landing)
+        manifest = feed_files(landing).select("file_name", "feed", "modified_at")
         if options.skip_ledgered:
             ledgered = tables["load_log"].select("file_name").distinct()
             self.ledgered = manifest.join(ledgered, "file_name", "left_semi").select("file_name")
@@ -128,9 +128,6 @@ class Judgement:
         """Kept transaction records of files with the needed columns (overflow rows included)."""
         return self.tx_values.where(F.col("has_all_columns") & ~F.col("incomplete"))
 
-    def cu_judged_rows(self) -> DataFrame:
-        return self.cu_values.where(F.col("has_created_at"))
-
     def tx_clean(self) -> DataFrame:
         return C.clean_transactions(self.tx_values)
 

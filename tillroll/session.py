@@ -76,10 +76,14 @@ def _join(root: str, name: str) -> str:
 
 
 def materialize(df):
-    """Checkpoint a DataFrame into the checkpoint folder and return the lineage-free copy.
+    """Write a DataFrame once as Parquet under the checkpoint folder and return it read back.
 
-    Used after expensive parsing: later filters would otherwise be pushed below the parse and
-    repeat it, and a lost executor would redo it from the raw files.
+    Used after expensive steps (parsing, per-round state): later filters would otherwise be
+    pushed below the parse and repeat it, and a lost executor would redo it from the raw files.
+    Unlike ``DataFrame.checkpoint``, which computes an uncached plan twice (once to count, once
+    to write), this computes it once, and the read-back is a pruned columnar scan.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = _join(checkpoint_root(spark), f"stage-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -47,7 +47,7 @@ class ParsedDrop:
     def structure(self) -> DataFrame:
         csv = csv_structure(self.csv_files).withColumn("feed", F.lit("transactions"))
         js = json_structure(self.json_files).withColumn("feed", F.lit("customers"))
-        return materialize(csv.unionByName(js))
+        return csv.unionByName(js)
 
     @cached_property
     def csv_records(self) -> DataFrame:
