@@ -25,6 +25,8 @@ CASES = {
     "merchant_daily_revenue": jobs.merchant_daily_revenue,
     "rolling_revenue_average": jobs.rolling_revenue_average,
     "latest_trading_day": jobs.latest_trading_day,
+    "merchant_refund_reasons": jobs.merchant_refund_reasons,
+    "late_arrivals": jobs.late_arrivals,
 }
 
 

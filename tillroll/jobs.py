@@ -520,3 +520,15 @@ def stream_merchant_performance(spark: SparkSession, folder: str) -> DataFrame:
 def stream_ingest_landing(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, folder)
     return SI.stream_ingest(spark, _stream_of(spark, folder, "landing_files"), wh, wh.root + "/stream-checkpoint")
+
+
+# Further merchant reports -----------------------------------------------------------------------
+
+def merchant_refund_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    t, r = _tables(spark, folder, "transactions", "refunds")
+    return M.refund_reasons(t, r)
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    (t,) = _tables(spark, folder, "transactions")
+    return M.late_arrivals(t)

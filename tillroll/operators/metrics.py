@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_bucket, week_bucket
-from tillroll.functions.money import exact_mean, percentage
+from tillroll.functions.money import exact_mean, percentage, rounded_ratio
 from tillroll.schemas import MONEY_NET, MONEY_SUM, POPULATIONS, TREND_STATUSES, WEEKLY_STATUSES
 
 
@@ -213,3 +213,34 @@ def refund_rate(refund: str, gross: str):
 
 def average_ticket(gross: str, completed: str):
     return exact_mean(F.col(gross), F.col(completed))
+
+
+def refund_reasons(transactions: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Per merchant and refund reason: refunds, refunded amount and refunded sales.
+
+    Refunds are attached to their sale's merchant; refunds whose transaction is unknown have no
+    merchant and form the null-merchant group, so every refund is counted once.
+    """
+    sales = transactions.select("transaction_id", "merchant_id")
+    r = refunds.select("refund_id", "transaction_id", "amount", "reason")
+    return (r.join(sales, "transaction_id", "left")
+            .groupBy("merchant_id", "reason")
+            .agg(F.count(F.lit(1)).alias("refund_count"),
+                 F.sum("amount").cast(MONEY_SUM).alias("refund_amount"),
+                 F.count_distinct("transaction_id").alias("refunded_transactions")))
+
+
+def late_arrivals(transactions: DataFrame, lag_hours: int = 24) -> DataFrame:
+    """Per merchant and week of the sale: transactions stored more than ``lag_hours`` after they
+    happened, their amount, and the longest delay in hours."""
+    hour = 3_600_000_000
+    delay_us = (F.unix_micros(F.col("created_at").cast("timestamp"))
+                - F.unix_micros(F.col("transaction_date").cast("timestamp")))
+    late = transactions.where(F.col("transaction_date").isNotNull() & F.col("created_at").isNotNull()
+                              & (delay_us > F.lit(lag_hours * hour)))
+    return (late.groupBy(week_bucket(F.col("transaction_date")).alias("week"), "merchant_id")
+            .agg(F.count(F.lit(1)).alias("late_count"),
+                 F.sum("amount").cast(MONEY_SUM).alias("late_amount"),
+                 F.max(delay_us).alias("_max_us"))
+            .withColumn("max_delay_hours", rounded_ratio(F.col("_max_us"), F.lit(hour)).cast("decimal(20,2)"))
+            .drop("_max_us"))
