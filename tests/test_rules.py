@@ -147,3 +147,19 @@ def test_file_dates(spark):
            .select("d", iso_date_from_compact(F.col("d"))).collect()]
     assert got == [("20240231", None), (None, None), (None, None), ("20240101", "2024-01-01"), (None, None),
                    ("20241301", None)]
+
+
+def test_key_clashes_settle_in_order(spark):
+    from tillroll.operators.constraints import settle_key_clashes
+
+    # Files a..e in processing order: a and b share k1, b and c share k2 (a and c load, b does
+    # not); d shares k3 with c and k4 with e; e also holds k1, which a already loaded.
+    keys = [("a", "k1"), ("a", "k0"), ("b", "k1"), ("b", "k2"), ("c", "k2"), ("c", "k3"),
+            ("d", "k3"), ("d", "k4"), ("e", "k4"), ("e", "k1"), ("f", "k9")]
+    files = sorted({f for f, _ in keys} | {"g"})
+    key_df = spark.createDataFrame([(f, "transactions", k) for f, k in keys], "file_name string, feed string, key string")
+    cand = spark.createDataFrame([(f, "transactions") for f in files], "file_name string, feed string").withColumn(
+        "order_key", F.struct(F.lit(0).alias("b"), F.col("file_name")))
+    got = {r["file_name"]: (r["accepted"], r["blocked_by"]) for r in settle_key_clashes(spark, key_df, cand).collect()}
+    assert got == {"a": (True, None), "b": (False, "a"), "c": (True, None), "d": (False, "c"),
+                   "e": (False, "a"), "f": (True, None), "g": (True, None)}

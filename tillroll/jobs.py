@@ -401,9 +401,8 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def settle_file_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     decided = _judgement(spark, folder).decide()
-    candidates = decided.where(F.col("reason").isNull() | (F.col("reason") == "clashing_file"))
-    return candidates.select("file_name", "accepted",
-                             F.when(~F.col("accepted"), F.col("blocked_by")).alias("blocked_by"))
+    return decided.where(F.col("candidate")).select(
+        "file_name", "accepted", F.when(~F.col("accepted"), F.col("blocked_by")).alias("blocked_by"))
 
 
 def _run(spark: SparkSession, folder: str, options: I.IngestOptions = I.STANDARD):

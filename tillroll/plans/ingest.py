@@ -259,8 +259,8 @@ class Judgement:
             F.when(outcome == "loaded", F.coalesce(F.col("rows_clean"), F.lit(0))).otherwise(F.lit(0))
             .cast("bigint").alias("rows_loaded"),
             F.coalesce(F.col("accepted"), F.lit(False)).alias("accepted"),
-            F.when(F.col("reason").isNull() | (F.col("reason") == "clashing_file"), F.col("blocked_by"))
-            .alias("blocked_by")))
+            F.when(F.col("candidate"), F.col("blocked_by")).alias("blocked_by"),
+            F.coalesce(F.col("candidate"), F.lit(False)).alias("candidate")))
 
     def _settle(self, keys: DataFrame, feeds: list[str], run_customers: DataFrame | None) -> DataFrame:
         """Reasons, acceptance and blockers for the files of ``feeds``."""
@@ -285,7 +285,8 @@ class Judgement:
                                F.when(F.col("clashes_with").isNotNull(), F.lit("clashing_file")),
                                F.when(F.col("unknown_parent"), F.lit("unknown_parent"))).alias("reason"),
                     F.coalesce(F.col("accepted"), F.lit(False)).alias("accepted"),
-                    F.coalesce(F.col("blocked_by"), F.col("clashes_with")).alias("blocked_by")))
+                    F.coalesce(F.col("blocked_by"), F.col("clashes_with")).alias("blocked_by"),
+                    (F.col("pre_reason").isNull() & ~F.col("unknown_parent")).alias("candidate")))
 
     def _customers_precede(self) -> bool:
         """Whether a customer file can come before a transaction file in processing order."""
@@ -369,7 +370,7 @@ def run_ingest(spark: SparkSession, landing: DataFrame, warehouse: Warehouse,
         (decided.withColumn("load_time", F.lit(load_time).cast("timestamp_ntz"))
          .coalesce(1).write.mode("errorifexists").parquet(record))
         recorded = spark.read.parquet(record)
-    outcomes = recorded.select(*OUTCOME_COLUMNS, "reason", "accepted", "blocked_by")
+    outcomes = recorded.select(*OUTCOME_COLUMNS, "reason", "accepted", "blocked_by", "candidate")
     if stop_after == "judge":
         return RunResult(run_id, outcomes, _empty(spark, "transactions"), _empty(spark, "customers"),
                          _empty(spark, "load_log"))
