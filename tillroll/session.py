@@ -50,7 +50,11 @@ def apply_query_settings(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder; set a fresh local one only when none is configured."""
+    """The cluster's checkpoint folder (``spark.checkpoint.dir``).
+
+    On a cluster the setting must name shared storage, and a missing setting is an error. Only a
+    local-mode session without the setting gets a fresh local folder.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
@@ -58,6 +62,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a shared folder for intermediate tables")
     local = tempfile.mkdtemp(prefix="tillroll-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir() or local
