@@ -225,7 +225,7 @@ class Judgement:
 
     def decide(self) -> DataFrame:
         """Judge every manifest file. Returns file_name, feed, outcome, reason, rows_loaded,
-        accepted, blocked_by; the result is checkpointed (it is small: one row per file).
+        accepted, blocked_by and candidate (one row per file).
 
         Files are settled in as few passes as the rules allow: one pass for both feeds, unless
         customer files can come before transaction files, whose customer references may then
@@ -253,7 +253,7 @@ class Judgement:
                    .when(F.col("accepted") & F.col("reason").isNull(), F.lit("loaded"))
                    .when(F.col("reason").isin(SKIP_REASONS), F.lit("skipped"))
                    .otherwise(F.lit("failed")))
-        return materialize(out.select(
+        return (out.select(
             "file_name", "feed", outcome.alias("outcome"),
             F.when(F.col("_ledgered"), F.lit(None).cast("string")).otherwise(F.col("reason")).alias("reason"),
             F.when(outcome == "loaded", F.coalesce(F.col("rows_clean"), F.lit(0))).otherwise(F.lit(0))
@@ -278,7 +278,7 @@ class Judgement:
         settled = K.settle_key_clashes(self.spark, feed_keys, candidates)
         accepted = settled.where(F.col("accepted")).select("file_name")
         clash = K.clashes_with_accepted(feed_keys, order, accepted)
-        return materialize(
+        return (
             judged.join(settled, "file_name", "left").join(clash, "file_name", "left")
             .select("file_name", "feed",
                     F.coalesce(F.col("pre_reason"),
@@ -360,6 +360,7 @@ def run_ingest(spark: SparkSession, landing: DataFrame, warehouse: Warehouse,
     run_id = run_id or uuid.uuid4().hex[:16]
     record = warehouse.run_path(run_id) + "/outcomes"
     judgement = None
+    load_time = None
     if warehouse.is_committed(record):
         recorded = spark.read.parquet(record)
     else:
@@ -374,8 +375,9 @@ def run_ingest(spark: SparkSession, landing: DataFrame, warehouse: Warehouse,
     if stop_after == "judge":
         return RunResult(run_id, outcomes, _empty(spark, "transactions"), _empty(spark, "customers"),
                          _empty(spark, "load_log"))
-    load_time = recorded.select("load_time").limit(1).collect()
-    load_time = load_time[0][0] if load_time else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    if load_time is None:
+        first = recorded.select("load_time").limit(1).collect()
+        load_time = first[0][0] if first else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     loaded = recorded.where(F.col("outcome") == "loaded").select("file_name", "feed")
     tx_done = warehouse.committed_load("transactions", run_id)
     cu_done = warehouse.committed_load("customers", run_id)
