@@ -18,12 +18,3 @@ def reference_sql(name: str) -> str:
         if path.is_file():
             return path.read_text()
     raise KeyError(name)
-
-
-def reference_sql_names() -> list[str]:
-    names = []
-    for package in ("tillroll.plans", "tillroll.operators"):
-        folder = resources.files(package).joinpath("sql")
-        if folder.is_dir():
-            names += [p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql")]
-    return sorted(names)

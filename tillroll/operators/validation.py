@@ -16,9 +16,6 @@ from tillroll.sources.csv_feed import parse_csv_files, split_fields
 from tillroll.sources.landing import feed_files
 from tillroll.sources.json_feed import parse_json_files
 
-CHECK_ORDER = ["column_count", "empty", "null_key"]
-
-
 def csv_structure(parsed: DataFrame) -> DataFrame:
     """Per CSV file: readable, column_count, row_count, key_column and null_keys."""
     def first_is_null(record):

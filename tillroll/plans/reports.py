@@ -108,12 +108,6 @@ def scorecard_from_parts(merchants: DataFrame, stats: DataFrame, refund_totals:
         F.col("revenue_rank"), F.col("customer_rank"))
 
 
-def daily_summary_sorted(transactions: DataFrame) -> DataFrame:
-    """The daily report in its documented order: newest day first (null day first), then status."""
-    return daily_summary(transactions).orderBy(F.col("transaction_day").desc_nulls_first(),
-                                               F.col("status").asc_nulls_last())
-
-
 def latest_weekly_top20(transactions: DataFrame, merchants: DataFrame, refunds: DataFrame,
                         n: int = 20) -> DataFrame:
     """The first ``n`` weekly report rows by newest week (null week first), then merchant name.

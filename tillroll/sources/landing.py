@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.ordering import with_positions
-from tillroll.schemas import FEED_ORDER, FEEDS, LANDING_FILES
+from tillroll.schemas import FEED_ORDER, FEEDS
 
 
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -59,16 +59,3 @@ def landing_manifest(landing: DataFrame) -> DataFrame:
     files = feed_files(landing).select("file_name", "feed", "byte_size", "modified_at")
     return with_positions(files, [F.col("file_name").asc()], group=["feed"]).select(
         "file_name", "feed", "byte_size", "modified_at", "position")
-
-
-def processing_rank(feed_order: list[str] | None = None) -> F.Column:
-    """Sort key of a file in a run: feed (in ``feed_order``), then name."""
-    order = feed_order or FEED_ORDER
-    rank = F.lit(len(order))
-    for i, feed in reversed(list(enumerate(order))):
-        rank = F.when(F.col("feed") == feed, F.lit(i)).otherwise(rank)
-    return rank
-
-
-__all__ = ["LANDING_FILES", "read_landing_folder", "feed_of", "feed_files", "landing_manifest",
-           "processing_rank"]
