@@ -163,3 +163,18 @@ def test_key_clashes_settle_in_order(spark):
     got = {r["file_name"]: (r["accepted"], r["blocked_by"]) for r in settle_key_clashes(spark, key_df, cand).collect()}
     assert got == {"a": (True, None), "b": (False, "a"), "c": (True, None), "d": (False, "c"),
                    "e": (False, "a"), "f": (True, None), "g": (True, None)}
+
+
+def test_reports_do_not_depend_on_the_session_time_zone(spark, odd):
+    from compare import assert_same, rows
+    from tillroll.sources.tables import read_table
+
+    t, m, r = (read_table(spark, odd, n) for n in ("transactions", "merchants", "refunds"))
+    before = (rows(R.daily_summary(t)), rows(R.weekly_merchant_report(t, m, r)), rows(M.late_arrivals(t)))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = (rows(R.daily_summary(t)), rows(R.weekly_merchant_report(t, m, r)), rows(M.late_arrivals(t)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for a, b in zip(before, after):
+        assert_same(a, b, "session time zone")

@@ -234,8 +234,7 @@ def late_arrivals(transactions: DataFrame, lag_hours: int = 24) -> DataFrame:
     """Per merchant and week of the sale: transactions stored more than ``lag_hours`` after they
     happened, their amount, and the longest delay in hours."""
     hour = 3_600_000_000
-    delay_us = (F.unix_micros(F.col("created_at").cast("timestamp"))
-                - F.unix_micros(F.col("transaction_date").cast("timestamp")))
+    delay_us = F.timestamp_diff("MICROSECOND", F.col("transaction_date"), F.col("created_at"))
     late = transactions.where(F.col("transaction_date").isNotNull() & F.col("created_at").isNotNull()
                               & (delay_us > F.lit(lag_hours * hour)))
     return (late.groupBy(week_bucket(F.col("transaction_date")).alias("week"), "merchant_id")
