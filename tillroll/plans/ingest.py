@@ -31,6 +31,7 @@ from tillroll.operators import cleaning as C
 from tillroll.operators import constraints as K
 from tillroll.operators.validation import validate_batches
 from tillroll.schemas import DEFAULT_CURRENCY, DRIFTED_HEADER_ALIASES, FEEDS, TEXT_LIMITS
+from tillroll.functions.text import too_long as text_too_long
 from tillroll.session import checkpoint_root, materialize
 from tillroll.sources.feeds import ParsedDrop
 from tillroll.sources.landing import feed_files
@@ -181,35 +182,87 @@ class Judgement:
 
     # per-file facts ------------------------------------------------------------------------
     def _file_facts(self, run_customers: DataFrame | None = None) -> DataFrame:
-        """One row per feed file that was read, with a flag per reason."""
+        """One row per feed file that was read, with a flag per reason.
+
+        Each feed's typed rows are annotated once with three key lookups (stored key, merchant,
+        customer), then aggregated per (file, key) and per file, so every flag of a file comes
+        out of one pass instead of one aggregate-and-join per check.
+        """
         s = self.structure.select("file_name", "feed", "readable")
         v = self.verdicts().select("file_name", F.col("reason").alias("skip_reason"))
-        cols_ok = (self.tx_values.groupBy("file_name")
-                   .agg(F.min(F.col("has_all_columns").cast("int")).alias("_ok"))
-                   .unionByName(self.cu_values.groupBy("file_name")
-                                .agg(F.min(F.col("has_all_columns").cast("int")).alias("_ok"))))
-        unparse = self._bad_parse_files().withColumn("unparseable_time", F.lit(True))
-        # A null customer id breaks the table's key even where the file's first column is another.
-        null_keys = self.cu_clean().where(F.col("customer_id").isNull()).select("file_name")
-        bad = (self.type_violations().select("file_name").unionByName(null_keys).distinct()
-               .withColumn("bad_value", F.lit(True)))
-        kp = self.key_problems()
-        rep = (kp.where(F.col("problem") == "repeated_in_file").select("file_name").distinct()
-               .withColumn("repeated_key", F.lit(True)))
-        sto = (kp.where(F.col("problem") == "already_stored").select("file_name").distinct()
-               .withColumn("stored_key", F.lit(True)))
-        unk = (self.reference_problems(run_customers).select("file_name").distinct()
-               .withColumn("unknown_parent", F.lit(True)))
-        facts = (s.join(v, "file_name", "left").join(cols_ok, "file_name", "left")
-                 .join(unparse, "file_name", "left").join(bad, "file_name", "left")
-                 .join(rep, "file_name", "left").join(sto, "file_name", "left")
-                 .join(unk, "file_name", "left"))
+        flags = self._transaction_flags(run_customers).unionByName(self._customer_flags())
+        facts = s.join(v, "file_name", "left").join(flags, "file_name", "left")
         return facts.select(
             "file_name", "feed", "readable", "skip_reason",
-            (F.coalesce(F.col("_ok"), F.lit(1)) == 0).alias("missing_column"),
+            F.coalesce(F.col("missing_column"), F.lit(False)).alias("missing_column"),
             *[F.coalesce(F.col(c), F.lit(False)).alias(c)
               for c in ("unparseable_time", "bad_value", "repeated_key", "stored_key", "unknown_parent")])
 
+    @staticmethod
+    def _known(rows: DataFrame, column: str, parents: DataFrame, parent_key: str, flag: str) -> DataFrame:
+        """Add ``flag``: the non-null ``column`` value has a parent row (null references pass)."""
+        keys = parents.select(F.col(parent_key).alias(f"_{flag}")).distinct()
+        return (rows.join(keys, rows[column] == keys[f"_{flag}"], "left")
+                .withColumn(flag, F.col(column).isNull() | F.col(f"_{flag}").isNotNull())
+                .drop(f"_{flag}"))
+
+    def _per_file(self, rows: DataFrame, key: str, kept, row_bad) -> DataFrame:
+        per_key = rows.groupBy("file_name", key).agg(
+            F.count_if(kept).alias("_n"),
+            F.max(F.col("unparseable").cast("int")).alias("_unparse"),
+            F.min(F.col("has_all_columns").cast("int")).alias("_cols"),
+            F.max((kept & row_bad).cast("int")).alias("_bad"),
+            F.max((kept & F.col("_stored")).cast("int")).alias("_stored"),
+            F.max((kept & ~(F.col("_merchant_known") & F.col("_customer_known"))).cast("int")).alias("_unknown"))
+        return per_key.groupBy("file_name").agg(
+            (F.min("_cols") == 0).alias("missing_column"),
+            (F.max("_unparse") == 1).alias("unparseable_time"),
+            (F.max("_bad") == 1).alias("bad_value"),
+            F.max(F.col(key).isNotNull() & (F.col("_n") > 1)).alias("repeated_key"),
+            (F.max("_stored") == 1).alias("stored_key"),
+            (F.max("_unknown") == 1).alias("unknown_parent"))
+
+    def _transaction_flags(self, run_customers: DataFrame | None) -> DataFrame:
+        rows = self.tx_values.select("file_name", "transaction_id", "merchant_id", "customer_id", "status",
+                                     "payment_method", "has_all_columns", "incomplete", "unparseable", "overflow",
+                                     *(["currency_text"] if self.options.keep_currency else []))
+        limits = dict(K.TRANSACTION_LIMITS)
+        if self.options.keep_currency:
+            limits["currency_text"] = TEXT_LIMITS["transactions"]["currency"]
+        too_long = F.lit(False)
+        for c, n in limits.items():
+            too_long = too_long | text_too_long(F.col(c), n)
+        stored = self.tables["transactions"].select(F.col("transaction_id").alias("_sk")).distinct()
+        rows = (rows.join(stored, rows["transaction_id"] == stored["_sk"], "left")
+                .withColumn("_stored", F.col("_sk").isNotNull()).drop("_sk"))
+        rows = self._known(rows, "merchant_id", self.tables["merchants"], "merchant_id", "_merchant_known")
+        rows = self._known(rows, "customer_id", self.tables["customers"], "customer_id", "_customer_known")
+        if run_customers is not None:
+            earliest = (run_customers.groupBy("customer_id").agg(F.min("order_key").alias("_parent_order"))
+                        .withColumnRenamed("customer_id", "_run_customer"))
+            order = self.order.select(F.col("file_name").alias("_f"), F.col("order_key").alias("_own_order"))
+            rows = (rows.join(order, rows["file_name"] == order["_f"], "left").drop("_f")
+                    .join(earliest, rows["customer_id"] == earliest["_run_customer"], "left")
+                    .withColumn("_customer_known", F.col("_customer_known")
+                                | F.coalesce(F.col("_parent_order") < F.col("_own_order"), F.lit(False)))
+                    .drop("_run_customer", "_parent_order", "_own_order"))
+        kept = F.col("has_all_columns") & ~F.col("incomplete")
+        return self._per_file(rows, "transaction_id", kept, F.col("overflow") | too_long)
+
+    def _customer_flags(self) -> DataFrame:
+        rows = self.cu_values
+        too_long = F.lit(False)
+        for c, n in K.CUSTOMER_LIMITS.items():
+            too_long = too_long | text_too_long(F.col(c), n)
+        stored = self.tables["customers"].select(F.col("customer_id").alias("_sk")).distinct()
+        rows = (rows.join(stored, rows["customer_id"] == stored["_sk"], "left")
+                .withColumn("_stored", F.col("_sk").isNotNull()).drop("_sk"))
+        rows = self._known(rows, "merchant_id", self.tables["merchants"], "merchant_id", "_merchant_known")
+        rows = rows.withColumn("_customer_known", F.lit(True))
+        # A null customer id breaks the table's key even where the file's first column is another.
+        return self._per_file(rows, "customer_id", F.col("has_created_at"),
+                              too_long | F.col("customer_id").isNull())
+
     def clean_keys(self) -> DataFrame:
         """Distinct (file_name, feed, key) over the clean rows of every file."""
         tx = self.tx_clean().select("file_name", F.lit("transactions").alias("feed"),
