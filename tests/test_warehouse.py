@@ -41,3 +41,29 @@ def test_seed_reset_and_rule_checks(spark, odd):
     with pytest.raises(SeedError):
         seed_tables(spark, root, broken)
     assert not os.path.exists(root.replace("file:", ""))
+
+
+def test_missing_landing_folder_holds_no_files(spark):
+    assert read_landing_folder(spark, tempfile.mkdtemp(prefix="run-") + "/absent").count() == 0
+
+
+def test_sanitize_cuts_text_only(spark):
+    import datetime as dt
+
+    from tillroll.operators.cleaning import sanitize_text
+
+    df = spark.createDataFrame([("  a long name  ", 12345, dt.date(2024, 1, 2)), (None, None, None)],
+                               "name string, number int, day date")
+    got = sanitize_text(df, ["name", "number", "day"], 4).collect()
+    assert tuple(got[0]) == ("a lo", "12345", "2024-01-02")
+    assert tuple(got[1]) == (None, None, None)
+
+
+def test_reformat_dates_takes_a_pattern(spark):
+    from pyspark.sql import functions as F
+
+    from tillroll.functions.dates import iso_date_from_compact
+
+    df = spark.createDataFrame([("05/03/2024",), ("31/02/2024",)], "d string")
+    got = [r[0] for r in df.select(iso_date_from_compact(F.col("d"), "dd/MM/yyyy")).collect()]
+    assert got == ["2024-03-05", None]

@@ -60,7 +60,8 @@ def file_date(file_name: Column) -> Column:
     return F.when(stem.contains("_") & tail.rlike(r"^[0-9]{8}$"), tail)
 
 
-def iso_date_from_compact(compact: Column) -> Column:
-    """'YYYYMMDD' text to 'YYYY-MM-DD' text; null when it is not a real calendar date."""
-    d = F.try_to_date(compact, "yyyyMMdd")
+def iso_date_from_compact(text: Column, pattern: str = "yyyyMMdd") -> Column:
+    """Date text in ``pattern`` (a Spark datetime pattern, default year-month-day digits) to
+    'YYYY-MM-DD' text; null when the text is not a real calendar date in that pattern."""
+    d = F.try_to_date(text, pattern)
     return F.date_format(d, "yyyy-MM-dd")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_bucket, file_date, iso_date_from_compact, parse_timestamp_text, week_bucket
 from tillroll.functions.money import coerce_amount_text
-from tillroll.functions.text import lower_strip, sanitize, strip_ws, upper_strip
+from tillroll.functions.text import lower_strip, strip_ws, upper_strip
 from tillroll.operators import cleaning as C
 from tillroll.operators import metrics as M
 from tillroll.operators import validation as V
@@ -284,8 +284,8 @@ def reformat_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def sanitize_text(spark: SparkSession, folder: str, max_length: int = 30) -> DataFrame:
     (m,) = _tables(spark, folder, "merchants")
-    return m.select("merchant_id", sanitize(F.col("merchant_name"), max_length).alias("merchant_name"),
-                    sanitize(F.col("category"), max_length).alias("category"))
+    return C.sanitize_text(m.select("merchant_id", "merchant_name", "category"),
+                           ["merchant_name", "category"], max_length)
 
 
 # Cleaning ---------------------------------------------------------------------------------------

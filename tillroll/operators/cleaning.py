@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_timestamp_text
 from tillroll.functions.money import coerce_amount_text
-from tillroll.functions.text import lower_strip, strip_ws, upper_strip
+from tillroll.functions.text import lower_strip, sanitize, strip_ws, upper_strip
 from tillroll.schemas import FEEDS
 from tillroll.sources.csv_feed import column_of
 from tillroll.sources.json_feed import value_of
@@ -125,3 +125,20 @@ def clean_customers(values: DataFrame) -> DataFrame:
     return (values.where(F.col("has_created_at"))
             .join(bad_files, "file_name", "left_anti")
             .select("file_name", "element_no", *CUSTOMER_COLUMNS))
+
+
+def sanitize_text(df: DataFrame, columns: list[str], max_length: int = 200) -> DataFrame:
+    """Strip surrounding white space from text columns and cut them to ``max_length`` characters.
+
+    Columns of other types become text as they are, without stripping or cutting. Nulls stay null.
+    """
+    types = dict(df.dtypes)
+    out = []
+    for c in df.columns:
+        if c not in columns:
+            out.append(F.col(c))
+        elif types[c] == "string":
+            out.append(sanitize(F.col(c), max_length).alias(c))
+        else:
+            out.append(F.col(c).cast("string").alias(c))
+    return df.select(*out)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.ordering import with_positions
-from tillroll.schemas import FEED_ORDER, FEEDS
+from tillroll.schemas import FEED_ORDER, FEEDS, LANDING_FILES
 
 
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -19,14 +19,17 @@ def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
 
     Spark's ``binaryFile`` source reads the contents on the executors. It leaves out zero-byte
     files, so those are added from a metadata-only listing of the folder (names and times only).
+    A folder that does not exist holds no files.
     """
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return spark.createDataFrame([], LANDING_FILES)
     read = (spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(path)
             .select(F.regexp_extract("path", r"[^/]+$", 0).alias("file_name"),
                     F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
                     F.col("content")))
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
     empty = []
     for status in fs.listStatus(hpath):
         if status.isFile() and status.getLen() == 0:
