@@ -58,24 +58,29 @@ def test_scorecard_parts_agree_with_scorecard(spark, odd):
     assert {r["merchant_id"] for r in jobs.join_merchant_stats(spark, odd).collect()} == set(card)
 
 
+def _desc_nulls_first(v):
+    return (0, None) if v is None else (1, -v.toordinal() if hasattr(v, "toordinal") else -v)
+
+
+def _asc_nulls_last(v):
+    return (1, None) if v is None else (0, v)
+
+
 def test_report_ordering_positions(spark, odd):
     out = jobs.report_ordering(spark, odd).collect()
     by_report = {}
     for r in out:
         by_report.setdefault(r["report"], []).append(r)
-    daily = {(r["transaction_day"], r["status"]): r["position"] for r in by_report["daily_summary"]}
-    assert sorted(daily.values()) == list(range(1, len(daily) + 1))
-    ordered = sorted(daily, key=lambda k: (k[0] is not None, k[0] or 0), reverse=True)
-    # Newest day first with the null day first; within a day, status ascending with null last.
-    prev = None
-    for key in sorted(daily, key=daily.get):
-        if prev is not None and prev[0] is not None and key[0] is not None:
-            assert prev[0] >= key[0]
-        prev = key
-    assert ordered
-    for name in ("weekly_merchant_report", "merchant_performance"):
-        pos = sorted(r["position"] for r in by_report[name])
-        assert pos == list(range(1, len(pos) + 1))
+    for rows_ in by_report.values():
+        assert sorted(r["position"] for r in rows_) == list(range(1, len(rows_) + 1))
+    daily = sorted(by_report["daily_summary"], key=lambda r: r["position"])
+    keys = [(_desc_nulls_first(r["transaction_day"]), _asc_nulls_last(r["status"])) for r in daily]
+    assert keys == sorted(keys)
+    weekly = {(r["week"], r["merchant_id"]): r["position"] for r in by_report["weekly_merchant_report"]}
+    gross = {(r["week"], r["merchant_id"]): r["gross_amount"] for r in jobs.weekly_merchant_report(spark, odd).collect()}
+    ordered = sorted(weekly, key=weekly.get)
+    keys = [(_desc_nulls_first(w), _desc_nulls_first(gross[(w, m)])) for w, m in ordered]
+    assert keys == sorted(keys)
 
 
 def test_publish_reports_counts(spark, odd):
