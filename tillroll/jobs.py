@@ -38,6 +38,8 @@ def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
 # Reports ----------------------------------------------------------------------------------------
 
 def daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily report: per day and status (completed, pending, refunded) count, total, exact mean,
+    distinct merchants and customers; also published as a view."""
     (t,) = _tables(spark, folder, "transactions")
     out = R.daily_summary(t)
     out.createOrReplaceTempView("daily_summary")
@@ -45,6 +47,8 @@ def daily_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_merchant_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly report per merchant of completed and refunded sales, counting a sale once per
+    refund; also published as a view."""
     t, m, r = _tables(spark, folder, "transactions", "merchants", "refunds")
     out = R.weekly_merchant_report(t, m, r)
     out.createOrReplaceTempView("weekly_merchant_report")
@@ -52,6 +56,8 @@ def weekly_merchant_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merchant_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchant scorecard: one row per trading merchant with counts, revenue, refunds, rates, span,
+    latest day trend and ranks; also published as a view."""
     t, m, r = _tables(spark, folder, "transactions", "merchants", "refunds")
     out = R.merchant_performance(t, m, r)
     out.createOrReplaceTempView("merchant_performance")
@@ -59,31 +65,37 @@ def merchant_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_merchant_report_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly report per merchant in which each sale counts once, whatever its number of refunds."""
     t, m, r = _tables(spark, folder, "transactions", "merchants", "refunds")
     return R.weekly_merchant_report_corrected(t, m, r)
 
 
 def daily_summary_by_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily report split by stored currency; nothing is summed across currencies."""
     (t,) = _tables(spark, folder, "transactions")
     return R.daily_summary_by_currency(t)
 
 
 def latest_weekly_top20(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 20 weekly report rows by newest week, then merchant name, with their positions."""
     t, m, r = _tables(spark, folder, "transactions", "merchants", "refunds")
     return R.latest_weekly_top20(t, m, r)
 
 
 def report_ordering(spark: SparkSession, folder: str) -> DataFrame:
+    """Each report row's 1-based position in its report's documented order."""
     t, m, r = _tables(spark, folder, "transactions", "merchants", "refunds")
     return R.report_ordering(t, m, r)
 
 
 def transaction_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Health check: the number of stored transactions."""
     (t,) = _tables(spark, folder, "transactions")
     return R.transaction_count(t)
 
 
 def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the four tables and three reports as SQL views and return each name's row count."""
     names = ("merchants", "customers", "transactions", "refunds")
     tables = dict(zip(names, _tables(spark, folder, *names)))
     return R.publish_reports(spark, tables)
@@ -92,73 +104,87 @@ def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
 # Report parts -----------------------------------------------------------------------------------
 
 def filter_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily, weekly and trend status populations: one row per population and member transaction."""
     (t,) = _tables(spark, folder, "transactions")
     return M.status_populations(t)
 
 
 def join_merchants(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions with their merchant's name and category; unknown merchants drop out."""
     t, m = _tables(spark, folder, "transactions", "merchants")
     return M.join_merchants(t.select("transaction_id", "merchant_id"), m).select(
         "transaction_id", "merchant_id", "merchant_name", "category")
 
 
 def join_refunds(spark: SparkSession, folder: str) -> DataFrame:
+    """Every transaction paired with each of its refunds, or once with none."""
     t, r = _tables(spark, folder, "transactions", "refunds")
     return M.join_refunds(t.select("transaction_id", "amount"), r).select(
         "transaction_id", "refund_id", "transaction_amount", "refund_amount")
 
 
 def daily_status_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, amount total and exact mean per day and status over all transactions."""
     (t,) = _tables(spark, folder, "transactions")
     return M.daily_status_totals(t)
 
 
 def distinct_parties(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct merchants and customers per day."""
     (t,) = _tables(spark, folder, "transactions")
     return M.distinct_parties(t)
 
 
 def weekly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, gross and refunds per week and merchant_id over sales paired with their refunds."""
     t, r = _tables(spark, folder, "transactions", "refunds")
     return M.weekly_paired_totals(t, r, with_customers=False)
 
 
 def merchant_status_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per merchant_id: counts by status, completed amount and distinct customers."""
     (t,) = _tables(spark, folder, "transactions")
     return M.merchant_status_totals(t)
 
 
 def merchant_activity_span(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last transaction time per merchant_id."""
     (t,) = _tables(spark, folder, "transactions")
     return M.merchant_activity_span(t)
 
 
 def merchant_refund_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct refunds and refund sum per merchant over its completed and refunded sales."""
     t, r = _tables(spark, folder, "transactions", "refunds")
     return M.merchant_refund_totals(t, r)
 
 
 def merchant_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue per merchant and day."""
     (t,) = _tables(spark, folder, "transactions")
     return M.merchant_daily_revenue(t)
 
 
 def rolling_revenue_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Per merchant trading day, the exact mean of that day and up to six earlier trading days."""
     (t,) = _tables(spark, folder, "transactions")
     return M.rolling_revenue_average(M.merchant_daily_revenue(t))
 
 
 def latest_trading_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Each merchant's newest trading day with its revenue and rolling mean."""
     (t,) = _tables(spark, folder, "transactions")
     return M.latest_trading_day(M.rolling_revenue_average(M.merchant_daily_revenue(t)))
 
 
 def day_bucket_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar day of each transaction."""
     (t,) = _tables(spark, folder, "transactions")
     return t.select("transaction_id", day_bucket(F.col("transaction_date")).alias("transaction_day"))
 
 
 def week_bucket_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Monday of each transaction's week."""
     (t,) = _tables(spark, folder, "transactions")
     return t.select("transaction_id", week_bucket(F.col("transaction_date")).alias("week"))
 
@@ -174,10 +200,12 @@ def _scorecard_merchants(spark: SparkSession, folder: str, with_refunds: bool =
 
 
 def join_merchant_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchants that have transactions, with their transaction count."""
     return _scorecard_merchants(spark, folder).select("merchant_id", "merchant_name", "total_transactions")
 
 
 def join_optional_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per scorecard merchant, its refund total and latest trading day, null when absent."""
     t, m, r = _tables(spark, folder, "transactions", "merchants", "refunds")
     card = M.join_merchant_stats(m.select("merchant_id"), M.merchant_stats(t).select("merchant_id"))
     refunds = M.merchant_refund_totals(t, r).select(
@@ -192,18 +220,21 @@ def join_optional_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Global rank of scorecard merchants by completed revenue (ties share a rank)."""
     card = _scorecard_merchants(spark, folder)
     return M.rank_desc(card, "gross_completed_amount", "revenue_rank").select(
         "merchant_id", "gross_completed_amount", "revenue_rank")
 
 
 def customer_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Global rank of scorecard merchants by distinct customers (ties share a rank)."""
     card = _scorecard_merchants(spark, folder)
     return M.rank_desc(card, "unique_customers", "customer_rank").select(
         "merchant_id", "unique_customers", "customer_rank")
 
 
 def net_amount(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue minus refunds per scorecard merchant, null-keeping and zero-filling."""
     card = _scorecard_merchants(spark, folder, with_refunds=True)
     net, zero_filled = M.net_amounts("gross_completed_amount", "refund_amount")
     return card.select("merchant_id", "gross_completed_amount", "refund_amount",
@@ -211,18 +242,21 @@ def net_amount(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def success_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed share of each scorecard merchant's transactions, in percent."""
     card = _scorecard_merchants(spark, folder)
     return card.select("merchant_id", "completed_count", "total_transactions",
                        M.success_rate("completed_count", "total_transactions").alias("success_rate_pct"))
 
 
 def refund_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Refunded amount as a percentage of completed revenue per scorecard merchant."""
     card = _scorecard_merchants(spark, folder, with_refunds=True)
     return card.select("merchant_id", "refund_amount", "gross_completed_amount",
                        M.refund_rate("refund_amount", "gross_completed_amount").alias("refund_rate_pct"))
 
 
 def average_ticket(spark: SparkSession, folder: str) -> DataFrame:
+    """Average completed sale per scorecard merchant."""
     card = _scorecard_merchants(spark, folder)
     return card.select("merchant_id", "gross_completed_amount", "completed_count",
                        M.average_ticket("gross_completed_amount", "completed_count").alias("avg_transaction_value"))
@@ -240,14 +274,17 @@ def _drop(spark: SparkSession, folder: str) -> ParsedDrop:
 
 
 def landing_manifest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed files of the landing drop by feed and name, with size, arrival time and position."""
     return landing_manifest(_landing(spark, folder))
 
 
 def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Every transaction file's records as text under its own header."""
     return _drop(spark, folder).csv_records
 
 
 def scan_json_array(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer file's array elements as text aligned with the file's keys."""
     return _drop(spark, folder).json_rows
 
 
@@ -256,33 +293,40 @@ def _structure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_column_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Per readable feed file, its column count and whether it is seven."""
     return V.check_column_count(_structure(spark, folder))
 
 
 def check_non_empty(spark: SparkSession, folder: str) -> DataFrame:
+    """Per readable feed file, its row count and whether it has rows."""
     return V.check_non_empty(_structure(spark, folder))
 
 
 def check_null_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Per readable feed file, the nulls in its first column and whether there are none."""
     return V.check_null_key(_structure(spark, folder))
 
 
 def validate_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Per readable feed file, the structural verdict and the first failing check."""
     return V.validate_batches(_structure(spark, folder),
                               {"transactions": "transactions", "customers": "customers"})
 
 
 def tag_file_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Each landing file's eight-digit name date, or null."""
     return _landing(spark, folder).select("file_name", file_date(F.col("file_name")).alias("file_date"))
 
 
 def reformat_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each name date as ISO text, with whether it is a real calendar date."""
     tagged = tag_file_date(spark, folder).where(F.col("file_date").isNotNull())
     iso = iso_date_from_compact(F.col("file_date"))
     return tagged.select("file_name", "file_date", iso.alias("iso_date"), iso.isNotNull().alias("valid"))
 
 
 def sanitize_text(spark: SparkSession, folder: str, max_length: int = 30) -> DataFrame:
+    """Merchant names and categories stripped and cut to a maximum length."""
     (m,) = _tables(spark, folder, "merchants")
     return C.sanitize_text(m.select("merchant_id", "merchant_name", "category"),
                            ["merchant_name", "category"], max_length)
@@ -305,10 +349,12 @@ def _any_per_file(rows: DataFrame, flag: str, name: str) -> DataFrame:
 
 
 def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned transaction records of files that parse, incomplete records dropped."""
     return C.clean_transactions(_drop(spark, folder).tx_values)
 
 
 def parse_transaction_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed transaction times, with unparseable values and the files they fail."""
     rows = _csv_rows(spark, folder).where(F.array_contains("header", "transaction_date"))
     ts, bad = parse_timestamp_text(column_of(F.col("header"), F.col("fields"), "transaction_date"))
     parsed = rows.select("file_name", "record_no", ts.alias("transaction_date"), bad.alias("unparseable"))
@@ -316,12 +362,14 @@ def parse_transaction_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def coerce_amount(spark: SparkSession, folder: str) -> DataFrame:
+    """Amounts as money, with overflowing values flagged."""
     rows = _csv_rows(spark, folder).where(F.array_contains("header", "amount"))
     amount, overflow = coerce_amount_text(column_of(F.col("header"), F.col("fields"), "amount"))
     return rows.select("file_name", "record_no", amount.alias("amount"), overflow.alias("overflow"))
 
 
 def normalize_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Lower-cased, stripped status and payment method codes."""
     rows = _csv_rows(spark, folder).where(
         F.array_contains("header", "status") & F.array_contains("header", "payment_method"))
     return rows.select("file_name", "record_no",
@@ -331,6 +379,7 @@ def normalize_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_incomplete(spark: SparkSession, folder: str) -> DataFrame:
+    """Per transaction file, records read, kept and dropped as incomplete."""
     drop = _drop(spark, folder)
     needed = C.has_columns(F.col("header"), ["transaction_id", "merchant_id", "amount"])
     files = drop.csv_files.where(F.col("readable") & needed).select("file_name")
@@ -346,10 +395,12 @@ def drop_incomplete(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned customer rows of files that parse; no row is dropped."""
     return C.clean_customers(_drop(spark, folder).cu_values)
 
 
 def parse_customer_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer creation dates, with unparseable values and the files they fail."""
     rows = _json_rows(spark, folder).where(F.array_contains("keys", "created_at"))
     ts, bad = parse_timestamp_text(value_of(F.col("keys"), F.col("values"), "created_at"))
     parsed = rows.select("file_name", "element_no", F.to_date(ts).alias("created_at"), bad.alias("unparseable"))
@@ -357,6 +408,7 @@ def parse_customer_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def strip_contact_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer email and names stripped of surrounding white space."""
     rows = _json_rows(spark, folder)
     return rows.select("file_name", "element_no",
                        *[strip_ws(value_of(F.col("keys"), F.col("values"), c)).alias(c)
@@ -364,12 +416,14 @@ def strip_contact_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer countries upper-cased and stripped."""
     rows = _json_rows(spark, folder)
     return rows.select("file_name", "element_no",
                        upper_strip(value_of(F.col("keys"), F.col("values"), "country")).alias("country"))
 
 
 def apply_defaults(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned transaction rows shaped for the table: currency default and one load time."""
     load_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     return I.apply_defaults(clean_transactions(spark, folder), load_time)
 
@@ -388,18 +442,22 @@ def _judgement(spark: SparkSession, folder: str, options: I.IngestOptions = I.ST
 
 
 def check_column_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed values the stored types would reject: text too long, amounts too large."""
     return _judgement(spark, folder).type_violations()
 
 
 def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed keys repeated within a file or already stored."""
     return _judgement(spark, folder).key_problems()
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed references without a parent merchant or customer."""
     return _judgement(spark, folder).reference_problems()
 
 
 def settle_file_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """For otherwise good files, whether each may load given key clashes with earlier files."""
     decided = _judgement(spark, folder).decide()
     return decided.where(F.col("candidate")).select(
         "file_name", "accepted", F.when(~F.col("accepted"), F.col("blocked_by")).alias("blocked_by"))
@@ -412,19 +470,23 @@ def _run(spark: SparkSession, folder: str, options: I.IngestOptions = I.STANDARD
 
 
 def ingest_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Run ingestion of the landing drop into a fresh warehouse over the given tables; one outcome per file."""
     return _run(spark, folder)[1].outcomes.select(*I.OUTCOME_COLUMNS)
 
 
 def ingest_outcome_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals of one ingestion run: files by outcome, rows loaded, errors, success."""
     return _run(spark, folder)[1].totals()
 
 
 def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Files an ingestion run did not load, with their outcome and first reason."""
     outcomes = _run(spark, folder)[1].outcomes
     return outcomes.where(F.col("outcome").isin("skipped", "failed")).select("file_name", "feed", "outcome", "reason")
 
 
 def admit_whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Per validated feed file, its clean rows and whether they are admitted whole."""
     judgement = _judgement(spark, folder)
     decided = judgement.decide()
     passed = judgement.verdicts().where(F.col("passed")).select("file_name")
@@ -437,23 +499,28 @@ def admit_whole_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_row_accounting(spark: SparkSession, folder: str) -> DataFrame:
+    """Per transaction file, records read, loaded, dropped and rejected."""
     judgement = _judgement(spark, folder)
     return I.row_accounting(judgement.decide(), judgement)
 
 
 def load_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The transaction rows one ingestion run appends."""
     return _run(spark, folder)[1].transactions_appended
 
 
 def load_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer rows one ingestion run appends."""
     return _run(spark, folder)[1].customers_appended
 
 
 def load_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The load log lines one ingestion run appends."""
     return _run(spark, folder)[1].ledger_appended.select("file_name", "processed_at")
 
 
 def rerun_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcomes of a second ingestion of the same drop after a first one."""
     wh = _warehouse(spark, folder)
     landing = _landing(spark, folder)
     I.run_ingest(spark, landing, wh)
@@ -470,19 +537,23 @@ def restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_ingest_skip_ledgered(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcomes of an ingestion that skips logged files and loads customers first."""
     return _run(spark, folder, I.RESUMING)[1].outcomes.select(*I.OUTCOME_COLUMNS)
 
 
 def ingest_with_header_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcomes of an ingestion that also reads the drifted transaction layout."""
     return _run(spark, folder, I.WITH_ALIASES)[1].outcomes.select(*I.OUTCOME_COLUMNS)
 
 
 def ingest_then_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The merchant scorecard after ingesting the landing drop."""
     wh, _ = _run(spark, folder)
     return R.merchant_performance(wh.table("transactions"), wh.table("merchants"), wh.table("refunds"))
 
 
 def seed_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Reset a fresh warehouse to the given tables and report each table's row count."""
     names = ("merchants", "customers", "transactions", "refunds")
     seed = dict(zip(names, _tables(spark, folder, *names)))
     wh = W.seed_tables(spark, new_work_folder(spark, "warehouse"), seed)
@@ -498,11 +569,13 @@ def _stream_of(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily report maintained from a stream of transaction files."""
     root = new_work_folder(spark, "stream-daily")
     return SR.stream_daily_summary(spark, _stream_of(spark, folder, "transactions"), root)
 
 
 def stream_weekly_merchant_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly report maintained from streams of transactions and refunds."""
     root = new_work_folder(spark, "stream-weekly")
     (merchants,) = _tables(spark, folder, "merchants")
     return SR.stream_weekly_merchant_report(spark, _stream_of(spark, folder, "transactions"),
@@ -510,6 +583,7 @@ def stream_weekly_merchant_report(spark: SparkSession, folder: str) -> DataFrame
 
 
 def stream_merchant_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """The scorecard maintained from streams of transactions and refunds."""
     root = new_work_folder(spark, "stream-scorecard")
     (merchants,) = _tables(spark, folder, "merchants")
     return SR.stream_merchant_performance(spark, _stream_of(spark, folder, "transactions"),
@@ -517,6 +591,7 @@ def stream_merchant_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_ingest_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingestion of landing files as they arrive, judged in arrival order."""
     wh = _warehouse(spark, folder)
     return SI.stream_ingest(spark, _stream_of(spark, folder, "landing_files"), wh, wh.root + "/stream-checkpoint")
 
@@ -524,10 +599,12 @@ def stream_ingest_landing(spark: SparkSession, folder: str) -> DataFrame:
 # Further merchant reports -----------------------------------------------------------------------
 
 def merchant_refund_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Refunds per merchant and reason: count, amount and refunded sales."""
     t, r = _tables(spark, folder, "transactions", "refunds")
     return M.refund_reasons(t, r)
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week and merchant, transactions stored more than a day after they happened."""
     (t,) = _tables(spark, folder, "transactions")
     return M.late_arrivals(t)
