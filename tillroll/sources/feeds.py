@@ -28,10 +28,12 @@ class ParsedDrop:
         files = feed_files(landing).select("file_name", "feed", "modified_at", "content")
         if exclude is not None:
             files = files.join(exclude.select("file_name"), "file_name", "left_anti")
-        # Parsing costs CPU, not bytes: spread files over every core by name. The partition count
-        # is explicit so that adaptive execution does not merge the byte-small partitions again.
+        # Parsing costs CPU, not bytes: spread files over the cores by name, one task per file up
+        # to the cluster's parallelism. The partition count is explicit so that adaptive execution
+        # does not merge the byte-small partitions again; counting names reads no contents.
         parallelism = landing.sparkSession.sparkContext.defaultParallelism
-        self.files = files.repartition(parallelism, "file_name")
+        n_files = files.select("file_name").count()
+        self.files = files.repartition(max(1, min(parallelism, n_files)), "file_name")
         self.header_aliases = header_aliases
         self.keep_currency = keep_currency
 
