@@ -56,3 +56,31 @@ def test_stream_ingest_matches_arrival_order_run(spark, sf001):
     assert_same(rows(got), rows(want.select(*I.OUTCOME_COLUMNS)), "stream ingest")
     again = SI.stream_ingest(spark, stream, wh, wh.root + "/ckpt")
     assert_same(rows(again), rows(got), "restart")
+
+
+def test_compacted_partials_give_the_same_report(spark, odd):
+    root = new_work_folder(spark, "test-compact")
+    t = read_table(spark, odd, "transactions")
+    _arrivals(t, root + "/in", 4, 3)
+    stream = spark.readStream.schema(TRANSACTIONS).option("maxFilesPerTrigger", 1).parquet(root + "/in")
+    before = rows(SR.stream_daily_summary(spark, stream, root + "/daily"))
+    store = SR.PartialStore(spark, root + "/daily/partials")
+    SR.compact_daily_partials(store)
+    assert len(store._live("daily_totals")) == 1
+    assert_same(rows(SR.daily_summary_now(store)), before, "after compaction")
+
+
+def test_compacted_scorecard_partials_give_the_same_scorecard(spark, odd):
+    root = new_work_folder(spark, "test-compact-card")
+    t, r, m = (read_table(spark, odd, n) for n in ("transactions", "refunds", "merchants"))
+    _arrivals(t, root + "/in/transactions", 3, 5)
+    _arrivals(r, root + "/in/refunds", 3, 6)
+
+    def stream(name, schema):
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/in/{name}")
+
+    before = rows(SR.stream_merchant_performance(spark, stream("transactions", TRANSACTIONS),
+                                                 stream("refunds", REFUNDS), m, root + "/card"))
+    store = SR.PartialStore(spark, root + "/card/partials")
+    SR.compact_scorecard_partials(store)
+    assert_same(rows(SR.scorecard_now(store, m)), before, "scorecard after compaction")

@@ -59,11 +59,41 @@ class PartialStore:
             return
         df.write.mode("errorifexists").parquet(f"{self.root}/{name}/batch={batch_id}.{uuid.uuid4().hex[:8]}")
 
-    def read(self, name: str, schema: T.StructType) -> DataFrame:
+    @staticmethod
+    def _batch_of(folder: str) -> int:
+        """The batch id a folder covers: its own id, or the last id a snapshot merged."""
+        return int(folder.rsplit("/", 1)[-1].split("=", 1)[1].split(".", 1)[0])
+
+    def _live(self, name: str) -> list[str]:
+        """Committed folders to read: the newest snapshot and the batches after it."""
         done = [f for f in self._folders(name) if _exists(self.spark, f + "/_SUCCESS")]
-        if not done:
+        snapshots = [f for f in done if f.rsplit("/", 1)[-1].startswith("snapshot=")]
+        batches = [f for f in done if f.rsplit("/", 1)[-1].startswith("batch=")]
+        if not snapshots:
+            return batches
+        newest = max(snapshots, key=self._batch_of)
+        covered = self._batch_of(newest)
+        return [newest] + [b for b in batches if self._batch_of(b) > covered]
+
+    def read(self, name: str, schema: T.StructType) -> DataFrame:
+        live = self._live(name)
+        if not live:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*done)
+        return self.spark.read.schema(schema).parquet(*live)
+
+    def compact(self, name: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge everything committed so far into one snapshot folder.
+
+        Later reads use the newest snapshot plus the batches after it, so the number of folders a
+        read touches stays small on a long-running stream. Earlier folders are left in place; a
+        snapshot that fails part way is never read.
+        """
+        live = self._live(name)
+        if len(live) < 2:
+            return
+        covered = max(self._batch_of(f) for f in live)
+        merged = merge(self.spark.read.schema(schema).parquet(*live))
+        merged.write.mode("errorifexists").parquet(f"{self.root}/{name}/snapshot={covered}.{uuid.uuid4().hex[:8]}")
 
 
 def consume(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -125,6 +155,16 @@ def daily_summary_now(store: PartialStore) -> DataFrame:
                       "active_merchants", "unique_customers")
 
 
+def compact_daily_partials(store: PartialStore) -> None:
+    """Fold the daily partials into snapshots (sums per day and status, distinct id pairs)."""
+    keys = ["transaction_day", "status"]
+    store.compact("daily_totals", DAILY_TOTALS, lambda df: df.groupBy(*keys).agg(
+        F.sum("n").cast("bigint").alias("n"), F.sum("s").cast(MONEY_SUM).alias("s"),
+        F.sum("m").cast("bigint").alias("m")))
+    for name in ("daily_merchants", "daily_customers"):
+        store.compact(name, DAY_PAIRS, lambda df: df.distinct())
+
+
 def stream_daily_summary(spark: SparkSession, transactions: DataFrame, root: str) -> DataFrame:
     """Consume a transactions stream into the daily partials and return the current report."""
     store = PartialStore(spark, root + "/partials")
@@ -207,6 +247,25 @@ def scorecard_now(store: PartialStore, merchants: DataFrame) -> DataFrame:
     return R.scorecard_from_parts(merchants, stats, refund_totals, latest)
 
 
+def compact_sales_partials(store: PartialStore) -> None:
+    """Fold per-batch sales and refund rows into single snapshots (rows are kept as they are)."""
+    store.compact("sales", SALES, lambda df: df)
+    store.compact("refunds", REFUND_ROWS, lambda df: df)
+
+
+def compact_scorecard_partials(store: PartialStore) -> None:
+    """Fold the scorecard partials into snapshots: per-merchant stats, customer pairs, daily sums."""
+    store.compact("merchant_stats", STATS, lambda df: df.groupBy("merchant_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("total_transactions", "completed_count", "failed_count",
+                                                     "refunded_count")],
+        F.sum("gross_completed_amount").cast(MONEY_SUM).alias("gross_completed_amount"),
+        F.min("first_transaction").alias("first_transaction"), F.max("last_transaction").alias("last_transaction")))
+    store.compact("merchant_customers", MERCHANT_CUSTOMERS, lambda df: df.distinct())
+    store.compact("daily_revenue", DAILY_REVENUE, lambda df: df.groupBy("merchant_id", "txn_date").agg(
+        F.sum("daily_amount").cast(MONEY_SUM).alias("daily_amount")))
+    compact_sales_partials(store)
+
+
 def stream_merchant_performance(spark: SparkSession, transactions: DataFrame, refunds: DataFrame,
                                 merchants: DataFrame, root: str) -> DataFrame:
     """Consume transaction and refund streams; return the current merchant scorecard."""
