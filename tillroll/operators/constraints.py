@@ -43,25 +43,32 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
             .where(F.col("count") > 1).select("file_name", F.col(key).alias("key_value")))
 
 
-def stored_keys(rows: DataFrame, key: str, stored: DataFrame) -> DataFrame:
-    """(file_name, key_value) of keys that already exist in the stored table.
+def present_keys(values: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The distinct non-null ``values._k`` that exist as ``table.key``, as one ``_k`` column.
 
-    The batch's distinct keys are semi-joined with the stored key column only; the optimizer
-    adds a runtime filter on the stored scan when the batch side is small.
+    The large table is semi-joined against the drop's distinct keys, which are drop-sized:
+    adaptive execution broadcasts them when small, so the stored key column is scanned once and
+    never shuffled or aggregated as a whole.
     """
-    batch = rows.where(F.col(key).isNotNull()).select("file_name", F.col(key).alias("key_value")).distinct()
-    existing = stored.select(F.col(key).alias("key_value"))
-    return batch.join(existing, "key_value", "left_semi")
+    wanted = values.where(F.col("_k").isNotNull()).select("_k").distinct()
+    return table.select(F.col(key).alias("_k")).join(wanted, "_k", "left_semi").distinct()
+
+
+def stored_keys(rows: DataFrame, key: str, stored: DataFrame) -> DataFrame:
+    """(file_name, key_value) of keys that already exist in the stored table."""
+    batch = rows.where(F.col(key).isNotNull()).select("file_name", F.col(key).alias("_k")).distinct()
+    hits = present_keys(batch, stored, key)
+    return batch.join(hits, "_k", "left_semi").select("file_name", F.col("_k").alias("key_value"))
 
 
 def missing_parents(rows: DataFrame, row_no: str, column: str, parents: DataFrame,
                     parent_key: str) -> DataFrame:
     """(file_name, row_no, column_name, value) for non-null references without a parent row."""
-    p = parents.select(F.col(parent_key).alias("_parent")).distinct()
     refs = rows.where(F.col(column).isNotNull()).select(
-        "file_name", F.col(row_no).alias("row_no"), F.col(column).alias("value"))
-    return (refs.join(p, refs["value"] == p["_parent"], "left_anti")
-            .select("file_name", "row_no", F.lit(column).alias("column_name"), "value"))
+        "file_name", F.col(row_no).alias("row_no"), F.col(column).alias("_k"))
+    found = present_keys(refs, parents, parent_key)
+    return (refs.join(found, "_k", "left_anti")
+            .select("file_name", "row_no", F.lit(column).alias("column_name"), F.col("_k").alias("value")))
 
 
 def settle_key_clashes(spark: SparkSession, keys: DataFrame, candidates: DataFrame) -> DataFrame:

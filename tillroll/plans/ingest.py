@@ -199,12 +199,22 @@ class Judgement:
               for c in ("unparseable_time", "bad_value", "repeated_key", "stored_key", "unknown_parent")])
 
     @staticmethod
-    def _known(rows: DataFrame, column: str, parents: DataFrame, parent_key: str, flag: str) -> DataFrame:
+    def _lookup(rows: DataFrame, column: str, table: DataFrame, key: str, flag: str) -> DataFrame:
+        """Add ``flag``: the non-null ``column`` value exists as ``table.key``.
+
+        Only the drop's own keys are looked up in the (possibly huge) table; the hits, at most
+        one per distinct drop key, are joined back to the rows.
+        """
+        hits = K.present_keys(rows.select(F.col(column).alias("_k")), table, key).select(
+            F.col("_k").alias(f"_{flag}"))
+        return (rows.join(hits, rows[column] == hits[f"_{flag}"], "left")
+                .withColumn(flag, F.col(f"_{flag}").isNotNull()).drop(f"_{flag}"))
+
+    @classmethod
+    def _known(cls, rows: DataFrame, column: str, parents: DataFrame, parent_key: str, flag: str) -> DataFrame:
         """Add ``flag``: the non-null ``column`` value has a parent row (null references pass)."""
-        keys = parents.select(F.col(parent_key).alias(f"_{flag}")).distinct()
-        return (rows.join(keys, rows[column] == keys[f"_{flag}"], "left")
-                .withColumn(flag, F.col(column).isNull() | F.col(f"_{flag}").isNotNull())
-                .drop(f"_{flag}"))
+        return (cls._lookup(rows, column, parents, parent_key, flag)
+                .withColumn(flag, F.col(column).isNull() | F.col(flag)))
 
     def _per_file(self, rows: DataFrame, key: str, kept, row_bad) -> DataFrame:
         per_key = rows.groupBy("file_name", key).agg(
@@ -232,9 +242,7 @@ class Judgement:
         too_long = F.lit(False)
         for c, n in limits.items():
             too_long = too_long | text_too_long(F.col(c), n)
-        stored = self.tables["transactions"].select(F.col("transaction_id").alias("_sk")).distinct()
-        rows = (rows.join(stored, rows["transaction_id"] == stored["_sk"], "left")
-                .withColumn("_stored", F.col("_sk").isNotNull()).drop("_sk"))
+        rows = self._lookup(rows, "transaction_id", self.tables["transactions"], "transaction_id", "_stored")
         rows = self._known(rows, "merchant_id", self.tables["merchants"], "merchant_id", "_merchant_known")
         rows = self._known(rows, "customer_id", self.tables["customers"], "customer_id", "_customer_known")
         if run_customers is not None:
@@ -254,9 +262,7 @@ class Judgement:
         too_long = F.lit(False)
         for c, n in K.CUSTOMER_LIMITS.items():
             too_long = too_long | text_too_long(F.col(c), n)
-        stored = self.tables["customers"].select(F.col("customer_id").alias("_sk")).distinct()
-        rows = (rows.join(stored, rows["customer_id"] == stored["_sk"], "left")
-                .withColumn("_stored", F.col("_sk").isNotNull()).drop("_sk"))
+        rows = self._lookup(rows, "customer_id", self.tables["customers"], "customer_id", "_stored")
         rows = self._known(rows, "merchant_id", self.tables["merchants"], "merchant_id", "_merchant_known")
         rows = rows.withColumn("_customer_known", F.lit(True))
         # A null customer id breaks the table's key even where the file's first column is another.
