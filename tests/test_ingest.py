@@ -108,3 +108,20 @@ def test_totals_and_quarantine_agree(spark, odd):
     skip = {"column_count", "empty", "null_key"}
     for r in quarantined:
         assert (r["reason"] in skip) == (r["outcome"] == "skipped")
+
+
+def test_partial_write_of_a_stopped_run_is_never_read(spark, odd):
+    wh = Warehouse(spark, new_work_folder(spark, "test-warehouse"), base=odd)
+    landing = read_table(spark, odd, "landing_files")
+    first = I.run_ingest(spark, landing, wh, stop_after="judge")
+    # Leave an attempt folder without a commit marker, as a write stopped half way would.
+    partial = f"{wh.appended_path('transactions')}/load_id={first.run_id}.stopped"
+    read_table(spark, odd, "transactions").limit(5).write.parquet(partial)
+    spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.get(
+        spark._jsc.hadoopConfiguration()).delete(
+        spark.sparkContext._jvm.org.apache.hadoop.fs.Path(partial + "/_SUCCESS"), False)
+    assert wh.table("transactions").count() == spark.read.parquet(f"{odd}/transactions.parquet").count()
+    done = I.run_ingest(spark, landing, wh, run_id=first.run_id)
+    t = wh.table("transactions")
+    assert t.count() == spark.read.parquet(f"{odd}/transactions.parquet").count() + done.transactions_appended.count()
+    assert t.count() == t.select("transaction_id").distinct().count()
