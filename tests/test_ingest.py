@@ -125,3 +125,11 @@ def test_partial_write_of_a_stopped_run_is_never_read(spark, odd):
     t = wh.table("transactions")
     assert t.count() == spark.read.parquet(f"{odd}/transactions.parquet").count() + done.transactions_appended.count()
     assert t.count() == t.select("transaction_id").distinct().count()
+
+
+def test_published_names_show_loaded_rows(spark, odd):
+    wh = Warehouse(spark, new_work_folder(spark, "test-warehouse"), base=odd)
+    result = I.run_ingest(spark, read_table(spark, odd, "landing_files"), wh, publish=True)
+    base = spark.read.parquet(f"{odd}/transactions.parquet").count()
+    assert spark.table("transactions").count() == base + result.transactions_appended.count()
+    assert spark.table("merchant_performance").count() == jobs.ingest_then_report(spark, odd).count()

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import cleaning as C
 from tillroll.operators import constraints as K
 from tillroll.operators.validation import validate_batches
+from tillroll.plans.reports import publish_reports
 from tillroll.schemas import DEFAULT_CURRENCY, DRIFTED_HEADER_ALIASES, FEEDS, TEXT_LIMITS
 from tillroll.functions.text import too_long as text_too_long
 from tillroll.session import checkpoint_root, materialize
@@ -407,14 +408,16 @@ def outcome_totals(outcomes: DataFrame) -> DataFrame:
 
 def run_ingest(spark: SparkSession, landing: DataFrame, warehouse: Warehouse,
                options: IngestOptions = STANDARD, run_id: str | None = None,
-               stop_after: str | None = None) -> RunResult:
+               stop_after: str | None = None, publish: bool = False) -> RunResult:
     """Run (or resume) one ingestion run of a landing drop into the warehouse.
 
     Steps, each durable and skipped when already done for ``run_id``: 1. judge every file and
     record the outcomes and the run's load time; 2. append the loaded files' rows to
     transactions and customers (each table's append commits whole); 3. append one load log
     line per loaded file. ``stop_after`` ('judge' or 'append') ends the run early, as a stop
-    would; calling again with the same ``run_id`` finishes it.
+    would; calling again with the same ``run_id`` finishes it. With ``publish`` the tables and
+    reports are registered again as SQL views once the run is committed, so the names show the
+    new rows.
     """
     run_id = run_id or uuid.uuid4().hex[:16]
     record = warehouse.run_path(run_id) + "/outcomes"
@@ -459,6 +462,8 @@ def run_ingest(spark: SparkSession, landing: DataFrame, warehouse: Warehouse,
         commit_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         lines = loaded.select(F.lit(commit_time).cast("timestamp_ntz").alias("processed_at"), "file_name")
         ledger_done = warehouse.append("load_log", lines, run_id)
+    if publish:
+        publish_reports(spark, {n: warehouse.table(n) for n in ("merchants", "customers", "transactions", "refunds")})
     return RunResult(run_id, outcomes, tx_appended, cu_appended, spark.read.parquet(ledger_done))
 
 
