@@ -111,11 +111,6 @@ class Warehouse:
         extra = self.appended(name)
         return base if extra is None else base.unionByName(extra)
 
-    def write_base(self, tables: dict[str, DataFrame]) -> None:
-        """Write the base tables of a warehouse that owns its base folder."""
-        for name, df in tables.items():
-            conform(df, ALL_SCHEMAS[name]).write.mode("overwrite").parquet(table_path(self.base, name))
-
     def committed_load(self, name: str, load_id: str) -> str | None:
         """The committed attempt folder of a load, if one exists."""
         path = self.appended_path(name)
@@ -140,8 +135,3 @@ class Warehouse:
         path = f"{self.appended_path(name)}/load_id={load_id}.{uuid.uuid4().hex[:8]}"
         conform(df, ALL_SCHEMAS[name]).write.mode("errorifexists").parquet(path)
         return path
-
-    def register_views(self) -> None:
-        """Make the four tables and the load log queryable by name in SQL."""
-        for name in [*TABLES, "load_log"]:
-            self.table(name).createOrReplaceTempView(name)
