@@ -175,10 +175,17 @@ def rolling_revenue_average(daily: DataFrame) -> DataFrame:
 
 
 def latest_trading_day(rolling: DataFrame) -> DataFrame:
-    """Each merchant's newest trading-day row (the null date counts as newest)."""
-    w = Window.partitionBy("merchant_id").orderBy(F.col("txn_date").desc_nulls_first())
-    return (rolling.withColumn("_day_rank", F.row_number().over(w))
-            .where(F.col("_day_rank") == 1).drop("_day_rank"))
+    """Each merchant's newest trading-day row (the null date counts as newest).
+
+    Newest-first with the null date first is exactly the reverse of the rolling window's order
+    (oldest first, null date last), and a merchant has one row per day, so the newest row is the
+    last one in that order: numbering rows in the same order reuses the rolling window's sort.
+    """
+    ordered = Window.partitionBy("merchant_id").orderBy(F.col("txn_date").asc_nulls_last())
+    whole = Window.partitionBy("merchant_id")
+    return (rolling.withColumn("_row", F.row_number().over(ordered))
+            .withColumn("_rows", F.count(F.lit(1)).over(whole))
+            .where(F.col("_row") == F.col("_rows")).drop("_row", "_rows"))
 
 
 def join_merchant_stats(merchants: DataFrame, stats: DataFrame) -> DataFrame:
