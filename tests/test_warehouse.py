@@ -67,3 +67,24 @@ def test_reformat_dates_takes_a_pattern(spark):
     df = spark.createDataFrame([("05/03/2024",), ("31/02/2024",)], "d string")
     got = [r[0] for r in df.select(iso_date_from_compact(F.col("d"), "dd/MM/yyyy")).collect()]
     assert got == ["2024-03-05", None]
+
+
+def test_export_to_database_batches_and_groups_files(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from tillroll.plans.warehouse import export_to_database
+
+    calls = []
+
+    def record(self, url, table, mode=None, properties=None):
+        calls.append((url, table, mode, dict(properties or {}), self._df.columns, self._df.rdd.glom().collect()))
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", record)
+    rows = spark.createDataFrame([("f1", "t1"), ("f1", "t2"), ("f2", "t3")], "file_name string, transaction_id string")
+    export_to_database(rows, "jdbc:example://warehouse", "transactions")
+    url, table, mode, props, columns, partitions = calls[0]
+    assert (url, table, mode, props["batchsize"], columns) == (
+        "jdbc:example://warehouse", "transactions", "append", "500", ["transaction_id"])
+    # Rows of one file are written by one task, so they are committed together.
+    holder = {r["transaction_id"]: i for i, part in enumerate(partitions) for r in part}
+    assert holder["t1"] == holder["t2"]

@@ -76,9 +76,10 @@ def export_to_database(rows: DataFrame, url: str, table: str, properties: dict[s
                        batch_size: int = 500) -> None:
     """Append rows to a relational table over JDBC, ``batch_size`` rows per statement batch.
 
-    Spark's JDBC writer commits once per partition, so for one commit per landing file the rows
-    are partitioned by ``file_name`` (when present) before writing; the column is not written.
-    Unlike the Parquet warehouse, a failure part way leaves earlier partitions committed.
+    Spark's JDBC writer commits once per partition. Rows are partitioned by ``file_name`` (when
+    present; the column is not written), so a file's rows are always committed together, though
+    one partition may hold several files. Unlike the Parquet warehouse, a failure part way leaves
+    earlier partitions committed.
     """
     props = dict(properties or {})
     props.setdefault("batchsize", str(batch_size))
