@@ -100,12 +100,13 @@ def _fit(rows: np.ndarray, buckets: np.ndarray, y: np.ndarray, max_terms: int, f
     slots[chosen] = np.arange(len(chosen))
     used = slots[buckets] >= 0
     rows, terms = rows[used], slots[buckets[used]]
-    weight = {"bias": np.array([np.log(share / (1 - share))]), "linear": np.zeros(len(chosen)),
+    weight = {"bias": np.zeros(1), "linear": np.zeros(len(chosen)),
               "pairs": np.random.default_rng(7).normal(0, 0.02, (len(chosen), factors))}
+    balance = np.where(y > 0, 0.5 / share, 0.5 / (1 - share)) / len(y)  # both classes weigh the same
     first, second = ({k: np.zeros_like(v) for k, v in weight.items()} for _ in range(2))
     for step in range(1, passes + 1):
         margin, sums = _margin(weight["bias"][0], weight["linear"], weight["pairs"], rows, terms, len(y))
-        error = (_sigmoid(margin) - y) / len(y)
+        error = (_sigmoid(margin) - y) * balance
         e = error[rows]
         pull = e[:, None] * (sums[rows] - weight["pairs"][terms])
         gradient = {"bias": np.array([error.sum()]),
