@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import toxicity
+from tillroll.llm import main_text, mixing, packing, secret_scan, toxicity
+from tillroll.llm.shared import word_count
+from tillroll.session import new_work_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,3 +21,35 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model, into="score").select(
         "doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts and digest of the basic kinds, and the spans of all kinds."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = secret_scan.scan_secrets(docs, new_work_folder(spark, "secret-ledger"))
+    basic = ("assign", "access", "hex")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long")
+
+    return found.select("doc_id", *(number(kind).alias(f"n_{kind}") for kind in basic),
+                        F.sha2(secret_scan.span_text("spans", basic).cast("binary"), 256).alias("base_sha256"),
+                        secret_scan.span_text("spans").alias("spans"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = main_text.extract_main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes."""
+    docs = _table(spark, folder, "documents").select("doc_id", "source", word_count(F.col("text")).alias("words"))
+    return mixing.mix(docs, F.col("words")).select("row.doc_id", "mixed.size", "mixed.source_size", "mixed.target",
+                                   (F.col("mixed.size") * F.col("mixed.copies")).alias("taken"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences; one row per sequence."""
+    return packing.pack(_table(spark, folder, "documents").select("doc_id", "text"))

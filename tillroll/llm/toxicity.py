@@ -53,15 +53,18 @@ def term_sets(texts: pa.Array, hasher: WordHasher) -> Iterator[tuple[int, int, n
         yield first, len(offsets) - 1, both // BUCKETS, both % BUCKETS
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id",
+def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id",
                  max_documents: int = TRAINING_DOCUMENTS, max_terms: int = 4096, factors: int = 4,
                  passes: int = 400) -> ToxicityModel:
-    """Fit a model on labelled texts (label 1: toxic, 0: not).
+    """Fit a model on labelled texts (label 1: toxic, 0: not), joined by ``key``.
 
-    At most ``max_documents`` texts are used, those with the smallest hashes of key and text, so a rerun
-    picks the same. Rows without a label are left out; a null text has no terms. With no labelled row,
-    or one class only, the model gives every text that class's share (a half if there is none).
+    At most ``max_documents`` labelled keys are used, those with the smallest hashes, so a rerun picks the same.
+    Rows without a key or label are left out, a key labelled both ways is toxic, and a null text has no terms. With no
+    labelled text, or one class only, the model gives every text that class's share (a half if there is none).
     """
+    chosen = (labels.filter(F.col(key).isNotNull() & F.col(label).isin(0, 1))
+              .groupBy(F.col(key).alias("key")).agg(F.max(F.col(label).cast("int")).alias("label"))
+              .orderBy(F.xxhash64("key"), "key").limit(max_documents))
     hasher = WordHasher(letters_only=True)
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,11 +75,9 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
                 part = batch.slice(first, n)
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), lists], names=["pick", "label", "terms"])
 
-    rows = (labelled.filter(F.col(label).isin(0, 1))
-            .select(F.xxhash64(F.col(key), F.col(text)).alias("pick"), F.col(text).cast("string").alias("text"),
-                    F.col(label).cast("int").alias("label"))
-            .mapInArrow(terms, "pick long, label int, terms array<int>")
-            .orderBy("pick", "label").limit(max_documents).toArrow())
+    rows = (docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+            .join(F.broadcast(chosen), "key").select(F.xxhash64("key", "text").alias("pick"), "text", "label")
+            .mapInArrow(terms, "pick long, label int, terms array<int>").toArrow().sort_by([("pick", "ascending"), ("label", "ascending")]))
     y = rows.column("label").to_numpy().astype(float)
     lists = rows.column("terms").combine_chunks()
     if isinstance(lists, pa.ChunkedArray):
@@ -162,5 +163,4 @@ def held_out(doc_id: Column) -> Column:
 
 def learn_from_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit a model on the labelled documents outside the held-out fifth."""
-    rated = labels.filter(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return fit_toxicity(docs.select("doc_id", "text").join(rated, "doc_id"))
+    return fit_toxicity(docs, labels.filter(~held_out(F.col("doc_id"))))
