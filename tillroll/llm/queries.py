@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import main_text, mixing, packing, secret_scan, toxicity
+from tillroll.llm import fingerprints, main_text, mixing, neighbours, packing, secret_scan, toxicity
 from tillroll.llm.shared import word_count
 from tillroll.session import new_work_folder
 
@@ -53,3 +53,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences; one row per sequence."""
     return packing.pack(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, and how alike neighbours are."""
+    return fingerprints.compare_with_edits(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth one, among all vectors."""
+    return neighbours.nearest(_table(spark, folder, "embeddings").select("vec_id", "embedding"), F.col("vec_id") % 50 == 0)

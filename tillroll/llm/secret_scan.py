@@ -17,6 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.shared import broadcast_if_small
+from tillroll.session import materialize
+
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 LEDGER = f"blob binary, rule string, spans {SPANS}"
 
@@ -82,7 +85,7 @@ def scan_secrets(docs: DataFrame, ledger: str, text: str = "text", rules: tuple[
              .groupBy("blob").agg(F.sort_array(F.collect_list(F.struct(
                  F.col("s.start"), F.array_position(order, F.col("s.kind")).alias("place"), F.col("s.end"), F.col("s.kind")))).alias("s"))
              .select("blob", F.transform("s", lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end"))).alias("spans")))
-    return (addressed.drop("spans").join(found, "blob", "left")
+    return (addressed.drop("spans").join(broadcast_if_small(materialize(found)), "blob", "left")
             .withColumn("spans", F.coalesce("spans", F.array().cast(SPANS))))
 
 
