@@ -81,15 +81,16 @@ def _join(root: str, name: str) -> str:
     return os.path.join(root, name)
 
 
-def materialize(df):
+def materialize(df, compression: str | None = None):
     """Write a DataFrame once as Parquet under the checkpoint folder and return it read back.
 
     Used after expensive steps (parsing, per-round state): later filters would otherwise be
     pushed below the parse and repeat it, and a lost executor would redo it from the raw files.
     Unlike ``DataFrame.checkpoint``, which computes an uncached plan twice (once to count, once
-    to write), this computes it once, and the read-back is a pruned columnar scan.
+    to write), this computes it once, and the read-back is a pruned columnar scan. ``compression``
+    names a Parquet codec other than the session's, such as ``zstd`` for large repetitive text.
     """
     spark = df.sparkSession
     path = _join(checkpoint_root(spark), f"stage-{uuid.uuid4().hex}")
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, compression=compression)
     return spark.read.parquet(path)
