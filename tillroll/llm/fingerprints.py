@@ -81,7 +81,9 @@ def changed_paragraphs(a: str, b: str) -> list[tuple[int, int]]:
 
 COMPARED = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
             "near_edited double, near_next double")
-_EDGES = f"{COMPARED}, part int, edge string, text string"
+#: Both fingerprints share a column while stored, where the codec finds what they have in common.
+_STORED = ("doc_id long, n_chars long, edited_sha256 string, marks array<string>, near_edited double, near_next double, "
+           "part int, edge string, text string")
 
 
 def compare_with_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -89,24 +91,25 @@ def compare_with_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
 
     The edit replaces the last third by as much of the start of the next document, by descending id (the last one's next is
     the first). ``near_edited`` and ``near_next`` give the likeness to the edited text and to the next document. A null text is an
-    empty one; null ids come last; rows with equal ids follow one another by text; a single row is its own next one.
+    empty one; null ids come last; rows with equal ids follow one another by a hash of the text; a single row is its own next one.
 
     One ordered shuffle brings neighbours together. Only the last row of a partition waits for the next partition's first row;
     those few are joined in a second step.
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col("doc_id").desc_nulls_last(), F.col("text")]
+    order = [F.col("doc_id").desc_nulls_last(), F.xxhash64("text")]
     stage = materialize(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
                         .repartitionByRange(parts, *order).sortWithinPartitions(*order)
-                        .withColumn("part", F.spark_partition_id()).mapInArrow(_neighbours, _EDGES))
+                        .withColumn("part", F.spark_partition_id()).mapInArrow(_neighbours, _STORED), compression="zstd")
     last, first = stage.filter("edge = 'last'"), stage.filter("edge = 'first'")
     # One row per partition that has rows: which partition follows it.
     following = last.select("part").withColumn("next", F.lead("part").over(Window.orderBy("part")))
     following = following.withColumn("next", F.coalesce("next", F.min("part").over(Window.partitionBy(F.lit(1)))))
     pairs = last.select("part", "doc_id", "text").join(following, "part").join(
         first.select(F.col("part").alias("next"), F.col("text").alias("next_text")), "next")
-    return stage.filter("edge is null").select(*(c.split()[0] for c in COMPARED.split(", "))).unionByName(
+    compared = stage.filter("edge is null").withColumns({"fingerprint": F.col("marks")[0], "edited_fingerprint": F.col("marks")[1]})
+    return compared.select(*(c.split()[0] for c in COMPARED.split(", "))).unionByName(
         pairs.select("doc_id", "text", "next_text").mapInArrow(_pairs, COMPARED))
 
 
@@ -118,7 +121,7 @@ def _compare(doc_id: int | None, text: str, mark: str, following: str, next_mark
 
 
 def _table(rows: list[tuple], schema: str) -> pa.RecordBatch:
-    kinds = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string()}
+    kinds = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(), "array<string>": pa.list_(pa.string())}
     fields = [f.split() for f in schema.split(", ")]
     columns = zip(*rows, strict=True) if rows else [()] * len(fields)
     return pa.RecordBatch.from_arrays([pa.array(c, kinds[k]) for c, (_, k) in zip(columns, fields, strict=True)], names=[n for n, _ in fields])
@@ -132,13 +135,14 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_id, text, part in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             mark = fingerprint(text)
             if before is None:
-                rows.append((None,) * 7 + (part, "first", text))
+                rows.append((None,) * 6 + (part, "first", text))
             else:
-                rows.append((*_compare(*before, text, mark), None, None, None))
+                key, size, digest, *marks, near_edited, near_next = _compare(*before, text, mark)
+                rows.append((key, size, digest, marks, near_edited, near_next, None, None, None))
             before = (doc_id, text, mark)
-        yield _table(rows, _EDGES)
+        yield _table(rows, _STORED)
     if before is not None:
-        yield _table([(before[0],) + (None,) * 6 + (part, "last", before[1])], _EDGES)
+        yield _table([(before[0],) + (None,) * 5 + (part, "last", before[1])], _STORED)
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import fingerprints, main_text, mixing, neighbours, packing, secret_scan, toxicity
+from tillroll.llm import fingerprints, main_text, mixing, neighbours, ngram_join, packing, secret_scan, toxicity
 from tillroll.llm.shared import word_count
 from tillroll.session import new_work_folder
 
@@ -63,3 +63,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors to every fiftieth one, among all vectors."""
     return neighbours.nearest(_table(spark, folder, "embeddings").select("vec_id", "embedding"), F.col("vec_id") % 50 == 0)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles are at least 85 % alike."""
+    return ngram_join.near_duplicates(_table(spark, folder, "documents").select("doc_id", "text"), n=4, percent=85)
