@@ -5,7 +5,8 @@ threshold. Every such link is found, or made good by other links between the sam
 
 1. The n-grams have one global order, by hash value. It is cut into ranges, enough of them that two similar sets, which
    differ in few n-grams, must agree in a whole range. So documents that share no range cannot link. Sets that
-   share one are joined into candidate groups; these are small, as a range holds several n-grams.
+   share one are joined into candidate groups. Ranges made up of n-grams that many documents have are left out where that
+   loses no pair, so a passage found in many documents doesn't draw them all into one group.
 2. Each candidate group's sets go into a trie, most frequent n-gram first. One walk counts the overlap of every
    branch with all other sets at once. What two sets have in common up to a node is counted once for all sets below it.
    A branch is left as soon as the n-grams that remain on it can't lift any overlap to the threshold.
@@ -34,8 +35,11 @@ BLOCK = 1_000
 #: A size class holds sets of up to half as many n-grams again as its smallest.
 CLASS_RATIO = 1.5
 
-#: Ranges with fewer n-grams than this say too little and are left out while enough others remain.
-WEAK = 3
+#: Counters in which all documents' n-grams are counted by hash; their number doesn't grow with the corpus.
+COUNTERS = 1 << 21
+
+#: Counters sent as one row.
+SLICE = 1 << 15
 
 _SETS = "doc_id long, row long, n_shingles long, set long, keys array<long>"
 
@@ -57,36 +61,67 @@ def ngram_sets(texts: pa.Array, hasher: WordHasher, n: int) -> Iterator[np.ndarr
                 yield mix64((words[a:b] * weights[: b - a]).sum(keepdims=True) + np.uint64(b - a)) if b > a else words[:0]
 
 
-def range_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two sets with enough similarity share at least one.
+def range_keys(grams: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of which two sets with enough similarity share at least one; ``common`` marks the n-grams many documents have.
 
-    Sets of sizes a and b that link differ in at most (100 - percent) / (100 + percent) * (a + b) n-grams, and each
-    can spoil one range. With more ranges than that in a class of sizes, some agree. ``spare`` ranges on top allow a set to leave
-    out its weak ranges; a set with more weak ones than that sends them all.
+    Sets of sizes a and b that link differ in at most (100 - percent) / (100 + percent) * (a + b) n-grams, and each can spoil one
+    range. With ``spare`` + 1 more ranges than that, as many agree. Every set leaves out the ``spare`` ranges with the fewest
+    uncommon n-grams. Agreeing ranges rank alike in both sets, so the first of them is left out by neither.
     """
     size, keys = len(grams), []
+    sums, rare = np.zeros(size + 1, dtype=np.uint64), np.zeros(size + 1, dtype=np.int64)
+    np.cumsum(mix64(grams), out=sums[1:])
+    np.cumsum(~common, out=rare[1:])
     own = int(np.floor(np.log(size) / np.log(CLASS_RATIO) + 1e-9))
     for number in (own, own + 1):  # a set also joins the class above if a set there can be similar
         if number > own and size * 100 < percent * CLASS_RATIO**number * (1 - 1e-9):
             continue
-        largest = CLASS_RATIO ** (number + 1)
-        differ = int((100 - percent) / (100 + percent) * 2 * largest + 1e-9)
+        differ = int((100 - percent) / (100 + percent) * 2 * CLASS_RATIO ** (number + 1) + 1e-9)
         spare = differ // 4 + 2 if differ else 0
         ranges = differ + spare + 1
         # The top 32 bits place a gram in its range, so ranges are runs of the global order.
         place = ((grams >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
         edges = np.searchsorted(place, np.arange(ranges + 1, dtype=np.uint64))
-        held = np.diff(edges)
-        sums = np.zeros(size + 1, dtype=np.uint64)
-        np.cumsum(mix64(grams), out=sums[1:])
-        strong = held >= WEAK
-        chosen = np.flatnonzero(strong) if ranges - strong.sum() <= spare else np.arange(ranges)
+        chosen = np.argsort(rare[edges[:-1]] - rare[edges[1:]], kind="stable")[: ranges - spare]
         tag = mix64(chosen.astype(np.uint64) + np.uint64(number << 40))
         keys.append(mix64(sums[edges[chosen + 1]] - sums[edges[chosen]] + tag))
     return np.concatenate(keys)
 
 
-def _describe(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _counter(grams: np.ndarray) -> np.ndarray:
+    return (grams & np.uint64(COUNTERS - 1)).astype(np.int64)
+
+
+def common_grams(texts: DataFrame, n: int) -> np.ndarray:
+    """Which counters stand out: those with far more n-grams than chance gives them. Every document is counted."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, total = WordHasher(), np.zeros(COUNTERS, dtype=np.int32)
+        for batch in batches:
+            for grams in ngram_sets(batch.column(0), hasher, n):
+                np.add.at(total, _counter(grams), 1)
+        yield sliced(total)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, dtype=np.int64)
+        for batch in batches:
+            for number, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                total[number * SLICE : (number + 1) * SLICE] += np.frombuffer(counts, dtype=np.int32)
+        yield sliced(np.minimum(total, 2**31 - 1).astype(np.int32))
+
+    def sliced(total: np.ndarray) -> pa.RecordBatch:
+        held = [i for i in range(COUNTERS // SLICE) if total[i * SLICE : (i + 1) * SLICE].any()]
+        counts = [total[i * SLICE : (i + 1) * SLICE].tobytes() for i in held]
+        return pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), pa.array(counts, pa.binary())], names=["slice", "counts"])
+
+    kind = "slice int, counts binary"
+    total = np.zeros(COUNTERS, dtype=np.int32)
+    for row in texts.select("text").mapInArrow(count, kind).repartition(COUNTERS // SLICE, "slice").mapInArrow(add, kind).collect():
+        total[row["slice"] * SLICE : (row["slice"] + 1) * SLICE] = np.frombuffer(row["counts"], dtype=np.int32)
+    return total > 3 * total.mean() + 30
+
+
+def _describe(batches: Iterator[pa.RecordBatch], common: np.ndarray, n: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Each row's set, and the keys of each set the first time the partition meets it."""
     hasher, met = WordHasher(), set()
     for batch in batches:
@@ -95,7 +130,7 @@ def _describe(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterat
             name = int((mix64(grams ^ np.uint64(0x5DEECE66D)).sum() + np.uint64(len(grams))).astype(np.int64)) if len(grams) else None
             sizes.append(len(grams))
             names.append(name)
-            keys.append(range_keys(grams, percent).astype(np.int64) if name is not None and name not in met else [])
+            keys.append(range_keys(grams, common[_counter(grams)], percent).astype(np.int64) if name is not None and name not in met else [])
             met.add(name)
         yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
                                           pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "row", "n_shingles", "set", "keys"])
@@ -171,7 +206,8 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), document_key(F.col(doc_id), F.col(text)).alias("row"),
                         F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
-    described = materialize(texts.mapInArrow(lambda rows: _describe(rows, n, percent), _SETS))
+    common = docs.sparkSession.sparkContext.broadcast(common_grams(texts, n))
+    described = materialize(texts.mapInArrow(lambda rows: _describe(rows, common.value, n, percent), _SETS))
     sets = described.drop("keys")
 
     keys = described.select("set", F.explode("keys").alias("key"))
