@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import fingerprints, main_text, mixing, neighbours, ngram_join, packing, secret_scan, toxicity
+from tillroll.llm import fingerprints, line_dedup, main_text, mixing, neighbours, ngram_join, packing, repeats, secret_scan, toxicity
 from tillroll.llm.shared import word_count
 from tillroll.session import new_work_folder
 
@@ -68,3 +68,13 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles are at least 85 % alike."""
     return ngram_join.near_duplicates(_table(spark, folder, "documents").select("doc_id", "text"), n=4, percent=85)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, with only the first occurrence of every line left."""
+    return line_dedup.remove_repeated_lines(_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document when all passages of 400 bytes that occur elsewhere are removed."""
+    return repeats.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text")).drop("kept")
