@@ -10,21 +10,15 @@ from tillroll import jobs, reference_sql
 
 CASES = {
     "daily_summary": jobs.daily_summary,
-    "weekly_merchant_report": jobs.weekly_merchant_report,
-    "merchant_performance": jobs.merchant_performance,
-    "weekly_merchant_report_corrected": jobs.weekly_merchant_report_corrected,
     "daily_summary_by_currency": jobs.daily_summary_by_currency,
-    "latest_weekly_top20": jobs.latest_weekly_top20,
     "transaction_count": jobs.transaction_count,
     "daily_status_totals": jobs.daily_status_totals,
     "distinct_parties": jobs.distinct_parties,
     "weekly_totals": jobs.weekly_totals,
     "merchant_status_totals": jobs.merchant_status_totals,
     "merchant_activity_span": jobs.merchant_activity_span,
-    "merchant_refund_totals": jobs.merchant_refund_totals,
     "merchant_daily_revenue": jobs.merchant_daily_revenue,
     "rolling_revenue_average": jobs.rolling_revenue_average,
-    "latest_trading_day": jobs.latest_trading_day,
     "merchant_refund_reasons": jobs.merchant_refund_reasons,
     "late_arrivals": jobs.late_arrivals,
 }

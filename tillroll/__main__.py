@@ -42,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     ing.add_argument("--run-id")
     ing.add_argument("--resume", action="store_true", help="skip logged files, load customers first")
     ing.add_argument("--aliases", action="store_true", help="accept the drifted transaction layout")
+    ing.add_argument("--show", type=int, default=50, help="file outcomes to print; the run's folder holds all of them")
     rep = sub.add_parser("report", help="print a report")
     rep.add_argument("name", choices=sorted(REPORTS))
     rep.add_argument("--tables", required=True)
@@ -55,7 +56,8 @@ def main(argv: list[str] | None = None) -> int:
     options = I.RESUMING if args.resume else I.WITH_ALIASES if args.aliases else I.STANDARD
     warehouse = Warehouse(spark, args.warehouse, base=args.base)
     result = I.run_ingest(spark, read_landing_folder(spark, args.landing), warehouse, options, run_id=args.run_id)
-    result.outcomes.orderBy("feed", "file_name").show(1000, truncate=False)
+    result.outcomes.orderBy("feed", "file_name").show(args.show, truncate=False)
+    print(f"all outcomes: {warehouse.run_path(result.run_id)}/outcomes")
     totals = result.totals().first()
     print(f"run {result.run_id}: {totals['files_loaded']} loaded, {totals['files_skipped']} skipped, "
           f"{totals['files_failed']} failed, {totals['rows_loaded']} rows loaded, {totals['errors']} errors")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 TIMESTAMP_TEXT = (
     r"^(\d{4}-\d{2}-\d{2})"
     r"(?:[ T](\d{2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?))?"
-    r"(Z|([+-])(\d{2}):(\d{2}))?$"
+    r"(Z|([+-])(\d{2}):(\d{2}))?\z"
 )
 
 

@@ -13,9 +13,11 @@ from tillroll.schemas import MONEY, MONEY_LIMIT, RATIO
 
 # Numeric amount text: sign, digits with optional point and fraction (or point and fraction),
 # optional exponent.
-NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# Exponents of 1,000 or more in either direction. Writing such a number out could take forever.
+HUGE_EXPONENT = r"[eE][+-]?0*[1-9][0-9]{3,}\z"
 # Infinite amounts, in any case and with an optional sign; they count as numeric and too large.
-INFINITE_TEXT = r"^(?i)[+-]?(inf|infinity)$"
+INFINITE_TEXT = r"^(?i)[+-]?(inf|infinity)\z"
 
 
 def coerce_amount_text(text: Column) -> tuple[Column, Column]:
@@ -23,11 +25,14 @@ def coerce_amount_text(text: Column) -> tuple[Column, Column]:
 
     Numeric text is rounded half away from zero to two places from its exact decimal value.
     A rounded magnitude of 10^8 or more (or an infinity) overflows: amount null, overflow true.
+    An exponent of -1,000 or less gives 0.00, one of 1,000 or more overflows unless the number is zero.
     Junk and null give a null amount with overflow false.
     """
     numeric = text.rlike(NUMERIC_TEXT)
     infinite = text.rlike(INFINITE_TEXT)
-    rounded = F.when(numeric, text.try_cast("decimal(38,2)"))
+    tiny = text.rlike(r"[eE]-") | text.rlike(r"^[+-]?[0.]+[eE]")
+    plain = F.when(text.rlike(HUGE_EXPONENT), F.when(tiny, F.lit("0"))).otherwise(text)
+    rounded = F.when(numeric, plain.try_cast("decimal(38,2)"))
     fits = rounded.isNotNull() & (F.abs(rounded) < F.lit(MONEY_LIMIT))
     overflow = F.coalesce(infinite | (numeric & ~fits), F.lit(False))
     amount = F.when(numeric & fits, rounded.cast(MONEY))

@@ -431,7 +431,7 @@ def run_ingest(spark: SparkSession, landing: DataFrame, warehouse: Warehouse,
         load_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         decided = judgement.decide()
         (decided.withColumn("load_time", F.lit(load_time).cast("timestamp_ntz"))
-         .coalesce(1).write.mode("errorifexists").parquet(record))
+         .write.mode("errorifexists").parquet(record))
         recorded = spark.read.parquet(record)
     outcomes = recorded.select(*OUTCOME_COLUMNS, "reason", "accepted", "blocked_by", "candidate")
     if stop_after == "judge":

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import null_tokens_to_null
 
-# A record: runs of characters other than quote / CR / LF, or quoted segments ("" inside is a quote).
-RECORD = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+")++'
+# A record: runs of characters other than quote / CR / LF, a CR that no LF follows, or quoted segments
+# ("" inside is a quote). So records end at LF or CRLF only.
+RECORD = r'(?:[^"\r\n]++|\r(?!\n)|"(?:[^"]++|"")*+")++'
 # A field: a comma, then either a quoted field or unquoted text up to the next comma. Records are
 # matched with a comma put in front, so every field (empty ones included) starts at a comma.
 FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
@@ -49,9 +50,9 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
 
     Input: rows with ``file_name`` and ``content`` (bytes). Output columns: file_name, readable,
     header (array<string>), data (array<string> of raw records), record_count. Fields of the data
-    records are split later, one record per row (``csv_records``).
+    records are split later, one record per row (``csv_records``). A file that isn't UTF-8 is unreadable.
     """
-    text = F.regexp_replace(F.decode(F.col("content"), "UTF-8"), "^\ufeff", "")
+    text = F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), "^\ufeff", "")
     quotes = F.char_length(text) - F.char_length(F.regexp_replace(text, '"', ""))
     records = (files
                .select("file_name", "content", text.alias("_text"))

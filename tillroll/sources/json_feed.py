@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 def parse_json_files(files: DataFrame) -> DataFrame:
     """Per file: readable, keys (union in first-seen order), elements (JSON text), element_count."""
     bom = F.substring(F.hex(F.col("content")), 1, 6) == F.lit("EFBBBF")
-    text = F.decode(F.col("content"), "UTF-8")
+    text = F.try_validate_utf8(F.col("content").cast("string"))
     parsed = (files
               .withColumn("_len", F.json_array_length(text))
-              .withColumn("_elements", F.from_json(text, "array<string>"))
+              .withColumn("_elements", F.from_json(text, "array<string>", {"allowSingleQuotes": "false"}))
               .withColumn("_keys", F.transform("_elements", lambda e: F.json_object_keys(e))))
     all_objects = F.forall("_keys", lambda k: k.isNotNull())
     readable = (~bom) & F.col("_len").isNotNull() & F.col("_elements").isNotNull() & all_objects
