@@ -27,9 +27,8 @@ BITS = 3
 #: Lines with fewer words say too little to be called copies, and always stay.
 LEAST_WORDS = 5
 
-#: Every 16th bit of a long: four counters of 16 bits. A chunk of a line has few enough words for them.
-LANES = 0x0001000100010001
-CHUNK = 10_000
+#: Every 32nd bit of a long: two counters of 32 bits, which no line has words enough to fill.
+LANES = 0x0000000100000001
 
 
 def normal_form(line: Column) -> Column:
@@ -38,28 +37,31 @@ def normal_form(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Each line long enough to count: doc_id, row (document key), place, line (normal form), hash."""
+    """Each line long enough to count: doc_id, row (document key), place, line (normal form), hash.
+
+    The lines are stored, as finding the normal form is the dearest step and several later ones need it.
+    """
     key = document_key(F.col(doc_id), F.col(text))
-    lines = docs.select(F.col(doc_id).alias("doc_id"), key.alias("row"), F.posexplode(F.split(F.col(text), "\n")).alias("place", "raw"))
+    split = docs.select(F.col(doc_id).alias("doc_id"), key.alias("row"), F.split(F.col(text), "\n").alias("raws"))
+    lines = split.select("doc_id", "row", F.posexplode("raws").alias("place", "raw"))
     lines = lines.select("doc_id", "row", "place", normal_form(F.col("raw")).alias("line"))
-    spaces = F.length("line") - F.length(F.translate("line", " ", ""))
-    return lines.filter(spaces >= LEAST_WORDS - 1).withColumn("hash", F.xxhash64("line"))
+    words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    stored = materialize(lines.select("*", F.xxhash64("line").alias("hash"), words.alias("words")), "zstd")
+    return stored.filter(F.col("words") >= LEAST_WORDS).drop("words")
 
 
 def simhashes(lines: DataFrame) -> DataFrame:
     """SimHash of each distinct line: ``hash`` and ``bits``; every bit is the majority of that bit over the words' hashes."""
-    words = lines.select("hash", "row", "place", F.posexplode(F.split("line", " ")).alias("at", "word")).select(
-        "hash", "row", "place", F.floor(F.col("at") / CHUNK).alias("chunk"), F.xxhash64("word").alias("h"))
-    sums = [F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(LANES))).alias(f"s{i}") for i in range(16)]
-    chunks = words.groupBy("hash", "row", "place", "chunk").agg(F.count("*").alias("n"), *sums)
-
-    def bit(i: int) -> Column:
-        votes = F.shiftrightunsigned(f"s{i % 16}", i // 16 * 16).bitwiseAND(F.lit(0xFFFF))
-        return F.shiftleft(F.when(votes * 2 > F.col("n"), F.lit(1).cast("long")).otherwise(F.lit(0).cast("long")), i)
+    words = lines.select("hash", F.monotonically_increasing_id().alias("id"), "line").select(
+        "hash", "id", F.explode(F.split("line", " ")).alias("word")).select("hash", "id", F.xxhash64("word").alias("h"))
+    sums = [F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(LANES))).alias(f"s{i}") for i in range(32)]
+    votes = words.groupBy("hash", "id").agg(F.count("*").alias("n"), *sums)
 
-    # Lines of more than one chunk are known by their first, which is long enough to tell them apart; the edit distance sees all.
-    bits = reduce(lambda a, b: a.bitwiseOR(b), map(bit, range(64)))
-    return chunks.filter("chunk = 0").select("hash", bits.alias("bits")).groupBy("hash").agg(F.first("bits").alias("bits"))
+    # Adding the same amount to both counters carries into bit 30 of those that more than half of the words raised.
+    votes = votes.withColumn("lift", (F.lit((1 << 30) - 1) - F.floor(F.col("n") / 2)) * F.lit(LANES))
+    raised = [F.shiftleft(F.shiftrightunsigned(F.col(f"s{i}") + F.col("lift"), 30).bitwiseAND(F.lit(LANES)), i) for i in range(32)]
+    bits = reduce(lambda a, b: a.bitwiseOR(b), raised)
+    return votes.select("hash", bits.alias("bits")).groupBy("hash").agg(F.min("bits").alias("bits"))
 
 
 def block_keys(bits: Column) -> Column:
@@ -82,7 +84,9 @@ def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
             .join(texts.select(F.col("hash").alias("b"), F.col("line").alias("right")), "b")
             .withColumn("room", F.floor(F.greatest(F.length("left"), F.length("right")) * (100 - percent) / 100).cast("int"))
             .filter("abs(length(left) - length(right)) <= room"))
-    return materialize(both.filter("levenshtein(left, right, room) >= 0").select("a", "b"))
+    # The time to compare grows with the distance allowed, and most copies have few edits.
+    near = "levenshtein(left, right, room div 10) >= 0 or levenshtein(left, right, room) >= 0"
+    return materialize(both.filter(near).select("a", "b"))
 
 
 def line_groups(lines: DataFrame, percent: int) -> DataFrame:
@@ -93,8 +97,8 @@ def line_groups(lines: DataFrame, percent: int) -> DataFrame:
     """
     marks = materialize(simhashes(lines))
     keys = marks.select("hash", "bits", F.explode(block_keys(F.col("bits"))).alias("key"))
-    first = keys.groupBy("key").agg(F.min(F.struct("hash", "bits")).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    shared = materialize(keys.join(first.select("key", F.col("first.hash").alias("first"), F.col("first.bits").alias("first_bits")), "key"))
+    first = keys.groupBy("key").agg(F.min("hash").alias("first"), F.min_by("bits", "hash").alias("first_bits"), F.count("*").alias("n"))
+    shared = materialize(keys.join(first.filter("n > 1").drop("n"), "key"))
     star = materialize(shared.filter(_near("bits", "first_bits") & (F.col("hash") != F.col("first")))
                        .select(F.col("first").alias("a"), F.col("hash").alias("b")).distinct())
     links = _verified(star, lines, percent)

@@ -24,8 +24,8 @@ LENGTHS = (512, 1024, 2048, 4096)
 #: Fixed cost of a sequence, in words, beside its length.
 OVERHEAD = 32
 
-#: Pieces packed together in one task; more of them gain next to nothing.
-PIECES = 50_000
+#: Pieces packed together in one task, some hundreds of sequences; more of them gain next to nothing.
+PIECES = 2_000
 
 BINS = ("block int, bin int, capacity int, used int, doc_ids array<long>, starts array<long>, ends array<long>")
 
