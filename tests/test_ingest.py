@@ -127,6 +127,19 @@ def test_partial_write_of_a_stopped_run_is_never_read(spark, odd):
     assert t.count() == t.select("transaction_id").distinct().count()
 
 
+def test_stop_while_outcomes_are_written(spark, odd):
+    wh = Warehouse(spark, new_work_folder(spark, "test-warehouse"), base=odd)
+    # Part of an outcome table without a commit marker, as a stop during its write leaves it.
+    left = f"{wh.run_path('r1')}/outcomes/attempt-stopped"
+    spark.createDataFrame([("transactions_x.csv", "loaded")], "file_name string, outcome string").write.parquet(left)
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(left + "/_SUCCESS")
+    marker.getFileSystem(spark._jsc.hadoopConfiguration()).delete(marker, False)
+    result = I.run_ingest(spark, read_table(spark, odd, "landing_files"), wh, run_id="r1")
+    _, single = _run(spark, odd)
+    assert _outcomes(result) == _outcomes(single)
+
+
 def test_published_names_show_loaded_rows(spark, odd):
     wh = Warehouse(spark, new_work_folder(spark, "test-warehouse"), base=odd)
     result = I.run_ingest(spark, read_table(spark, odd, "landing_files"), wh, publish=True)

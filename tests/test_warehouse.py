@@ -7,10 +7,11 @@ import tempfile
 
 import pytest
 
+from tillroll.plans.ingest import run_ingest
 from tillroll.plans.warehouse import SeedError, seed_tables, table_counts
 from tillroll.session import new_work_folder
 from tillroll.sources.landing import landing_manifest, read_landing_folder
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import Warehouse, read_table
 
 
 def test_read_landing_folder_keeps_zero_byte_files(spark):
@@ -43,6 +44,24 @@ def test_seed_reset_and_rule_checks(spark, odd):
     assert not os.path.exists(root.replace("file:", ""))
 
 
+def test_reset_of_a_warehouse_in_use(spark, odd):
+    names = ("merchants", "customers", "transactions", "refunds")
+    seed = {n: read_table(spark, odd, n) for n in names}
+    root = new_work_folder(spark, "test-reset")
+    wh = seed_tables(spark, root, seed)
+    before = {r["table_name"]: r["row_count"] for r in table_counts(wh).collect()}
+    run_ingest(spark, read_table(spark, odd, "landing_files"), wh)
+    loaded = {r["table_name"]: r["row_count"] for r in table_counts(wh).collect()}
+    assert loaded["load_log"] > 0 and loaded["transactions"] > before["transactions"]
+    assert spark.table("transactions").count() == loaded["transactions"]
+    with pytest.raises(SeedError):
+        seed_tables(spark, root, dict(seed, merchants=seed["merchants"].unionByName(seed["merchants"].limit(1))))
+    assert {r["table_name"]: r["row_count"] for r in table_counts(Warehouse(spark, root)).collect()} == loaded
+    again = seed_tables(spark, root, seed | {"merchants": seed["merchants"].drop("status")})
+    assert {r["table_name"]: r["row_count"] for r in table_counts(again).collect()} == before
+    assert [r[0] for r in again.table("merchants").select("status").distinct().collect()] == ["active"]
+
+
 def test_missing_landing_folder_holds_no_files(spark):
     assert read_landing_folder(spark, tempfile.mkdtemp(prefix="run-") + "/absent").count() == 0
 

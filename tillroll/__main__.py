@@ -57,7 +57,7 @@ def main(argv: list[str] | None = None) -> int:
     warehouse = Warehouse(spark, args.warehouse, base=args.base)
     result = I.run_ingest(spark, read_landing_folder(spark, args.landing), warehouse, options, run_id=args.run_id)
     result.outcomes.orderBy("feed", "file_name").show(args.show, truncate=False)
-    print(f"all outcomes: {warehouse.run_path(result.run_id)}/outcomes")
+    print(f"all outcomes: {warehouse.recorded_outcomes(result.run_id)[0]}")
     totals = result.totals().first()
     print(f"run {result.run_id}: {totals['files_loaded']} loaded, {totals['files_skipped']} skipped, "
           f"{totals['files_failed']} failed, {totals['rows_loaded']} rows loaded, {totals['errors']} errors")

@@ -101,18 +101,26 @@ def weekly_paired_totals(transactions: DataFrame, refunds: DataFrame, count_each
     With ``count_each_refund`` (the published report's rule) a transaction with k refunds counts
     k times in the count and the gross, as if the refunds were joined before aggregating; without
     it every transaction counts once. Refunds always belong to their transaction's week.
+
+    Sales are totalled without the refunds, as few have any. Only refunded sales meet their refunds, and what
+    those add to their week and merchant is then added to the totals.
     """
     sales = filter_by_status(transactions, WEEKLY_STATUSES).select(
         "transaction_id", "merchant_id", "customer_id", "amount", "transaction_date")
-    paired = sales.join(refunds_per_transaction(refunds), "transaction_id", "left")
-    weight = F.coalesce(F.col("refund_rows"), F.lit(1)) if count_each_refund else F.lit(1)
-    aggs = [F.sum(weight).cast("bigint").alias("transaction_count"),
-            F.sum(F.col("amount") * weight).cast(MONEY_SUM).alias("gross_amount"),
-            F.coalesce(F.sum("refund_sum"), F.lit(0)).cast(MONEY_SUM).alias("total_refunds")]
+    week = week_bucket(F.col("transaction_date")).alias("week")
+    customers = F.count_distinct("customer_id") if with_customers else F.lit(0).cast("bigint")
+    totals = sales.groupBy(week, "merchant_id").agg(
+        F.count(F.lit(1)).alias("sales"), F.sum("amount").cast(MONEY_SUM).alias("gross"),
+        F.lit(None).cast(MONEY_SUM).alias("refunded"), customers.alias("customers"))
+    again = F.col("refund_rows") - 1 if count_each_refund else F.lit(0)
+    extra = sales.join(refunds_per_transaction(refunds), "transaction_id").groupBy(week, "merchant_id").agg(
+        F.sum(again).cast("bigint").alias("sales"), F.sum(F.col("amount") * again).cast(MONEY_SUM).alias("gross"),
+        F.sum("refund_sum").cast(MONEY_SUM).alias("refunded"), F.lit(0).cast("bigint").alias("customers"))
+    aggs = [F.sum("sales").alias("transaction_count"), F.sum("gross").cast(MONEY_SUM).alias("gross_amount"),
+            F.coalesce(F.sum("refunded"), F.lit(0)).cast(MONEY_SUM).alias("total_refunds")]
     if with_customers:
-        aggs.append(F.count_distinct("customer_id").alias("unique_customers"))
-    return (paired.groupBy(week_bucket(F.col("transaction_date")).alias("week"), "merchant_id")
-            .agg(*aggs))
+        aggs.append(F.sum("customers").alias("unique_customers"))
+    return totals.unionByName(extra).groupBy("week", "merchant_id").agg(*aggs)
 
 
 def merchant_stats(transactions: DataFrame) -> DataFrame:
@@ -144,14 +152,19 @@ def merchant_activity_span(transactions: DataFrame) -> DataFrame:
 
 def merchant_refund_totals(transactions: DataFrame, refunds: DataFrame) -> DataFrame:
     """Distinct refund count and refund sum (0.00 when none) per merchant, over its completed and
-    refunded transactions; merchants without such transactions have no row."""
+    refunded transactions; merchants without such transactions have no row.
+
+    Only sales with refunds are joined; all others just put their merchant on the list."""
     sales = filter_by_status(transactions, WEEKLY_STATUSES).select("transaction_id", "merchant_id")
     r = (refunds.where(F.col("transaction_id").isNotNull())
          .select("transaction_id", "refund_id", "amount"))
-    return (sales.join(r, "transaction_id", "left")
-            .groupBy("merchant_id")
-            .agg(F.count_distinct("refund_id").alias("refund_count"),
-                 F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_SUM).alias("refund_amount")))
+    refunded = sales.join(r, "transaction_id").groupBy("merchant_id").agg(
+        F.count_distinct("refund_id").alias("refunds"), F.sum("amount").cast(MONEY_SUM).alias("refunded"))
+    selling = sales.select("merchant_id").distinct().select(
+        "merchant_id", F.lit(0).cast("bigint").alias("refunds"), F.lit(None).cast(MONEY_SUM).alias("refunded"))
+    return (selling.unionByName(refunded).groupBy("merchant_id")
+            .agg(F.sum("refunds").alias("refund_count"),
+                 F.coalesce(F.sum("refunded"), F.lit(0)).cast(MONEY_SUM).alias("refund_amount")))
 
 
 def merchant_daily_revenue(transactions: DataFrame) -> DataFrame:

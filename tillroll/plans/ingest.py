@@ -408,31 +408,32 @@ def outcome_totals(outcomes: DataFrame) -> DataFrame:
 
 def run_ingest(spark: SparkSession, landing: DataFrame, warehouse: Warehouse,
                options: IngestOptions = STANDARD, run_id: str | None = None,
-               stop_after: str | None = None, publish: bool = False) -> RunResult:
+               stop_after: str | None = None, publish: bool = True) -> RunResult:
     """Run (or resume) one ingestion run of a landing drop into the warehouse.
 
     Steps, each durable and skipped when already done for ``run_id``: 1. judge every file and
     record the outcomes and the run's load time; 2. append the loaded files' rows to
     transactions and customers (each table's append commits whole); 3. append one load log
     line per loaded file. ``stop_after`` ('judge' or 'append') ends the run early, as a stop
-    would; calling again with the same ``run_id`` finishes it. With ``publish`` the tables and
-    reports are registered again as SQL views once the run is committed, so the names show the
-    new rows.
+    would; calling again with the same ``run_id`` finishes it. Once the run is committed, the tables
+    and reports are registered again as SQL views, so the names show the new rows, unless
+    ``publish`` is off.
     """
     run_id = run_id or uuid.uuid4().hex[:16]
-    record = warehouse.run_path(run_id) + "/outcomes"
+    record = warehouse.recorded_outcomes(run_id)
     judgement = None
     load_time = None
-    if warehouse.is_committed(record):
-        recorded = spark.read.parquet(record)
+    if record:
+        recorded = spark.read.parquet(record[0])
     else:
         tables = {n: warehouse.table(n) for n in ("merchants", "customers", "transactions", "load_log")}
         judgement = Judgement(spark, landing, tables, options)
         load_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         decided = judgement.decide()
-        (decided.withColumn("load_time", F.lit(load_time).cast("timestamp_ntz"))
-         .write.mode("errorifexists").parquet(record))
-        recorded = spark.read.parquet(record)
+        # Every attempt has its own folder, so one that was stopped half way is not in the way of the next.
+        attempt = f"{warehouse.run_path(run_id)}/outcomes/attempt-{uuid.uuid4().hex[:8]}"
+        decided.withColumn("load_time", F.lit(load_time).cast("timestamp_ntz")).write.mode("errorifexists").parquet(attempt)
+        recorded = spark.read.parquet(attempt)
     outcomes = recorded.select(*OUTCOME_COLUMNS, "reason", "accepted", "blocked_by", "candidate")
     if stop_after == "judge":
         return RunResult(run_id, outcomes, _empty(spark, "transactions"), _empty(spark, "customers"),

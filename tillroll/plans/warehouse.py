@@ -2,8 +2,8 @@
 
 ``seed_tables`` checks the seed against the table rules (keys, lengths, required values and
 references) before writing anything; a seed that breaks a rule raises and leaves every earlier
-warehouse as it was. A reset writes a new warehouse folder with the seed as its base tables and
-an empty load log, so nothing is deleted to reset.
+warehouse as it was. A reset adds a generation to the warehouse folder, with the seed as its base
+tables and an empty load log, so nothing is deleted to reset and a reset that stops part way has no effect.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import too_long
-from tillroll.schemas import FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED, TABLES, TEXT_LIMITS
+from tillroll.schemas import DEFAULT_MERCHANT_STATUS, FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED, TABLES, TEXT_LIMITS
 from tillroll.sources.tables import ALL_SCHEMAS, Warehouse, conform
 
 
@@ -47,19 +47,23 @@ def rule_breaks(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def seed_tables(spark: SparkSession, root: str, seed: dict[str, DataFrame], check: bool = True) -> Warehouse:
-    """Create a warehouse at ``root`` holding exactly the seed rows and an empty load log."""
+    """Make the warehouse at ``root``, new or in use, hold exactly the seed rows and an empty load log.
+
+    Merchants given without a status column are active. Warehouses opened before the reset keep showing the earlier tables.
+    """
+    if "status" not in seed["merchants"].columns:
+        seed = seed | {"merchants": seed["merchants"].withColumn("status", F.lit(DEFAULT_MERCHANT_STATUS))}
     typed = {name: conform(seed[name], TABLES[name]) for name in TABLES}
     if check:
         breaks = rule_breaks(typed).collect()
         if breaks:
             raise SeedError("seed breaks table rules: " + ", ".join(
                 f"{r['table_name']}.{r['rule']}={r['n']}" for r in breaks))
-    wh = Warehouse(spark, root)
+    base = Warehouse(spark, root).next_reset()
     for name, df in typed.items():
-        df.write.mode("errorifexists").parquet(f"{wh.base}/{name}.parquet")
-    spark.createDataFrame([], ALL_SCHEMAS["load_log"]).write.mode("errorifexists").parquet(
-        f"{wh.base}/load_log.parquet")
-    return wh
+        df.write.mode("errorifexists").parquet(f"{base}/{name}.parquet")
+    spark.createDataFrame([], ALL_SCHEMAS["load_log"]).write.mode("errorifexists").parquet(f"{base}/load_log.parquet")
+    return Warehouse(spark, root)
 
 
 def table_counts(wh: Warehouse) -> DataFrame:

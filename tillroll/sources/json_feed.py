@@ -1,11 +1,11 @@
 """Reading the customer JSON feed: each file is one top-level array of flat objects.
 
-Each file is one row. Its content must be UTF-8 JSON whose top level is an array of objects;
+Each file is one row. Its content must be UTF-8 JSON, one array of objects and nothing after it;
 invalid or truncated JSON, a leading byte-order mark, a top-level object or scalar, or a
 non-object element makes the file unreadable. The file's columns are the union of its objects'
 keys in first-seen order (``array_union`` keeps first appearances), and every element gives one
-row of text values aligned with those keys: strings as they are, numbers and booleans as JSON
-text, JSON null or a missing key as null.
+row of text values aligned with those keys: strings as they are, numbers exactly as written in the
+file, booleans as JSON text, JSON null or a missing key as null.
 """
 
 from __future__ import annotations
@@ -14,16 +14,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: A JSON string with its quotes.
+STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
+#: A number outside strings, after all that stands between it and the number before.
+NUMBER = rf'\G((?:[^"0-9-]++|{STRING})*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def _one_value(text: Column) -> Column:
+    """Whether the text is a single JSON value: it can stand alone in an array, and as the only member of an object.
+
+    Spark's JSON functions stop at the end of the first value. Text that closes one of the brackets early breaks the other.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    member = F.size(F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit("}")))) == 1
+    return F.coalesce(alone & member, F.lit(False))
+
+
 def parse_json_files(files: DataFrame) -> DataFrame:
     """Per file: readable, keys (union in first-seen order), elements (JSON text), element_count."""
     bom = F.substring(F.hex(F.col("content")), 1, 6) == F.lit("EFBBBF")
     text = F.try_validate_utf8(F.col("content").cast("string"))
+    strict = {"allowSingleQuotes": "false"}
+    # Numbers become strings before parsing, which would rewrite them. Without the texts of its strings, an element that
+    # has keys is an object, not a string that looks like one.
     parsed = (files
               .withColumn("_len", F.json_array_length(text))
-              .withColumn("_elements", F.from_json(text, "array<string>", {"allowSingleQuotes": "false"}))
+              .withColumn("_elements", F.from_json(F.regexp_replace(text, NUMBER, '$1"$2"'), "array<string>", strict))
+              .withColumn("_bare", F.from_json(F.regexp_replace(text, STRING, '""'), "array<string>", strict))
               .withColumn("_keys", F.transform("_elements", lambda e: F.json_object_keys(e))))
-    all_objects = F.forall("_keys", lambda k: k.isNotNull())
-    readable = (~bom) & F.col("_len").isNotNull() & F.col("_elements").isNotNull() & all_objects
+    all_objects = F.forall("_bare", lambda e: F.json_object_keys(e).isNotNull())
+    readable = (~bom) & F.col("_len").isNotNull() & F.col("_elements").isNotNull() & all_objects & _one_value(text)
     keys = F.aggregate("_keys", F.array().cast("array<string>"), lambda acc, k: F.array_union(acc, k))
     return (parsed
             .withColumn("readable", F.coalesce(readable, F.lit(False)))

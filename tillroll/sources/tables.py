@@ -5,6 +5,9 @@ read-only folder (for example a snapshot or the seed); everything a load appends
 warehouse's own folder as one ``load_id=<run id>`` partition per run and table. Reading a table
 unions the base rows with the committed appended partitions, so an append never rewrites or copies
 existing data and a failed write (an uncommitted partition) is never read.
+
+A reset starts a new generation under ``<root>/resets/<number>``, with its own base tables, appended loads
+and run records. The newest complete one is the warehouse; nothing is deleted to reset.
 """
 
 from __future__ import annotations
@@ -50,18 +53,34 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, in order; none when the folder is missing."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = hpath.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(hpath)
+    return sorted(status.getPath().toString() for status in found or ())
+
+
 class Warehouse:
     """The stored tables: optional read-only base tables plus appended load partitions.
 
     ``root`` holds appended partitions (``<root>/<table>/load_id=<run>/``) and run records.
     ``base`` is a folder of ``<table>.parquet`` tables read as the starting state; when it is
-    None the warehouse starts from the tables written under ``<root>/base``.
+    None the warehouse starts from the tables written under ``<root>/base``. After a reset, the
+    reset's tables are the starting state and ``base`` is no longer read.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.base = base.rstrip("/") if base else self.root + "/base"
+        self.folder = root.rstrip("/")
+        resets = _matching(spark, f"{self.folder}/resets/*/base/load_log.parquet/_SUCCESS")
+        self.root = resets[-1].removesuffix("/base/load_log.parquet/_SUCCESS") if resets else self.folder
+        self.base = base.rstrip("/") if base and not resets else self.root + "/base"
+
+    def next_reset(self) -> str:
+        """Folder for the base tables of a new generation. Its load log has to be written last, which makes it current."""
+        begun = _matching(self.spark, f"{self.folder}/resets/*")
+        number = int(begun[-1].rsplit("/", 1)[1]) + 1 if begun else 1
+        return f"{self.folder}/resets/{number:09d}/base"
 
     def appended_path(self, name: str) -> str:
         return f"{self.root}/appended/{name}"
@@ -72,9 +91,13 @@ class Warehouse:
     def exists(self, path: str) -> bool:
         return _exists(self.spark, path)
 
-    def is_committed(self, path: str) -> bool:
-        """A Spark write is committed once its ``_SUCCESS`` marker exists."""
-        return _exists(self.spark, path.rstrip("/") + "/_SUCCESS")
+    def committed(self, pattern: str) -> list[str]:
+        """Folders matching a pattern whose write finished: Spark then leaves a ``_SUCCESS`` marker."""
+        return [p.removesuffix("/_SUCCESS") for p in _matching(self.spark, pattern + "/_SUCCESS")]
+
+    def recorded_outcomes(self, run: str) -> list[str]:
+        """Folders with the outcomes of a run, or of all runs whose id matches a pattern; unfinished attempts are left out."""
+        return self.committed(f"{self.run_path(run)}/outcomes/attempt-*")
 
     def base_table(self, name: str) -> DataFrame:
         schema = ALL_SCHEMAS[name]
@@ -86,25 +109,12 @@ class Warehouse:
     def appended(self, name: str) -> DataFrame | None:
         """Rows appended by committed loads, or None when nothing was appended yet."""
         path = self.appended_path(name)
-        if not self.exists(path):
-            return None
-        committed = [p for p in self._load_folders(path) if self.is_committed(p)]
+        committed = self.committed(f"{path}/load_id=*")
         if not committed:
             return None
         df = self.spark.read.option("basePath", path).parquet(*committed)
         return conform(df, ALL_SCHEMAS[name])
 
-    def _load_folders(self, path: str) -> list[str]:
-        jvm = self.spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        out = []
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("load_id="):
-                out.append(path + "/" + name)
-        return sorted(out)
-
     def table(self, name: str) -> DataFrame:
         """The current rows of a table: base rows plus every committed appended load."""
         base = self.base_table(name)
@@ -113,14 +123,8 @@ class Warehouse:
 
     def committed_load(self, name: str, load_id: str) -> str | None:
         """The committed attempt folder of a load, if one exists."""
-        path = self.appended_path(name)
-        if not self.exists(path):
-            return None
-        prefix = f"{path}/load_id={load_id}."
-        for folder in self._load_folders(path):
-            if folder.startswith(prefix) and self.is_committed(folder):
-                return folder
-        return None
+        done = self.committed(f"{self.appended_path(name)}/load_id={load_id}.*")
+        return done[0] if done else None
 
     def append(self, name: str, df: DataFrame, load_id: str) -> str:
         """Append rows as one partition of the table; idempotent per ``load_id``.

@@ -34,8 +34,7 @@ def stream_ingest(spark: SparkSession, landing_stream: DataFrame, warehouse: War
 
 def stream_outcomes(spark: SparkSession, warehouse: Warehouse, stream_name: str) -> DataFrame:
     """Outcomes recorded by all committed batch runs of a stream."""
-    runs = warehouse.root + "/runs"
-    if not warehouse.exists(runs):
+    recorded = warehouse.recorded_outcomes(f"{stream_name}-batch-*")
+    if not recorded:
         return spark.createDataFrame([], "file_name string, feed string, outcome string, rows_loaded bigint")
-    path = f"{runs}/{stream_name}-batch-*/outcomes"
-    return spark.read.parquet(path).select(*I.OUTCOME_COLUMNS).where(F.col("file_name").isNotNull())
+    return spark.read.parquet(*recorded).select(*I.OUTCOME_COLUMNS).where(F.col("file_name").isNotNull())
