@@ -6,8 +6,11 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
-from tillroll.operators.metrics import merchant_refund_totals, weekly_paired_totals
+from tillroll import jobs
+from tillroll.operators.metrics import currency_exposure, merchant_refund_totals, weekly_paired_totals
+from tillroll.sources.tables import read_table
 
 MONDAY, NEXT = dt.date(2024, 1, 1), dt.date(2024, 1, 8)
 
@@ -55,6 +58,22 @@ def test_merchant_refund_totals(tables):
         ("m1", 5, D("27.00")), (None, 2, D("0.00")), ("m2", 0, D("0.00")), ("m3", 0, D("0.00"))}
 
 
+def test_currency_exposure(spark, tables):
+    sales, refunds = tables
+    stored = sales.withColumn("currency", F.when(F.col("transaction_id") == "t3", "EUR").when(F.col("transaction_id") != "t4", "GBP"))
+    merchants = spark.createDataFrame([("m1",), ("m2",)], "merchant_id string")
+    assert _rows(currency_exposure(stored, merchants, refunds)) == {
+        (MONDAY, "m1", "GBP", 2, D("30.00"), D("20.00"), D("10.00")), (MONDAY, "m1", "EUR", 1, D("5.00"), D("3.00"), D("2.00")),
+        (NEXT, "m1", None, 1, None, D("4.00"), None), (None, "m2", "GBP", 1, D("1.00"), D("0.00"), D("1.00"))}
+
+
+def test_currency_exposure_covers_loaded_files(spark, odd):
+    before = currency_exposure(*(read_table(spark, odd, n) for n in ("transactions", "merchants", "refunds")))
+    after = jobs.currency_exposure(spark, odd)
+    count = F.sum("transaction_count")
+    assert after.agg(count).first()[0] > before.agg(count).first()[0]
+
+
 @pytest.mark.parametrize("totals", [weekly_paired_totals, merchant_refund_totals])
 def test_only_refunded_sales_meet_refunds(tables, totals):
     plan = totals(*tables)._jdf.queryExecution().optimizedPlan().toString()

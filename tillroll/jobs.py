@@ -546,6 +546,12 @@ def ingest_with_header_aliases(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder, I.WITH_ALIASES)[1].outcomes.select(*I.OUTCOME_COLUMNS)
 
 
+def currency_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly sales, refunds and net per merchant and stored currency, after a load that keeps drifted files' currencies."""
+    wh, _ = _run(spark, folder, I.WITH_ALIASES)
+    return M.currency_exposure(wh.table("transactions"), wh.table("merchants"), wh.table("refunds"))
+
+
 def ingest_then_report(spark: SparkSession, folder: str) -> DataFrame:
     """The merchant scorecard after ingesting the landing drop."""
     wh, _ = _run(spark, folder)

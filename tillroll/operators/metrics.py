@@ -95,8 +95,8 @@ def distinct_parties(transactions: DataFrame) -> DataFrame:
 
 
 def weekly_paired_totals(transactions: DataFrame, refunds: DataFrame, count_each_refund: bool = True,
-                         with_customers: bool = True) -> DataFrame:
-    """Per week and merchant_id: count, gross and refunds of completed and refunded sales.
+                         with_customers: bool = True, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Per week, merchant_id and ``extra_keys`` of the sale: count, gross and refunds of completed and refunded sales.
 
     With ``count_each_refund`` (the published report's rule) a transaction with k refunds counts
     k times in the count and the gross, as if the refunds were joined before aggregating; without
@@ -106,21 +106,32 @@ def weekly_paired_totals(transactions: DataFrame, refunds: DataFrame, count_each
     those add to their week and merchant is then added to the totals.
     """
     sales = filter_by_status(transactions, WEEKLY_STATUSES).select(
-        "transaction_id", "merchant_id", "customer_id", "amount", "transaction_date")
+        "transaction_id", "merchant_id", "customer_id", "amount", "transaction_date", *extra_keys)
     week = week_bucket(F.col("transaction_date")).alias("week")
     customers = F.count_distinct("customer_id") if with_customers else F.lit(0).cast("bigint")
-    totals = sales.groupBy(week, "merchant_id").agg(
+    totals = sales.groupBy(week, "merchant_id", *extra_keys).agg(
         F.count(F.lit(1)).alias("sales"), F.sum("amount").cast(MONEY_SUM).alias("gross"),
         F.lit(None).cast(MONEY_SUM).alias("refunded"), customers.alias("customers"))
     again = F.col("refund_rows") - 1 if count_each_refund else F.lit(0)
-    extra = sales.join(refunds_per_transaction(refunds), "transaction_id").groupBy(week, "merchant_id").agg(
+    extra = sales.join(refunds_per_transaction(refunds), "transaction_id").groupBy(week, "merchant_id", *extra_keys).agg(
         F.sum(again).cast("bigint").alias("sales"), F.sum(F.col("amount") * again).cast(MONEY_SUM).alias("gross"),
         F.sum("refund_sum").cast(MONEY_SUM).alias("refunded"), F.lit(0).cast("bigint").alias("customers"))
     aggs = [F.sum("sales").alias("transaction_count"), F.sum("gross").cast(MONEY_SUM).alias("gross_amount"),
             F.coalesce(F.sum("refunded"), F.lit(0)).cast(MONEY_SUM).alias("total_refunds")]
     if with_customers:
         aggs.append(F.sum("customers").alias("unique_customers"))
-    return totals.unionByName(extra).groupBy("week", "merchant_id").agg(*aggs)
+    return totals.unionByName(extra).groupBy("week", "merchant_id", *extra_keys).agg(*aggs)
+
+
+def currency_exposure(transactions: DataFrame, merchants: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Per week, known merchant and stored currency: sales, gross, refunds and net of completed and refunded sales.
+
+    Every sale counts once, refunds take their sale's week and currency, and nothing is converted. A null currency is a group.
+    """
+    totals = weekly_paired_totals(transactions, refunds, count_each_refund=False, with_customers=False, extra_keys=("currency",))
+    return (totals.join(merchants.select("merchant_id"), "merchant_id", "left_semi")
+            .select("week", "merchant_id", "currency", "transaction_count", "gross_amount", "total_refunds",
+                    net_amounts("gross_amount", "total_refunds")[0].alias("net_amount")))
 
 
 def merchant_stats(transactions: DataFrame) -> DataFrame:
