@@ -79,13 +79,19 @@ def _near(a: str, b: str) -> Column:
 def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """Pairs whose edit distance is at most (100 - percent) % of the longer line's length."""
     wanted = broadcast_if_small(materialize(pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()))
-    texts = materialize(lines.select("hash", "line").join(wanted, "hash", "left_semi").dropDuplicates(["hash"]))
-    both = (pairs.join(texts.select(F.col("hash").alias("a"), F.col("line").alias("left")), "a")
-            .join(texts.select(F.col("hash").alias("b"), F.col("line").alias("right")), "b")
+    # Each word as one character: an edit of one costs the length of the longest word and a space at most. Few words are that
+    # long, which outweighs that one pair of different words in 127 has the same character.
+    signs = F.array_join(F.transform(F.split("line", " "), lambda word: F.char(F.pmod(F.xxhash64(word), F.lit(127)) + 1)), "")
+    texts = materialize(lines.select("hash", "line").join(wanted, "hash", "left_semi").dropDuplicates(["hash"])
+                        .withColumns({"signs": signs, "longest": F.array_max(F.transform(F.split("line", " "), F.length))}))
+    left, right = (texts.select(F.col("hash").alias(x), F.col("line").alias(name), F.col("signs").alias(f"{name}_signs"), F.col("longest").alias(f"{name}_longest"))
+                   for x, name in (("a", "left"), ("b", "right")))
+    both = (pairs.join(left, "a").join(right, "b")
             .withColumn("room", F.floor(F.greatest(F.length("left"), F.length("right")) * (100 - percent) / 100).cast("int"))
             .filter("abs(length(left) - length(right)) <= room"))
-    # The time to compare grows with the distance allowed, and most copies have few edits.
-    near = "levenshtein(left, right, room div 10) >= 0 or levenshtein(left, right, room) >= 0"
+    # The time to compare grows with length and with the distance allowed, so few edited words settle most pairs.
+    near = """levenshtein(left_signs, right_signs, cast(room div (greatest(left_longest, right_longest) + 1) as int)) >= 0
+        or levenshtein(left, right, room) >= 0"""
     return materialize(both.filter(near).select("a", "b"))
 
 
