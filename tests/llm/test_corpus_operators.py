@@ -73,7 +73,13 @@ def test_similar_lines_stay_once(spark):
     line = " ".join(words(5, 60))
     rows = [(1, f"{line}\nshort line"), (2, f"{line.upper()}!\nshort line"), (3, f"{' '.join(words(6, 30))}\n{line}"), (4, None), (5, "")]
     kept = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
-    assert kept == {1: f"{line}\nshort line", 2: "short line", 3: " ".join(words(6, 30)), 4: None, 5: ""}
+    assert kept == {1: f"{line}\nshort line", 3: " ".join(words(6, 30)), 4: None, 5: ""}
+
+
+def test_equal_lines_of_any_length_stay_once(spark):
+    rows = [(1, "All rights reserved\n\nकी\n東京都は日本の首都です"), (2, "all rights reserved.\n\nका\nnew"), (3, "東京都は日本の首都です。\n--\nNew!"), (4, "--")]
+    kept = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert kept == {1: rows[0][1], 2: "\nका\nnew", 4: "--"}
 
 
 def test_packing_holds_every_word_once(docs):

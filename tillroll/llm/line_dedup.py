@@ -1,6 +1,7 @@
 """Removing lines that repeat, exactly or nearly, across a corpus; in DataFrame functions only.
 
-Lines are compared in normal form: lower case, letters and digits only. Each distinct line gets a 64-bit SimHash of its words.
+Lines are compared in normal form: lower case, letters and digits only. Lines of any length with equal normal forms are copies.
+To find near copies, each distinct line of some words gets a 64-bit SimHash of its words.
 Lines whose SimHashes differ in at most three bits are candidates: with the bits cut into five blocks, at least two blocks
 then agree, so lines are joined on pairs of blocks. Candidates whose edit similarity is high enough are linked. Of each
 connected group of lines only the first occurrence stays in its document.
@@ -24,7 +25,7 @@ BLOCKS = (13, 13, 13, 13, 12)
 #: Most bits in which the SimHashes of candidates differ.
 BITS = 3
 
-#: Lines with fewer words say too little to be called copies, and always stay.
+#: Lines with fewer words say too little for one that differs to be called a copy; only equal ones are.
 LEAST_WORDS = 5
 
 #: Every 32nd bit of a long: two counters of 32 bits, which no line has words enough to fill.
@@ -32,12 +33,12 @@ LANES = 0x0000000100000001
 
 
 def normal_form(line: Column) -> Column:
-    """Lower case, with every run of other characters than letters and digits as one space."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+    """Lower case, with every run of other characters than letters, their marks and digits as one space."""
+    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
 def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Each line long enough to count: doc_id, row (document key), place, line (normal form), hash.
+    """Each line with letters or digits: doc_id, row (document key), place, line (normal form), hash, words (their number).
 
     The lines are stored, as finding the normal form is the dearest step and several later ones need it.
     """
@@ -46,8 +47,7 @@ def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     lines = split.select("doc_id", "row", F.posexplode("raws").alias("place", "raw"))
     lines = lines.select("doc_id", "row", "place", normal_form(F.col("raw")).alias("line"))
     words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    stored = materialize(lines.select("*", F.xxhash64("line").alias("hash"), words.alias("words")), "zstd")
-    return stored.filter(F.col("words") >= LEAST_WORDS).drop("words")
+    return materialize(lines.filter("line <> ''").select("*", F.xxhash64("line").alias("hash"), words.alias("words")), "zstd")
 
 
 def simhashes(lines: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     full are one document here: all of them lose and keep the same lines.
     """
     lines = _lines(docs, doc_id, text)
-    groups = materialize(line_groups(lines, percent))
+    groups = materialize(line_groups(lines.filter(F.col("words") >= LEAST_WORDS), percent))
     where = materialize(lines.select("doc_id", "row", "place", "hash").join(broadcast_if_small(groups.withColumnRenamed("item", "hash")), "hash", "left")
                         .select("row", "place", F.coalesce("root", "hash").alias("group"),
                                 F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "place").alias("order")))
