@@ -82,6 +82,31 @@ def test_equal_lines_of_any_length_stay_once(spark):
     assert kept == {1: rows[0][1], 2: "\nका\nnew", 4: "--"}
 
 
+def edit_distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def test_lines_with_changed_words_match_brute_force(spark):
+    draw, lines = random.Random(7), []
+    for n in (5, 8, 9, 10, 12, 15, 20, 30, 40, 50):
+        for turn in range(3):
+            line = words(100 * n + turn, n)
+            near = list(line)
+            for place in draw.sample(range(n), max(1, n // 5)):
+                near[place] = "".join(draw.choices("stuvwxyz", k=5))
+            lines += [" ".join(line), " ".join(near)]
+    lines += ["東京都は日本の首都であり世界でも大きな都市です", "東京都は日本の首都であり世界でも小さな都市です"]
+    wanted = {i for i, b in enumerate(lines) if any(
+        abs(len(a) - len(b)) <= (room := max(len(a), len(b)) // 5) and edit_distance(a, b) <= room for a in lines[:i])}
+    kept = {r["doc_id"] for r in line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(lines)), DOCS)).collect()}
+    assert len(wanted) > 25 and set(range(len(lines))) - kept == wanted
+
+
 def test_packing_holds_every_word_once(docs):
     bins = packing.pack(docs, lengths=(64, 128)).collect()
     spans = sorted((d or 0, a, b) for r in bins for d, a, b in zip(r["doc_ids"], r["starts"], r["ends"], strict=True))

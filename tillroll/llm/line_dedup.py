@@ -1,10 +1,12 @@
 """Removing lines that repeat, exactly or nearly, across a corpus; in DataFrame functions only.
 
 Lines are compared in normal form: lower case, letters and digits only. Lines of any length with equal normal forms are copies.
-To find near copies, each distinct line of some words gets a 64-bit SimHash of its words.
-Lines whose SimHashes differ in at most three bits are candidates: with the bits cut into five blocks, at least two blocks
+Near copies are sought among distinct lines of some words, in two ways. Lines that share enough runs of words are candidates:
+a changed word breaks only the few runs it is in, so lines with up to a quarter of their words changed still share some.
+So are lines whose 64-bit SimHashes differ in at most three bits: with the bits cut into five blocks, at least two blocks
 then agree, so lines are joined on pairs of blocks. Candidates whose edit similarity is high enough are linked. Of each
-connected group of lines only the first occurrence stays in its document.
+connected group of lines only the first occurrence stays in its document. Similar lines with small edits in more than a
+quarter of their words can be missed.
 """
 
 from __future__ import annotations
@@ -28,6 +30,13 @@ BITS = 3
 #: Lines with fewer words say too little for one that differs to be called a copy; only equal ones are.
 LEAST_WORDS = 5
 
+#: Words of a run, and of a run in a line too short to keep a longer one whole; lines of 8 and 9 words have both kinds.
+RUN, SHORT_RUN = 3, 2
+RUN_FROM, SHORT_RUN_TO = 8, 9
+
+#: Letters of scripts written without spaces; each counts as a word.
+SPACELESS = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
 #: Every 32nd bit of a long: two counters of 32 bits, which no line has words enough to fill.
 LANES = 0x0000000100000001
 
@@ -37,6 +46,12 @@ def normal_form(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
+def words_of(line: Column) -> Column:
+    """The words of a normal form."""
+    spaced = F.trim(F.regexp_replace(line, f"({SPACELESS})", " $1 "))
+    return F.when(line.rlike(SPACELESS), F.split(spaced, " +")).otherwise(F.split(line, " "))
+
+
 def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Each line with letters or digits: doc_id, row (document key), place, line (normal form), hash, words (their number).
 
@@ -46,14 +61,14 @@ def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     split = docs.select(F.col(doc_id).alias("doc_id"), key.alias("row"), F.split(F.col(text), "\n").alias("raws"))
     lines = split.select("doc_id", "row", F.posexplode("raws").alias("place", "raw"))
     lines = lines.select("doc_id", "row", "place", normal_form(F.col("raw")).alias("line"))
-    words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1 + F.regexp_count("line", F.lit(SPACELESS))
     return materialize(lines.filter("line <> ''").select("*", F.xxhash64("line").alias("hash"), words.alias("words")), "zstd")
 
 
 def simhashes(lines: DataFrame) -> DataFrame:
     """SimHash of each distinct line: ``hash`` and ``bits``; every bit is the majority of that bit over the words' hashes."""
     words = lines.select("hash", F.monotonically_increasing_id().alias("id"), "line").select(
-        "hash", "id", F.explode(F.split("line", " ")).alias("word")).select("hash", "id", F.xxhash64("word").alias("h"))
+        "hash", "id", F.explode(words_of(F.col("line"))).alias("word")).select("hash", "id", F.xxhash64("word").alias("h"))
     sums = [F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(LANES))).alias(f"s{i}") for i in range(32)]
     votes = words.groupBy("hash", "id").agg(F.count("*").alias("n"), *sums)
 
@@ -72,6 +87,28 @@ def block_keys(bits: Column) -> Column:
                      for k, (i, j) in enumerate(combinations(range(len(BLOCKS)), 2))))
 
 
+def shared_runs(lines: DataFrame) -> DataFrame:
+    """Runs of words that several lines have, of lines that can have a near copy: ``hash``, ``key`` (the run) and ``need``.
+
+    ``need`` is how many of its distinct runs a line keeps at least when a quarter of its words change. A line of which fewer
+    occur elsewhere has no near copy and is left out, which spares most lines any comparison.
+    """
+    def runs(size: int) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size("words") - size + 1), lambda i: F.xxhash64(F.slice("words", i, size)))
+
+    none = F.array().cast("array<long>")
+    count = F.size("words")
+    texts = lines.select("hash", "line").dropDuplicates(["hash"]).select("hash", words_of(F.col("line")).alias("words"))
+    kinds = F.array(F.struct(F.lit(RUN).alias("size"), F.when(count >= RUN_FROM, F.array_distinct(runs(RUN))).otherwise(none).alias("keys")),
+                    F.struct(F.lit(SHORT_RUN).alias("size"), F.when(count <= SHORT_RUN_TO, F.array_distinct(runs(SHORT_RUN))).otherwise(none).alias("keys")))
+    kept = F.greatest(F.lit(1), F.size("kind.keys") - F.col("kind.size") * F.ceil(F.col("n") / 4)).cast("int")
+    keys = (texts.select("hash", count.alias("n"), F.explode(kinds).alias("kind"))
+            .select("hash", F.col("kind.size").alias("size"), kept.alias("need"), F.explode("kind.keys").alias("key")))
+    several = keys.groupBy("key").count().filter("count > 1").select("key")
+    able = keys.join(several, "key", "left_semi").groupBy("hash", "size", "need").agg(F.collect_list("key").alias("keys"))
+    return materialize(able.filter(F.size("keys") >= F.col("need")).select("hash", "need", F.explode("keys").alias("key")))
+
+
 def _near(a: str, b: str) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= BITS
 
@@ -98,22 +135,31 @@ def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
 def line_groups(lines: DataFrame, percent: int) -> DataFrame:
     """Groups of distinct lines that resemble one another: ``item`` (a line's hash) and ``root``.
 
-    The lines of a key are first compared with the key's first line only, which joins large families without listing their
-    pairs. Then only lines of one key that are still in different groups are paired.
+    The lines of a key (blocks of a SimHash, or a run of words) are first compared with the key's first line only, which joins
+    large families without listing their pairs. Then only lines of one key that are still in different groups are paired.
     """
+    runs = shared_runs(lines)
+    heads = runs.groupBy("key").agg(F.min("hash").alias("a"))
+    # Half of the runs needed is enough here, as a pair can have another first line in some of its runs.
+    family = (runs.join(heads, "key").filter("a <> hash").groupBy("a", F.col("hash").alias("b")).agg(F.count("*").alias("n"), F.min("need").alias("need"))
+              .filter("2 * n >= need").select("a", "b"))
     marks = materialize(simhashes(lines))
     keys = marks.select("hash", "bits", F.explode(block_keys(F.col("bits"))).alias("key"))
     first = keys.groupBy("key").agg(F.min("hash").alias("first"), F.min_by("bits", "hash").alias("first_bits"), F.count("*").alias("n"))
     shared = materialize(keys.join(first.filter("n > 1").drop("n"), "key"))
     star = materialize(shared.filter(_near("bits", "first_bits") & (F.col("hash") != F.col("first")))
                        .select(F.col("first").alias("a"), F.col("hash").alias("b")).distinct())
-    links = _verified(star, lines, percent)
+    links = _verified(materialize(star.unionByName(family).distinct()), lines, percent)
     groups = broadcast_if_small(connected_groups(links).withColumnRenamed("item", "hash"))
 
     placed = shared.select("key", "hash", "bits").join(groups, "hash", "left").withColumn("root", F.coalesce("root", "hash"))
     left, right = (placed.select("key", F.col("hash").alias(x), F.col("bits").alias(f"{x}_bits"), F.col("root").alias(f"{x}_root")) for x in "ab")
     rest = left.join(right, "key").filter((F.col("a") < F.col("b")) & (F.col("a_root") != F.col("b_root")) & _near("a_bits", "b_bits"))
-    more = _verified(materialize(rest.select("a", "b").distinct()), lines, percent)
+    placed = runs.join(groups, "hash", "left").withColumn("root", F.coalesce("root", "hash"))
+    left, right = (placed.select("key", F.col("hash").alias(x), F.col("root").alias(f"{x}_root"), F.col("need").alias(f"{x}_need")) for x in "ab")
+    alike = (left.join(right, "key").filter("a < b and a_root <> b_root").groupBy("a", "b")
+             .agg(F.count("*").alias("n"), F.min(F.greatest("a_need", "b_need")).alias("need")).filter("n >= need"))
+    more = _verified(materialize(rest.select("a", "b").unionByName(alike.select("a", "b")).distinct()), lines, percent)
     return connected_groups(links.unionByName(more))
 
 
