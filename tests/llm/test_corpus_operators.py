@@ -12,6 +12,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillroll.llm import fingerprints, line_dedup, main_text, mixing, neighbours, ngram_join, packing, repeats, secret_scan, toxicity
 from tillroll.session import new_work_folder
 
@@ -115,6 +116,16 @@ def test_packing_holds_every_word_once(docs):
     assert [s for s in spans if s[0] == 1] == [(1, 0, 128), (1, 128, 256), (1, 256, 300)]
 
 
+def test_packed_texts_are_those_of_the_documents(spark):
+    long = "\n".join(" ".join(words(i, 9)) for i in range(1000))
+    rows = [(1, f"  {long} \n"), (1, "another text\tof this id"), (None, "no id"), (2, None)]
+    bins = corpus_pipeline.pack_sequences(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    pieces = [p for r in bins for p in zip(r["doc_ids"], r["starts"], r["ends"], r["texts"], strict=True)]
+    assert all(b - a == len(text.split()) and text in rows[0][1] for _, a, b, text in pieces if b > 5)
+    assert " ".join(text for _, _, b, text in sorted(p for p in pieces if p[2] > 5)).split() == long.split()
+    assert {text for _, _, b, text in pieces if b <= 5} == {"another text\tof this id", "no id"}
+
+
 def test_mix_comes_near_its_targets(spark):
     draw = random.Random(3)
     rows = [(i, draw.choice(["a", "a", "a", "b", "c", None]), draw.randint(0, 500)) for i in range(600)]
