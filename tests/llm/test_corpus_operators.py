@@ -184,6 +184,13 @@ def test_main_text_of_pages():
     assert main_text.main_text(None) == main_text.main_text("") == ""
 
 
+def test_pages_without_clear_content_keep_their_open_blocks():
+    polish = "Miasto leży nad rzeką, a jego mieszkańcy od wielu lat pracują w porcie, w stoczni oraz w małych warsztatach."
+    page = '<body><nav>Menu</nav><div><h1>Title</h1><p>{}</p><p>Short.</p></div><p><a href="/">All pages</a></p><div class="sidebar">Side</div>'
+    assert main_text.main_text(page.format(polish)) == f"Title\n{polish}\nShort."
+    assert main_text.main_text(page.format("Brief.")) == "Title\nBrief.\nShort."
+
+
 def test_toxicity_separates_held_out_texts(spark):
     rows = [(i, " ".join(words(i, 30) + (["blockhead"] if i % 3 == 0 else [])), int(i % 3 == 0)) for i in range(300)]
     table = spark.createDataFrame(rows, f"{DOCS}, toxic int")

@@ -2,7 +2,8 @@
 
 A page is cut into blocks at block-level tags. The first pass decides the clear cases: blocks inside menus,
 adverts and the like are not content, nor are link lists; prose in the page's article is, as are long blocks
-rich in stop words. The second pass gives each block still open the label of its nearest decided neighbour.
+rich in stop words. The second pass gives each block still open the label of its nearest decided neighbour. On a page
+without any clear content, such as one of short paragraphs or in a language without known stop words, open blocks stay.
 """
 
 from __future__ import annotations
@@ -98,12 +99,15 @@ def main_text(html: str | None) -> str:
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
-    texts, labels = [], []
+    texts, labels, prose = [], [], []
     for parts, linked, article, dropped, listed in parser.blocks:
         text = " ".join("".join(parts).split())
         if text:
             texts.append(text)
             labels.append(_decide(text, linked, article, dropped, listed))
+            prose.append(linked <= LINKED * len(text))
+    if True not in labels:
+        labels = [label is None and unlinked for label, unlinked in zip(labels, prose, strict=True)]
     return "\n".join(t for t, keep in zip(texts, _inherit(labels), strict=True) if keep)
 
 
@@ -122,7 +126,7 @@ def _decide(text: str, linked: int, article: bool, dropped: bool, listed: bool)
 
 
 def _inherit(labels: list[bool | None]) -> list[bool]:
-    """Second pass: open blocks take the nearest decided label; content wins a tie, and no decision means boilerplate."""
+    """Second pass: open blocks take the nearest decided label; content wins a tie."""
     far = len(labels) + 1
     best = [(0, x) if x is not None else (far, False) for x in labels]
     for order in (range(len(labels)), reversed(range(len(labels)))):
