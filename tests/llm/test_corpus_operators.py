@@ -176,6 +176,15 @@ def test_fingerprints_locate_an_edit():
     assert fingerprints.likeness(a, fingerprints.fingerprint("")) == 0
 
 
+def test_short_texts_are_like_their_edited_versions():
+    for text, edited in (("one phrase of only seven short words", "one phrase of only seven other ones"), ("東京都は日本の首都です", "東京都は日本の首都だ"),
+                         ("東京都は日本の首都です" * 30, "東京都は日本の首都です" * 20 + "大阪は大きな都市です" * 10)):
+        a, b = fingerprints.fingerprint(text), fingerprints.fingerprint(edited)
+        assert 0.5 < fingerprints.likeness(a, b) < 1
+        assert fingerprints.changed_paragraphs(a, b) == [(0, 0)]
+    assert fingerprints.likeness(a, fingerprints.fingerprint("")) == 0
+
+
 def test_main_text_of_pages():
     prose = "This is the story of a town and of the people that were in it for many years with their work."
     page = (f'<html><head><title>T</title></head><body><nav><a href="/">Home</a></nav><div class="cookie-notice">{prose}</div>'

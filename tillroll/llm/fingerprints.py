@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 
 from tillroll.session import materialize
 
-#: Up to eight words of a line, ended early after a word with closing punctuation.
-PHRASE = re.compile(r"(?:\S*[^\s.,;:!?]\s+){0,7}\S+")
+#: Up to eight words of a line, ended early after a word with closing punctuation or after 32 characters of a longer one.
+PHRASE = re.compile(r"(?:\S{0,31}[^\s.,;:!?]\s+){0,7}\S{1,32}")
+
+#: Texts of so many phrases at most also keep the hashes of short runs of characters, as phrases are too coarse to compare them.
+FEW, RUN = 8, re.compile(r"\S{1,3}")
 
 #: Paragraphs (lines) to a section; blank lines also end one.
 SECTION = 16
@@ -32,6 +35,7 @@ def _short(parts: bytes, size: int = 3) -> str:
 
 def fingerprint(text: str) -> str:
     """``root|section/section/...``; a section is ``hash:paragraph paragraph ...``, a paragraph its phrases' 4-character hashes.
+    Where a text has few phrases, ``|`` and the hashes of its words, cut into runs of three characters, follow.
 
     The root is the SHA-256 of the text and of the tree below it, so white space counts for equality though it is in no phrase.
     """
@@ -46,23 +50,33 @@ def fingerprint(text: str) -> str:
             sections.append([])
     body = "/".join(f"{_short(' '.join(s).encode(), 6)}:{' '.join(s)}" for s in sections if s)
     root = sha256(sha256(text.encode()).digest() + body.encode()).hexdigest()[:32]
-    return f"{root}|{body}"
+    few = sum(len(p) for s in sections for p in s) <= 4 * FEW
+    return f"{root}|{body}|{''.join([_short(r.encode()) for r in RUN.findall(text)])}" if few else f"{root}|{body}"
+
+
+def _hashes(joined: str) -> Iterator[str]:
+    for i in range(0, len(joined), 4):
+        yield joined[i : i + 4]
 
 
 def _leaves(section: str) -> Iterator[str]:
     for paragraph in section.partition(":")[2].split(" "):
-        for i in range(0, len(paragraph), 4):
-            yield paragraph[i : i + 4]
+        yield from _hashes(paragraph)
 
 
 def likeness(a: str, b: str) -> float:
     """Share of phrases that two fingerprints have in common, from 0 to 1; equal roots give 1.
 
+    If both texts have few phrases, it is the share of their short runs of characters.
     Sections with equal hashes count in full without being opened.
     """
-    (root_a, _, body_a), (root_b, _, body_b) = a.partition("|"), b.partition("|")
+    (root_a, body_a, *runs_a), (root_b, body_b, *runs_b) = a.split("|"), b.split("|")
     if root_a == root_b:
         return 1.0
+    if runs_a and runs_b:
+        left, right = Counter(_hashes(runs_a[0])), Counter(_hashes(runs_b[0]))
+        total = left.total() + right.total()
+        return 2 * (left & right).total() / total if total else 1.0
     mine, other = Counter(body_a.split("/") if body_a else ()), Counter(body_b.split("/") if body_b else ())
     same = mine & other
     shared = sum(n * sum(1 for _ in _leaves(s)) for s, n in same.items())
@@ -73,9 +87,9 @@ def likeness(a: str, b: str) -> float:
 
 def changed_paragraphs(a: str, b: str) -> list[tuple[int, int]]:
     """Where b differs from a: (section, paragraph) places in b whose branch a does not have."""
-    known_sections = set(a.partition("|")[2].split("/"))
+    known_sections = set(a.split("|")[1].split("/"))
     known = {p for s in known_sections for p in s.partition(":")[2].split(" ")}
-    return [(i, j) for i, s in enumerate(b.partition("|")[2].split("/")) if s and s not in known_sections
+    return [(i, j) for i, s in enumerate(b.split("|")[1].split("/")) if s and s not in known_sections
             for j, p in enumerate(s.partition(":")[2].split(" ")) if p not in known]
 
 
