@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import fingerprints, line_dedup, main_text, mixing, neighbours, ngram_join, packing, repeats, secret_scan, toxicity
+from tillroll.llm import (byte_bpe, centroids, fingerprints, line_dedup, main_text, mixing, neighbours, ngram_join, packing, repeats, secret_scan,
+                          source_audit, toxicity)
 from tillroll.llm.shared import word_count
 from tillroll.session import new_work_folder
 
@@ -78,3 +81,27 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document when all passages of 400 bytes that occur elsewhere are removed."""
     return repeats.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text")).drop("kept")
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set each apart."""
+    return source_audit.audit_sources(_table(spark, folder, "documents").select("text", "lang", "source"))
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, and the text that they decode to, as digests."""
+    vocabulary = byte_bpe.read_vocabulary()
+    docs = byte_bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    decoded = byte_bpe.decode(docs.select("doc_id", "tokens.ids"), vocabulary)
+    written = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(written.cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector among sixteen, with each cluster's and the total inertia."""
+    found, centres = centroids.cluster(_table(spark, folder, "embeddings").select("vec_id", "embedding"))
+    sums = {r["cluster"]: r["sum"] for r in found.groupBy("cluster").agg(F.sum("distance").alias("sum")).collect()}
+    rows = [(i, sums.get(i, 0), sum(sums.values()), hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(centres.tolist())]
+    about = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
