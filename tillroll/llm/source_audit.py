@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tillroll.session import materialize, new_work_folder
 
-#: A term is a run of ASCII letters and characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: What separates terms, which are runs of ASCII letters and characters beyond ASCII.
+BREAK = r"[\x00-\x40\x5B-\x60\x7B-\x7F]++"
 
 #: Shares of a source's words are in parts of this many.
 WHOLE = 1_000_000_000
@@ -37,7 +37,7 @@ VECTORS = "lang string, source string, counts struct<type: tinyint, size: int, i
 def terms_of(text: Column, lang: Column) -> Column:
     """A text's terms in order, A-Z as a-z, each followed by NUL and the language."""
     lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.transform(F.regexp_extract_all(lower, F.lit(TERM), 0), lambda t: F.concat(t, F.lit("\0"), lang))
+    return F.transform(F.array_remove(F.split(lower, BREAK), ""), lambda t: F.concat(t, F.lit("\0"), lang))
 
 
 def _slices(docs: DataFrame, least_docs: int, most_terms: int) -> int:
