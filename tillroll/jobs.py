@@ -17,10 +17,11 @@ from tillroll.functions.text import lower_strip, strip_ws, upper_strip
 from tillroll.operators import cleaning as C
 from tillroll.operators import metrics as M
 from tillroll.operators import validation as V
+from tillroll.plans import compaction as L
 from tillroll.plans import ingest as I
 from tillroll.plans import reports as R
 from tillroll.plans import warehouse as W
-from tillroll.session import apply_query_settings, new_work_folder
+from tillroll.session import apply_query_settings, materialize, new_work_folder
 from tillroll.sources.csv_feed import column_of
 from tillroll.sources.feeds import ParsedDrop
 from tillroll.sources.json_feed import value_of
@@ -614,3 +615,28 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Per week and merchant, transactions stored more than a day after they happened."""
     (t,) = _tables(spark, folder, "transactions")
     return M.late_arrivals(t)
+
+
+# Warehouse upkeep -------------------------------------------------------------------------------
+
+def compact_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals per stored day after a load whose tables were then stored anew, divided by day."""
+    return L.day_totals(L.compact(_run(spark, folder)[0]))
+
+
+def reset_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows under every published name after seeding a warehouse, after a load into it, and after resetting it."""
+    names = ("merchants", "customers", "transactions", "refunds")
+    seed = dict(zip(names, _tables(spark, folder, *names)))
+    root = new_work_folder(spark, "warehouse")
+
+    def counted(wh: Warehouse, moment: str) -> DataFrame:
+        # Stored at once, as the names stand for other tables after the next step.
+        return materialize(R.publish_reports(spark, wh.tables()).select("name", F.col("row_count").alias(moment)))
+
+    seeded = counted(W.seed_tables(spark, root, seed), "rows_seeded")
+    wh = Warehouse(spark, root)
+    I.run_ingest(spark, _landing(spark, folder), wh, publish=False)
+    loaded = counted(wh, "rows_after_load")
+    reset = counted(W.seed_tables(spark, root, seed), "rows_after_reset")
+    return seeded.join(loaded, "name").join(reset, "name")

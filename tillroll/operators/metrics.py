@@ -6,6 +6,8 @@ exact text, nulls are never replaced by zero unless a rule says so, and money st
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -123,6 +125,32 @@ def weekly_paired_totals(transactions: DataFrame, refunds: DataFrame, count_each
     return totals.unionByName(extra).groupBy("week", "merchant_id", *extra_keys).agg(*aggs)
 
 
+def since(rows: DataFrame, first: dt.date | None) -> DataFrame:
+    """Undated rows and those from a day on. Tables stored by day have a column ``day``, whose other days stay unread."""
+    column = next((c for c in ("day", "transaction_date") if c in rows.columns), None)
+    if first is None or column is None:
+        return rows
+    return rows.where(F.col(column).isNull() | (F.col(column) >= F.lit(first).cast(rows.schema[column].dataType)))
+
+
+def start_of_latest(transactions: DataFrame, merchants: DataFrame, n: int) -> dt.date | None:
+    """The Monday from which on the weekly report has ``n`` rows, or all its rows; None when no transaction is dated.
+
+    Looks at the newest week first, then at ever more weeks, so that old transactions are only read when they are needed.
+    """
+    column = "day" if "day" in transactions.columns else "transaction_date"
+    span = transactions.agg(F.to_date(F.min(column)).alias("oldest"), F.to_date(F.max(column)).alias("newest")).first()
+    if span["newest"] is None:
+        return None
+    first, weeks = span["newest"] - dt.timedelta(days=span["newest"].weekday()), 1
+    while first > span["oldest"]:
+        sales = filter_by_status(since(transactions, first), WEEKLY_STATUSES).join(merchants.select("merchant_id"), "merchant_id", "left_semi")
+        if sales.select(week_bucket(F.col("transaction_date")), "merchant_id").distinct().limit(n).count() >= n:
+            break
+        first, weeks = first - dt.timedelta(weeks=weeks), 2 * weeks
+    return first
+
+
 def currency_exposure(transactions: DataFrame, merchants: DataFrame, refunds: DataFrame) -> DataFrame:
     """Per week, known merchant and stored currency: sales, gross, refunds and net of completed and refunded sales.
 

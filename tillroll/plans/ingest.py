@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import cleaning as C
 from tillroll.operators import constraints as K
 from tillroll.operators.validation import validate_batches
-from tillroll.plans.reports import publish_reports
+from tillroll.plans.reports import publish_names
 from tillroll.schemas import DEFAULT_CURRENCY, DRIFTED_HEADER_ALIASES, FEEDS, TEXT_LIMITS
 from tillroll.functions.text import too_long as text_too_long
 from tillroll.session import checkpoint_root, materialize
@@ -464,7 +464,7 @@ def run_ingest(spark: SparkSession, landing: DataFrame, warehouse: Warehouse,
         lines = loaded.select(F.lit(commit_time).cast("timestamp_ntz").alias("processed_at"), "file_name")
         ledger_done = warehouse.append("load_log", lines, run_id)
     if publish:
-        publish_reports(spark, {n: warehouse.table(n) for n in ("merchants", "customers", "transactions", "refunds")})
+        publish_names(spark, warehouse.tables())
     return RunResult(run_id, outcomes, tx_appended, cu_appended, spark.read.parquet(ledger_done))
 
 

@@ -14,6 +14,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -114,8 +116,11 @@ def latest_weekly_top20(transactions: DataFrame, merchants: DataFrame, refunds:
 
     ``limit`` after ``orderBy`` plans as a distributed top-k (each task keeps its best n rows);
     merchant_id breaks name ties so the result is repeatable. Positions are numbered over the
-    n kept rows only, so the numbering window is bounded by n.
+    n kept rows only, so the numbering window is bounded by n. Only the newest weeks that hold n rows
+    are computed; with tables stored by day (column ``day``), only those are read.
     """
+    first = M.start_of_latest(transactions, merchants, n)
+    transactions, refunds = M.since(transactions, first), M.since(refunds, first)
     order = [F.col("week").desc_nulls_first(), F.col("merchant_name").asc_nulls_last(),
              F.col("merchant_id").asc_nulls_last()]
     top = weekly_merchant_report(transactions, merchants, refunds).orderBy(*order).limit(n)
@@ -155,24 +160,22 @@ REPORTS = {
 }
 
 
-def publish_reports(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """Register the four tables and three reports as views, and report each name's row count.
+def publish_names(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
+    """Register the given tables and the three reports over them as views.
 
     Views are lazy: a later select re-reads the tables it was defined over. Call this again
     after each load so the names cover newly appended rows.
     """
-    for name in ("merchants", "customers", "transactions", "refunds"):
-        tables[name].createOrReplaceTempView(name)
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
     for name, build in REPORTS.items():
         build(tables).createOrReplaceTempView(name)
-    counts = []
-    for name in ("merchants", "customers", "transactions", "refunds"):
-        counts.append(spark.table(name).agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("name"), F.lit("table").alias("kind"), "row_count"))
-    for name in REPORTS:
-        counts.append(spark.table(name).agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("name"), F.lit("view").alias("kind"), "row_count"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+
+
+def publish_reports(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """Register the tables and reports as views, and report each name's row count."""
+    publish_names(spark, tables)
+    kinds = [(name, "table") for name in tables] + [(name, "view") for name in REPORTS]
+    return reduce(DataFrame.unionByName, (
+        spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("name"), F.lit(kind).alias("kind"), "row_count")
+        for name, kind in kinds))

@@ -7,11 +7,13 @@ unions the base rows with the committed appended partitions, so an append never
 existing data and a failed write (an uncommitted partition) is never read.
 
 A reset starts a new generation under ``<root>/resets/<number>``, with its own base tables, appended loads
-and run records. The newest complete one is the warehouse; nothing is deleted to reset.
+and run records. The newest complete one is the warehouse; nothing is deleted to reset. A generation can hold its
+transactions and refunds divided by day (see ``plans.compaction``).
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +62,34 @@ def _matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in found or ())
 
 
+def write_by_day(rows: DataFrame, folder: str, name: str, buckets: int) -> None:
+    """Store a table with a column ``day`` as ``<folder>/<name>.parquet``, one file for each day and bucket of transaction ids."""
+    place = F.pmod(F.hash("transaction_id"), F.lit(buckets))
+    (rows.repartition("day", place).write.mode("errorifexists").format("parquet").option("path", table_path(folder, name))
+     .partitionBy("day").bucketBy(buckets, "transaction_id").sortBy("transaction_id").saveAsTable(_catalog_name(folder, name)))
+    spark = rows.sparkSession
+    spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.parquet(f"{folder}/{name}-buckets.parquet")
+
+
+def _catalog_name(folder: str, name: str) -> str:
+    """The name under which Spark's catalog knows a bucketed table; buckets are only known there, not from the files."""
+    return f"{name}_by_day_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
+
+
+def read_by_day(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """A table written by ``write_by_day``, with its column ``day``; None if it isn't stored that way."""
+    if not _exists(spark, f"{folder}/{name}-buckets.parquet/_SUCCESS"):
+        return None
+    known = _catalog_name(folder, name)
+    if not spark.catalog.tableExists(known):
+        buckets = spark.read.parquet(f"{folder}/{name}-buckets.parquet").first()["buckets"]
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ALL_SCHEMAS[name].fields)
+        spark.sql(f"""CREATE TABLE IF NOT EXISTS {known} ({columns}, day date) USING parquet PARTITIONED BY (day)
+                      CLUSTERED BY (transaction_id) SORTED BY (transaction_id) INTO {buckets} BUCKETS LOCATION '{table_path(folder, name)}'""")
+        spark.catalog.recoverPartitions(known)
+    return spark.table(known)
+
+
 class Warehouse:
     """The stored tables: optional read-only base tables plus appended load partitions.
 
@@ -104,7 +134,8 @@ class Warehouse:
         path = table_path(self.base, name)
         if name == "load_log" and not self.exists(path):
             return self.spark.createDataFrame([], schema)
-        return conform(self.spark.read.parquet(path), schema)
+        divided = read_by_day(self.spark, self.base, name) if name in ("transactions", "refunds") else None
+        return conform(self.spark.read.parquet(path) if divided is None else divided, schema)
 
     def appended(self, name: str) -> DataFrame | None:
         """Rows appended by committed loads, or None when nothing was appended yet."""
@@ -121,6 +152,24 @@ class Warehouse:
         extra = self.appended(name)
         return base if extra is None else base.unionByName(extra)
 
+    def tables(self) -> dict[str, DataFrame]:
+        """All current tables by name, the load log included."""
+        return {name: self.table(name) for name in (*TABLES, "load_log")}
+
+    def by_day(self, name: str) -> DataFrame:
+        """Transactions or refunds with the ``day`` under which they are stored, by which Spark can leave other days unread.
+
+        Rows loaded since the tables were last divided by day have the transaction's own day, or null where only a join would tell.
+        """
+        divided = read_by_day(self.spark, self.base, name)
+        extra = self.appended(name)
+        if divided is None:
+            divided, extra = self.table(name).limit(0).withColumn("day", F.lit(None).cast("date")), self.table(name)
+        if extra is None:
+            return divided
+        day = F.to_date("transaction_date") if name == "transactions" else F.lit(None).cast("date")
+        return divided.unionByName(extra.withColumn("day", day))
+
     def committed_load(self, name: str, load_id: str) -> str | None:
         """The committed attempt folder of a load, if one exists."""
         done = self.committed(f"{self.appended_path(name)}/load_id={load_id}.*")
