@@ -22,13 +22,26 @@ NUMERIC = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
 INFINITE = re.compile(r"^[+-]?(inf|infinity)$", re.IGNORECASE)
 
 
+def ends_in_quotes(text: str) -> bool:
+    """Whether a quoted field is still open at the end; a quote only opens a field as its first character."""
+    quoted, start, i = False, True, 0
+    while i < len(text):
+        if quoted and text[i : i + 2] == '""':
+            i += 1
+        elif text[i] == '"' and (quoted or start):
+            quoted = not quoted
+        start = not quoted and text[i] in ",\n"
+        i += 1
+    return quoted
+
+
 def read_csv(content: bytes):
     if not content:
         return None
     text = content.decode("utf-8")
     if text.startswith("﻿"):
         text = text[1:]
-    if text.count('"') % 2:
+    if ends_in_quotes(text):
         return None
     recs = [r for r in csv.reader(io.StringIO(text, newline="")) if r != []]
     if not recs:

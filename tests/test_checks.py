@@ -12,7 +12,7 @@ from tillroll import jobs
 
 
 def _clean_transactions(folder):
-    """Kept records of transaction files with the contract columns, no bad time, no kept overflow."""
+    """Kept records of transaction files with exactly the contract columns, no bad time, no kept overflow."""
     out = []
     for f in pq.read_table(f"{folder}/landing_files.parquet").to_pylist():
         name = f["file_name"]
@@ -22,7 +22,7 @@ def _clean_transactions(folder):
         if parsed is None:
             continue
         header, rows = parsed
-        if not set(model.TX_COLUMNS) <= set(header):
+        if sorted(c or "" for c in header) != sorted(model.TX_COLUMNS):
             continue
         idx = {c: header.index(c) for c in model.TX_COLUMNS}
         kept, bad = [], False

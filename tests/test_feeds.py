@@ -24,6 +24,8 @@ CSV_FILES = {
     "transactions_empty_20240105.csv": "",
     "transactions_bom_20240106.csv": f"﻿{HEADER}\n\n,m1,NA,n/a,,NULL,\n",
     "transactions_unclosed_20240107.csv": f'{HEADER}\nt5,"m1,c1\n',
+    "transactions_inches_20240107.csv": f'{HEADER}\nt6,m1,5" pipe,1,2024-01-01,"x"y,"a ""b"" c\n"\nt7,"",6",1,2024-01-01,x"",z\n',
+    "transactions_open_end_20240107.csv": f'{HEADER}\nt8,m1,5" pipe,1,2024-01-01,x,"y""',
     "transactions_leading_empty_20240108.csv": f"{HEADER}\n,m1,c1,1,2024-01-01,completed,card\n",
 }
 JSON_FILES = {

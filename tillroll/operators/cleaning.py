@@ -47,14 +47,18 @@ def transaction_values(records: DataFrame, aliases: dict[str, str] | None = None
     """Typed, normalised transaction records with row flags, before any row is dropped.
 
     Output: file_name, record_no, the seven contract columns (typed), currency_text (with
-    ``keep_currency``), has_all_columns, unparseable, overflow, incomplete.
+    ``keep_currency``), has_all_columns (and no others), unparseable, overflow, incomplete.
     """
-    header = map_header(F.col("header"), aliases)
+    # The drifted layout has eight columns; files of seven need the contract's own names.
+    header = F.when(F.size("header") == len(TRANSACTION_COLUMNS) + 1, map_header(F.col("header"), aliases)).otherwise(F.col("header"))
+    wanted = F.size(header) == len(TRANSACTION_COLUMNS)
+    if aliases:
+        wanted = wanted | ((F.size(header) == len(TRANSACTION_COLUMNS) + 1) & has_columns(header, [*TRANSACTION_COLUMNS, "currency"]))
     names = TRANSACTION_COLUMNS + (["currency"] if keep_currency else [])
     raw = records.select(
         "file_name", "record_no",
         *[column_of(header, F.col("fields"), c).alias(f"_raw_{c}") for c in names],
-        has_columns(header, TRANSACTION_COLUMNS).alias("has_all_columns"),
+        (wanted & has_columns(header, TRANSACTION_COLUMNS)).alias("has_all_columns"),
         F.size(header).alias("column_count"),
         has_columns(header, names).alias("has_layout_columns"))
     ts, unparseable = parse_timestamp_text(F.col("_raw_transaction_date"))

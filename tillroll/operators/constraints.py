@@ -21,17 +21,19 @@ CUSTOMER_LIMITS = dict(TEXT_LIMITS["customers"])
 
 
 def type_violations(rows: DataFrame, row_no: str, limits: dict[str, int],
-                    overflow_column: str | None = None) -> DataFrame:
+                    overflow_column: str | None = None, key: str | None = None) -> DataFrame:
     """One row per (file, row, column) whose value the stored type would reject.
 
-    Rules: 'too_long' (text longer than its limit, trailing spaces ignored) and 'overflow'
-    (an amount too large for the money type).
+    Rules: 'too_long' (text longer than its limit, trailing spaces ignored), 'overflow'
+    (an amount too large for the money type) and 'null_key' (no value in the column ``key``).
     """
     checks = [F.when(too_long(F.col(c), n), F.struct(F.lit(c).alias("column_name"), F.lit("too_long").alias("rule")))
               for c, n in limits.items()]
     if overflow_column:
         checks.append(F.when(F.col(overflow_column), F.struct(F.lit("amount").alias("column_name"),
                                                               F.lit("overflow").alias("rule"))))
+    if key:
+        checks.append(F.when(F.col(key).isNull(), F.struct(F.lit(key).alias("column_name"), F.lit("null_key").alias("rule"))))
     return (rows.select("file_name", F.col(row_no).alias("row_no"),
                         F.explode(F.array_compact(F.array(*checks))).alias("v"))
             .select("file_name", "row_no", "v.column_name", "v.rule"))

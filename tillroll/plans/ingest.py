@@ -151,7 +151,7 @@ class Judgement:
         tx = K.type_violations(tx_rows, "record_no", tx_limits, overflow_column="overflow")
         tx = tx.withColumn("column_name", F.when(F.col("column_name") == "currency_text", F.lit("currency"))
                            .otherwise(F.col("column_name")))
-        return tx.unionByName(K.type_violations(cu_rows, "element_no", K.CUSTOMER_LIMITS))
+        return tx.unionByName(K.type_violations(cu_rows, "element_no", K.CUSTOMER_LIMITS, key="customer_id"))
 
     def key_problems(self) -> DataFrame:
         tx, cu = self.tx_clean(), self.cu_clean()

@@ -21,17 +21,23 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import null_tokens_to_null
 
-# A record: runs of characters other than quote / CR / LF, a CR that no LF follows, or quoted segments
-# ("" inside is a quote). So records end at LF or CRLF only.
-RECORD = r'(?:[^"\r\n]++|\r(?!\n)|"(?:[^"]++|"")*+")++'
-# A field: a comma, then either a quoted field or unquoted text up to the next comma. Records are
-# matched with a comma put in front, so every field (empty ones included) starts at a comma.
-FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+# A quoted field, up to the next comma or line end; it can hold both, and "" is a quote. A quote that is not a field's first
+# character is text, and so is what follows a closing quote. Without a closing quote the field runs to the end of the file.
+QUOTED = r'"(?:[^"]++|"")*+(?:"{rest}|\z)'
+# Text within a record: lines end at LF or CRLF only, not at a CR alone.
+REST = r"(?:[^,\r\n]++|\r(?!\n))*+"
+RECORD_FIELD = f'(?:{QUOTED.format(rest=REST)}|(?!"){REST})'
+# A record has at least one character, so blank lines are none.
+RECORD = rf"(?=[^\r\n]|\r(?!\n)){RECORD_FIELD}(?:,{RECORD_FIELD})*+"
+# Records are matched with a comma put in front, so every field (empty ones included) starts at a comma.
+FIELD = f',({QUOTED.format(rest="[^,]*+")}|(?!")[^,]*+)'
+UNCLOSED = r'^"(?:[^"]++|"")*+\z'
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_extract(field, r'(?s)^"(.*)"$', 1)
-    return F.when(field.rlike(r'(?s)^".*"$'), F.regexp_replace(inner, '""', '"')).otherwise(field)
+    quoted = r'(?s)^"((?:[^"]++|"")*+)"(.*)\z'
+    inner = F.regexp_replace(F.regexp_extract(field, quoted, 1), '""', '"')
+    return F.when(field.startswith('"'), F.concat(inner, F.regexp_extract(field, quoted, 2))).otherwise(field)
 
 
 def raw_fields(record: Column) -> Column:
@@ -53,11 +59,11 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
     records are split later, one record per row (``csv_records``). A file that isn't UTF-8 is unreadable.
     """
     text = F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), "^\ufeff", "")
-    quotes = F.char_length(text) - F.char_length(F.regexp_replace(text, '"', ""))
+    last = F.try_element_at(F.col("_records"), F.lit(-1))
     records = (files
                .select("file_name", "content", text.alias("_text"))
-               .select("file_name", "content", ((quotes % 2) == 0).alias("_balanced"),
-                       F.regexp_extract_all(F.col("_text"), F.lit(RECORD), 0).alias("_records")))
+               .select("file_name", "content", F.regexp_extract_all(F.col("_text"), F.lit(RECORD), 0).alias("_records"))
+               .withColumn("_balanced", ~F.exists(raw_fields(last), lambda f: f.rlike(UNCLOSED))))
     with_header = records.select(
         "file_name", "content", "_balanced", "_records",
         F.when(F.size("_records") > 0, split_fields(F.col("_records")[0])).alias("header"),

@@ -20,6 +20,9 @@ STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 #: A number outside strings, after all that stands between it and the number before.
 NUMBER = rf'\G((?:[^"0-9-]++|{STRING})*+)(-?[0-9][0-9.eE+-]*+)'
 
+#: Put around numbers that are read as strings, to tell them from strings; a character that never stands for text.
+MARK = "\ufdd0"
+
 
 def _one_value(text: Column) -> Column:
     """Whether the text is a single JSON value: it can stand alone in an array, and as the only member of an object.
@@ -36,11 +39,11 @@ def parse_json_files(files: DataFrame) -> DataFrame:
     bom = F.substring(F.hex(F.col("content")), 1, 6) == F.lit("EFBBBF")
     text = F.try_validate_utf8(F.col("content").cast("string"))
     strict = {"allowSingleQuotes": "false"}
-    # Numbers become strings before parsing, which would rewrite them. Without the texts of its strings, an element that
+    # Numbers become marked strings before parsing, which would rewrite them. Without the texts of its strings, an element that
     # has keys is an object, not a string that looks like one.
     parsed = (files
               .withColumn("_len", F.json_array_length(text))
-              .withColumn("_elements", F.from_json(F.regexp_replace(text, NUMBER, '$1"$2"'), "array<string>", strict))
+              .withColumn("_elements", F.from_json(F.regexp_replace(text, NUMBER, f'$1"{MARK}$2{MARK}"'), "array<string>", strict))
               .withColumn("_bare", F.from_json(F.regexp_replace(text, STRING, '""'), "array<string>", strict))
               .withColumn("_keys", F.transform("_elements", lambda e: F.json_object_keys(e))))
     all_objects = F.forall("_bare", lambda e: F.json_object_keys(e).isNotNull())
@@ -60,7 +63,7 @@ def json_rows(parsed: DataFrame) -> DataFrame:
     as_map = F.from_json(F.col("_element"), "map<string,string>")
     return exploded.select(
         "file_name", (F.col("_pos") + 1).cast("bigint").alias("element_no"), "keys",
-        F.transform("keys", lambda k: F.try_element_at(as_map, k)).alias("values"))
+        F.transform("keys", lambda k: F.regexp_replace(F.try_element_at(as_map, k), f'"?{MARK}"?', "")).alias("values"))
 
 
 def value_of(keys: Column, values: Column, name: str) -> Column:
