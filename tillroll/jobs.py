@@ -17,8 +17,10 @@ from tillroll.functions.text import lower_strip, strip_ws, upper_strip
 from tillroll.operators import cleaning as C
 from tillroll.operators import metrics as M
 from tillroll.operators import validation as V
+from tillroll.plans import analysis as A
 from tillroll.plans import compaction as L
 from tillroll.plans import ingest as I
+from tillroll.plans import landing_upkeep as U
 from tillroll.plans import reports as R
 from tillroll.plans import warehouse as W
 from tillroll.session import apply_query_settings, materialize, new_work_folder
@@ -617,6 +619,43 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return M.late_arrivals(t)
 
 
+def sales_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment success, revenue and customers by country, category and payment method, with every subtotal."""
+    return A.sales_breakdown(*_tables(spark, folder, "transactions", "merchants"))
+
+
+def merchant_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly balances of every merchant and currency, carried forward."""
+    return A.merchant_statements(*_tables(spark, folder, "transactions", "merchants", "refunds"))
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per merchant and week of first purchase, how many customers came back in each later week."""
+    return A.customer_retention(*_tables(spark, folder, "transactions"))
+
+
+def recovered_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Per merchant, failed payments and those the customer completed within a day."""
+    return A.recovered_payments(*_tables(spark, folder, "transactions", "merchants"))
+
+
+def reconcile_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Per merchant, why the weekly report's net amount differs from the scorecard's."""
+    return A.reconcile_reports(*_tables(spark, folder, "transactions", "merchants", "refunds"))
+
+
+def report_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly report rows that loading the landing drop adds or changes, with old and new figures."""
+    before = R.weekly_merchant_report(*_tables(spark, folder, "transactions", "merchants", "refunds"))
+    wh, _ = _run(spark, folder)
+    return A.report_revisions(before, R.weekly_merchant_report(wh.table("transactions"), wh.table("merchants"), wh.table("refunds")))
+
+
+def reconcile_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file, whether landing folder, load log and stored tables agree."""
+    return U.reconcile_loads(_landing(spark, folder), *_tables(spark, folder, "load_log", "transactions", "customers"))
+
+
 # Warehouse upkeep -------------------------------------------------------------------------------
 
 def compact_warehouse(spark: SparkSession, folder: str) -> DataFrame:

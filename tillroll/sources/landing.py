@@ -15,7 +15,7 @@ from tillroll.schemas import FEED_ORDER, FEEDS, LANDING_FILES
 
 
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read a flat landing folder into (file_name, modified_at, content) rows.
+    """Read the feed files of a flat landing folder into (file_name, modified_at, content) rows; others stay unread.
 
     Spark's ``binaryFile`` source reads the contents on the executors. It leaves out zero-byte
     files, so those are added from a metadata-only listing of the folder (names and times only).
@@ -26,7 +26,8 @@ def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return spark.createDataFrame([], LANDING_FILES)
-    read = (spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(path)
+    read = (spark.read.format("binaryFile").option("recursiveFileLookup", "false")
+            .option("pathGlobFilter", "{transactions_*.csv,customers_*.json}").load(path)
             .select(F.regexp_extract("path", r"[^/]+$", 0).alias("file_name"),
                     F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
                     F.col("content")))
