@@ -4,6 +4,7 @@ A page is cut into blocks at block-level tags. The first pass decides the clear
 adverts and the like are not content, nor are link lists; prose in the page's article is, as are long blocks
 rich in stop words. The second pass gives each block still open the label of its nearest decided neighbour. On a page
 without any clear content, such as one of short paragraphs or in a language without known stop words, open blocks stay.
+If all text lies in containers that their names or a form mark as boilerplate, those marks are left out of account.
 """
 
 from __future__ import annotations
@@ -29,11 +30,14 @@ DROPPED_TAGS = frozenset("""aside button canvas dialog footer form head iframe m
 #: Tags without content or end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-#: Words in a class, id or role that mark menus, notices, adverts, side matter or reader comments.
-DROPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|gdpr|header|"
-    r"masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|"
-    r"social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
+#: Words that name menus, notices, adverts, side matter and reader comments in a class, id or role.
+DROPPED_NAMES = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary
+    contentinfo consent cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice notices popup
+    promo promos promotion related replies respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget widgets""".split())
+
+#: Words that may stand beside those without changing what they name, as in site-header; has-sidebar names something else.
+PLAIN_NAMES = frozenset("""area bar block bottom box container content global inner left links list main outer page panel posts primary right secondary
+    section site slot sticky top unit wrap wrapper""".split())
 
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset("""a and are as at be by for from in is it of on or that the this to was were with
@@ -44,14 +48,23 @@ STOP_WORDS = frozenset("""a and are as at be by for from in is it of on or that
 LONG, DENSE, LINKED = 80, 0.2, 0.5
 
 
+def _is_dropped(names: str) -> bool:
+    """Whether one of an element's names says that it is boilerplate."""
+    return any(DROPPED_NAMES.intersection(words) and DROPPED_NAMES.union(PLAIN_NAMES).issuperset(words)
+               for words in (re.findall(r"[a-z]+", name) for name in names.lower().split()))
+
+
 class _Blocks(HTMLParser):
-    """Collects [text parts, linked characters, in article, boilerplate by its container, in a list]."""
+    """Collects [text parts, linked characters, in article, boilerplate by its container]."""
 
-    def __init__(self) -> None:
+    def __init__(self, only_tags: bool = False) -> None:
+        """With ``only_tags``, names don't make a container boilerplate, nor does a form."""
         super().__init__(convert_charrefs=True)
+        self.only_tags = only_tags
+        self.seen = False
         self.open: list[tuple[str, bool]] = []
         self.blocks: list[list] = []
-        self.dropped = self.article = self.links = self.items = 0
+        self.dropped = self.article = self.links = 0
         self.fresh = True
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -63,10 +76,13 @@ class _Blocks(HTMLParser):
             return
         if tag in ("p", "li") and self.open and self.open[-1][0] == tag:
             self.handle_endtag(tag)
-        named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        named = not self.only_tags and any(k in ("class", "id", "role") and v and _is_dropped(v) for k, v in attrs)
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        drop = tag not in ("html", "body", "article", "main") and (
-            tag in DROPPED_TAGS or hidden or tag == "header" and not self.article or bool(named and DROPPED_NAMES.search(named)))
+        if tag in ("article", "main") and not named and not self.seen:
+            # The page's first article is content whatever holds it: a form around the whole page, or a menu that never ends.
+            self.open, self.dropped, self.seen = [(t, False) for t, _ in self.open], 0, True
+        drop = tag not in ("html", "body") and (
+            tag in DROPPED_TAGS and not (tag == "form" and self.only_tags) or hidden or tag == "header" and not self.article or named)
         self.open.append((tag, drop))
         self._count(tag, drop, 1)
 
@@ -74,7 +90,6 @@ class _Blocks(HTMLParser):
         self.dropped += by * drop
         self.article += by * (tag in ("article", "main"))
         self.links += by * (tag == "a")
-        self.items += by * (tag in ("ul", "ol", "dl", "table"))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
@@ -88,7 +103,7 @@ class _Blocks(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self.fresh:
-            self.blocks.append([[], 0, self.article > 0, self.dropped > 0, self.items > 0])
+            self.blocks.append([[], 0, self.article > 0, self.dropped > 0])
             self.fresh = False
         self.blocks[-1][0].append(data)
         self.blocks[-1][1] += len(data) * (self.links > 0)
@@ -96,27 +111,31 @@ class _Blocks(HTMLParser):
 
 def main_text(html: str | None) -> str:
     """The page's main text, one line per block; empty if it has none."""
-    parser = _Blocks()
-    parser.feed(html or "")
+    return _text_of(html or "", False) or _text_of(html or "", True)
+
+
+def _text_of(html: str, only_tags: bool) -> str:
+    parser = _Blocks(only_tags)
+    parser.feed(html)
     parser.close()
     texts, labels, prose = [], [], []
-    for parts, linked, article, dropped, listed in parser.blocks:
+    for parts, linked, article, dropped in parser.blocks:
         text = " ".join("".join(parts).split())
         if text:
             texts.append(text)
-            labels.append(_decide(text, linked, article, dropped, listed))
+            labels.append(_decide(text, linked, article, dropped))
             prose.append(linked <= LINKED * len(text))
     if True not in labels:
         labels = [label is None and unlinked for label, unlinked in zip(labels, prose, strict=True)]
     return "\n".join(t for t, keep in zip(texts, _inherit(labels), strict=True) if keep)
 
 
-def _decide(text: str, linked: int, article: bool, dropped: bool, listed: bool) -> bool | None:
+def _decide(text: str, linked: int, article: bool, dropped: bool) -> bool | None:
     """First pass: True for content, False for boilerplate, None if open."""
     if dropped:
         return False
     if linked > LINKED * len(text):
-        return False if listed or not article else None
+        return None if article else False
     if article:
         return True
     if len(text) < LONG:

@@ -79,8 +79,9 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 
 
 def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every document when all passages of 400 bytes that occur elsewhere are removed."""
-    return repeats.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text")).drop("kept")
+    """What is left of every document when all passages of 400 bytes that occur elsewhere are removed, also as text."""
+    left = repeats.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", byte_bpe.readable(F.col("kept")).alias("text"))
 
 
 def source_differences(spark: SparkSession, folder: str) -> DataFrame:
