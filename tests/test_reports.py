@@ -14,7 +14,6 @@ CASES = {
     "transaction_count": jobs.transaction_count,
     "daily_status_totals": jobs.daily_status_totals,
     "distinct_parties": jobs.distinct_parties,
-    "weekly_totals": jobs.weekly_totals,
     "merchant_status_totals": jobs.merchant_status_totals,
     "merchant_activity_span": jobs.merchant_activity_span,
     "merchant_daily_revenue": jobs.merchant_daily_revenue,

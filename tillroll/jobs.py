@@ -386,12 +386,7 @@ def drop_incomplete(spark: SparkSession, folder: str) -> DataFrame:
     drop = _drop(spark, folder)
     needed = C.has_columns(F.col("header"), ["transaction_id", "merchant_id", "amount"])
     files = drop.csv_files.where(F.col("readable") & needed).select("file_name")
-    values = drop.tx_values
-    incomplete = (F.col("transaction_id").isNull() | F.col("merchant_id").isNull()
-                  | (F.col("amount").isNull() & ~F.col("overflow")))
-    counts = (values.withColumn("incomplete", incomplete).groupBy("file_name")
-              .agg(F.count(F.lit(1)).alias("rows_in"), F.count_if(~F.col("incomplete")).alias("rows_kept"),
-                   F.count_if(F.col("incomplete")).alias("rows_dropped")))
+    counts = C.drop_incomplete_counts(drop.tx_values)
     return (files.join(counts, "file_name", "left")
             .select("file_name", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                    for c in ("rows_in", "rows_kept", "rows_dropped")]))
