@@ -30,26 +30,31 @@ EXTRA = 5
 #: Most terms of one fitted vocabulary; bounds what a model holds and sends to executors.
 MOST_TERMS = 4_000_000
 
+#: One in so many documents is read to estimate the size of a large vocabulary.
+SAMPLE = 16
+
 #: The stored form of sparse vectors, read as plain columns.
 VECTORS = "lang string, source string, counts struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
 
 
 def terms_of(text: Column, lang: Column) -> Column:
     """A text's terms in order, A-Z as a-z, each followed by NUL and the language."""
-    lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    ascii_only = F.octet_length(text) == F.length(text)
+    lower = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
     return F.transform(F.array_remove(F.split(lower, BREAK), ""), lambda t: F.concat(t, F.lit("\0"), lang))
 
 
 def _slices(docs: DataFrame, least_docs: int, most_terms: int) -> int:
     """In how many slices to fit the vocabulary."""
-    # A kept term takes two characters in each of its documents at least, which bounds the vocabulary without counting it.
+    # A kept term takes two characters in each of its documents at least, which bounds a small corpus's vocabulary without counting it.
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     if size <= 2 * least_docs * most_terms:
         return 1
-    part = 256
-    terms = docs.select(F.explode(F.filter(F.array_distinct("terms"), lambda t: F.pmod(F.xxhash64(t), F.lit(part)) == 0)).alias("term"))
-    kept = terms.groupBy("term").count().filter(F.col("count") >= least_docs).count()
-    return 1 + kept * part // (most_terms // 2)
+    # Else a part of the documents tells how large it will be: terms of least_docs documents are then mostly in a few of them. Only the
+    # number of slices depends on this estimate, which is a high one, and no result does.
+    part = docs.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLE)) == 0).select(F.explode(F.array_distinct("terms")).alias("term"))
+    kept = part.groupBy("term").count().filter(F.col("count") > least_docs // (2 * SAMPLE)).count()
+    return 1 + 2 * kept // most_terms
 
 
 def term_counts(docs: DataFrame, least_docs: int = 30, most_terms: int = MOST_TERMS) -> DataFrame:
