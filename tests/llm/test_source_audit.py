@@ -36,9 +36,17 @@ def test_audit_matches_sql(docs):
     assert {r[4] for r in found if r[0] == "xx"} == {0}
 
 
-def test_vocabulary_in_slices_gives_the_same_result(docs):
-    whole = sorted(map(tuple, source_audit.term_counts(docs.select("text", "lang", "source").fillna("")).collect()))
-    assert whole and whole == sorted(map(tuple, source_audit.term_counts(docs.select("text", "lang", "source").fillna(""), most_terms=20).collect()))
+def test_vocabulary_in_slices_gives_the_same_result(docs, monkeypatch):
+    filled = docs.select("text", "lang", "source").fillna("")
+    whole = sorted(map(tuple, source_audit.term_counts(filled).collect()))
+    monkeypatch.setattr(source_audit, "_slices", lambda *_: 3)
+    assert whole and whole == sorted(map(tuple, source_audit.term_counts(filled).collect()))
+
+
+def test_large_vocabularies_need_several_slices(docs):
+    terms = docs.fillna("").select("text", source_audit.terms_of(docs["text"], docs["lang"]).alias("terms"))
+    assert source_audit._slices(terms, 30, 10**6) == 1
+    assert source_audit._slices(terms, 30, 20) > 1
 
 
 def test_empty_table(spark):

@@ -10,6 +10,7 @@ Vocabularies are fitted in slices of terms when they would outgrow the memory of
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.ml.feature import CountVectorizer
@@ -57,13 +58,17 @@ def _slices(docs: DataFrame, least_docs: int, most_terms: int) -> int:
     return 1 + 2 * kept // most_terms
 
 
+def _in_slice(number: int, slices: int) -> Callable[[Column], Column]:
+    return lambda term: F.pmod(F.xxhash64(term), F.lit(slices)) == number
+
+
 def term_counts(docs: DataFrame, least_docs: int = 30, most_terms: int = MOST_TERMS) -> DataFrame:
     """How often each source uses each kept term: lang, source, term, count. ``docs`` has text, lang and source without nulls."""
     spark = docs.sparkSession
     docs = docs.select("lang", "source", "text", terms_of(F.col("text"), F.col("lang")).alias("terms"))
     slices, parts = _slices(docs, least_docs, most_terms), []
     for number in range(slices):
-        chosen = docs if slices == 1 else docs.withColumn("terms", F.filter("terms", lambda t, n=number: F.pmod(F.xxhash64(t), F.lit(slices)) == n))
+        chosen = docs if slices == 1 else docs.withColumn("terms", F.filter("terms", _in_slice(number, slices)))
         # A vocabulary must not be empty, so it is fitted with a term that no document has.
         marker = spark.range(least_docs).select(F.array(F.lit("\0")).alias("terms"))
         model = CountVectorizer(inputCol="terms", outputCol="counts", minDF=least_docs, vocabSize=2**31 - 1).fit(
