@@ -7,6 +7,7 @@ from importlib import resources
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.llm import source_audit
 
@@ -44,7 +45,7 @@ def test_vocabulary_in_slices_gives_the_same_result(docs, monkeypatch):
 
 
 def test_large_vocabularies_need_several_slices(docs):
-    terms = docs.fillna("").select("text", source_audit.terms_of(docs["text"], docs["lang"]).alias("terms"))
+    terms = docs.fillna("").select("text", source_audit.terms_of(F.col("text"), F.col("lang")).alias("terms"))
     assert source_audit._slices(terms, 30, 10**6) == 1
     assert source_audit._slices(terms, 30, 20) > 1
 
