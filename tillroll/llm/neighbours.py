@@ -45,9 +45,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec
         return (rows.groupBy("n", F.pmod(F.xxhash64("id"), F.lit(number)).cast("int").alias(name))
                 .agg(F.collect_list("id").alias(f"{name}_ids"), F.flatten(F.collect_list("v")).alias(f"{name}_values")))
 
-    asked = tiled(usable.filter("asks"), "query", query_tiles)
+    # Every pair of tiles is a key of its own, so tasks share the work however many tiles one query tile meets.
+    asked = tiled(usable.filter("asks"), "query", query_tiles).withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
     every = tiled(usable, "tile", tiles).withColumn("query", F.explode(F.sequence(F.lit(0), F.lit(query_tiles - 1))))
-    best = asked.join(every, ["n", "query"]).select("query_ids", "query_values", "tile_ids", "tile_values").mapInArrow(_search(k), FOUND)
+    best = asked.join(every, ["n", "query", "tile"]).select("query_ids", "query_values", "tile_ids", "tile_values").mapInArrow(_search(k), FOUND)
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return (best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
