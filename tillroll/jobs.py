@@ -463,7 +463,8 @@ def settle_file_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _run(spark: SparkSession, folder: str, options: I.IngestOptions = I.STANDARD):
     wh = _warehouse(spark, folder)
-    result = I.run_ingest(spark, _landing(spark, folder), wh, options)
+    # The warehouse is this job's own, so its names are not published.
+    result = I.run_ingest(spark, _landing(spark, folder), wh, options, publish=False)
     return wh, result
 
 
