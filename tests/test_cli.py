@@ -27,3 +27,15 @@ def test_ingest_exit_status(spark, odd):
     assert main(["ingest", "--landing", ok, "--warehouse", new_work_folder(spark, "cli"), "--base", odd]) == 0
     mixed = _landing({"transactions_good_20240102.csv": good, "transactions_bad_20240103.csv": bad})
     assert main(["ingest", "--landing", mixed, "--warehouse", new_work_folder(spark, "cli"), "--base", odd]) == 1
+
+
+def test_reset_and_compact(spark, odd, capsys):
+    root = new_work_folder(spark, "cli")
+    # The seed breaks no rule: the tables are cut to merchants that exist.
+    seed = new_work_folder(spark, "cli-seed")
+    for name in ("merchants", "customers", "transactions", "refunds"):
+        rows = spark.read.parquet(f"{odd}/{name}.parquet")
+        (rows.dropDuplicates(["merchant_id"]).limit(5) if name == "merchants" else rows.limit(0)).write.parquet(f"{seed}/{name}.parquet")
+    assert main(["reset", "--warehouse", root, "--seed", seed]) == 0
+    assert main(["compact", "--warehouse", root]) == 0
+    assert "|   merchants|        5|" in capsys.readouterr().out

@@ -10,6 +10,7 @@ import sequential_model as model
 from tillroll.operators.validation import file_structure, validate_batches
 from tillroll.schemas import LANDING_FILES
 from tillroll.sources.csv_feed import csv_records, parse_csv_files
+from tillroll.sources.feeds import FolderDrop, ParsedDrop
 from tillroll.sources.json_feed import json_rows, parse_json_files
 from tillroll.sources.landing import landing_manifest
 
@@ -76,6 +77,18 @@ def test_json_matches_json_module(spark, landing):
             assert [v for _, v in sorted(rows.get(name, []))] == want[1], name
 
 
+def test_files_read_where_they_lie_give_the_same_rows(landing, tmp_path):
+    for name, body in {**CSV_FILES, **JSON_FILES, "notes.txt": "x"}.items():
+        (tmp_path / name).write_bytes(body.encode("utf-8"))
+    whole, streamed = ParsedDrop(landing), FolderDrop(landing, str(tmp_path))
+    for part in ("csv_records", "json_rows"):
+        assert sorted(map(repr, getattr(streamed, part).collect())) == sorted(map(repr, getattr(whole, part).collect()))
+    columns = ["file_name", "feed", "readable", "column_count", "row_count", "key_column", "null_keys", "columns"]
+    want, found = ({r["file_name"]: r for r in drop.structure.select(*columns).collect()} for drop in (whole, streamed))
+    assert {n for n, r in want.items() if r["readable"]} == {n for n, r in found.items() if r["readable"]} and want.keys() == found.keys()
+    assert all(found[n] == r for n, r in want.items() if r["readable"])
+
+
 def test_manifest_and_verdicts(spark, landing):
     manifest = {r["file_name"]: r for r in landing_manifest(landing).collect()}
     assert "README.txt" not in manifest and "TRANSACTIONS_X.CSV" not in manifest

@@ -3,9 +3,12 @@
     python -m tillroll ingest --landing <folder> --warehouse <append root> [--base <tables folder>]
                               [--run-id ID] [--resume] [--aliases]
     python -m tillroll report <name> --tables <folder> [--limit N]
+    python -m tillroll reset --warehouse <append root> --seed <tables folder>
+    python -m tillroll compact --warehouse <append root> [--base <tables folder>]
 
 ``ingest`` prints every file's outcome and the run totals; the process exits with status 1 when
-any file failed (skipped files are not errors), so schedulers see a failed run.
+any file failed (skipped files are not errors), so schedulers see a failed run. ``reset`` returns a warehouse to
+its seed tables and an empty load log; ``compact`` stores its transactions and refunds anew, divided by day.
 """
 
 from __future__ import annotations
@@ -15,9 +18,12 @@ import sys
 
 from tillroll import jobs
 from tillroll.plans import ingest as I
+from tillroll.plans.compaction import compact
+from tillroll.plans.warehouse import seed_tables, table_counts
+from tillroll.schemas import TABLES
 from tillroll.session import build_session
 from tillroll.sources.landing import read_landing_folder
-from tillroll.sources.tables import Warehouse
+from tillroll.sources.tables import Warehouse, read_table
 
 REPORTS = {
     "daily_summary": jobs.daily_summary,
@@ -47,15 +53,28 @@ def main(argv: list[str] | None = None) -> int:
     rep.add_argument("name", choices=sorted(REPORTS))
     rep.add_argument("--tables", required=True)
     rep.add_argument("--limit", type=int, default=50)
+    res = sub.add_parser("reset", help="return the warehouse to its seed")
+    res.add_argument("--warehouse", required=True)
+    res.add_argument("--seed", required=True, help="folder of <table>.parquet seed tables")
+    com = sub.add_parser("compact", help="store the warehouse's large tables by day")
+    com.add_argument("--warehouse", required=True)
+    com.add_argument("--base", help="folder of <table>.parquet base tables")
     args = parser.parse_args(argv)
 
     spark = build_session()
     if args.command == "report":
         REPORTS[args.name](spark, args.tables).show(args.limit, truncate=False)
         return 0
+    if args.command == "reset":
+        table_counts(seed_tables(spark, args.warehouse, {name: read_table(spark, args.seed, name) for name in TABLES})).show()
+        return 0
+    if args.command == "compact":
+        table_counts(compact(Warehouse(spark, args.warehouse, base=args.base))).show()
+        return 0
     options = I.RESUMING if args.resume else I.WITH_ALIASES if args.aliases else I.STANDARD
     warehouse = Warehouse(spark, args.warehouse, base=args.base)
-    result = I.run_ingest(spark, read_landing_folder(spark, args.landing), warehouse, options, run_id=args.run_id)
+    result = I.run_ingest(spark, read_landing_folder(spark, args.landing), warehouse, options, run_id=args.run_id,
+                          folder=args.landing)
     result.outcomes.orderBy("feed", "file_name").show(args.show, truncate=False)
     print(f"all outcomes: {warehouse.recorded_outcomes(result.run_id)[0]}")
     totals = result.totals().first()

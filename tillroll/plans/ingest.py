@@ -34,7 +34,7 @@ from tillroll.plans.reports import publish_names
 from tillroll.schemas import DEFAULT_CURRENCY, DRIFTED_HEADER_ALIASES, FEEDS, TEXT_LIMITS
 from tillroll.functions.text import too_long as text_too_long
 from tillroll.session import checkpoint_root, materialize
-from tillroll.sources.feeds import ParsedDrop
+from tillroll.sources.feeds import FolderDrop, ParsedDrop
 from tillroll.sources.landing import feed_files
 from tillroll.sources.tables import ALL_SCHEMAS, Warehouse
 
@@ -77,11 +77,12 @@ class Judgement:
 
     ``tables`` holds the stored merchants, customers and transactions (and load_log when files
     already in it are skipped). The parsed files and typed rows are checkpointed once, because
-    every check reads them; the checks themselves are lazy DataFrames.
+    every check reads them; the checks themselves are lazy DataFrames. With ``folder``, the folder that
+    ``landing`` lists, transaction files of any size are read from there.
     """
 
     def __init__(self, spark: SparkSession, landing: DataFrame, tables: dict[str, DataFrame],
-                 options: IngestOptions = STANDARD):
+                 options: IngestOptions = STANDARD, folder: str | None = None):
         self.spark = spark
         self.options = options
         self.tables = tables
@@ -93,8 +94,8 @@ class Judgement:
             self.ledgered = None
         self.manifest = manifest
         self.order = self._order(manifest)
-        drop = ParsedDrop(landing, options.header_aliases, options.keep_currency,
-                          exclude=self.ledgered)
+        settings = {"header_aliases": options.header_aliases, "keep_currency": options.keep_currency, "exclude": self.ledgered}
+        drop = FolderDrop(landing, folder, **settings) if folder else ParsedDrop(landing, **settings)
         self.drop = drop
         self.structure = drop.structure
         self.tx_values = drop.tx_values
@@ -408,7 +409,7 @@ def outcome_totals(outcomes: DataFrame) -> DataFrame:
 
 def run_ingest(spark: SparkSession, landing: DataFrame, warehouse: Warehouse,
                options: IngestOptions = STANDARD, run_id: str | None = None,
-               stop_after: str | None = None, publish: bool = True) -> RunResult:
+               stop_after: str | None = None, publish: bool = True, folder: str | None = None) -> RunResult:
     """Run (or resume) one ingestion run of a landing drop into the warehouse.
 
     Steps, each durable and skipped when already done for ``run_id``: 1. judge every file and
@@ -417,7 +418,7 @@ def run_ingest(spark: SparkSession, landing: DataFrame, warehouse: Warehouse,
     line per loaded file. ``stop_after`` ('judge' or 'append') ends the run early, as a stop
     would; calling again with the same ``run_id`` finishes it. Once the run is committed, the tables
     and reports are registered again as SQL views, so the names show the new rows, unless
-    ``publish`` is off.
+    ``publish`` is off. Name the landing folder in ``folder`` if transaction files may be too large for a row.
     """
     run_id = run_id or uuid.uuid4().hex[:16]
     record = warehouse.recorded_outcomes(run_id)
@@ -427,7 +428,7 @@ def run_ingest(spark: SparkSession, landing: DataFrame, warehouse: Warehouse,
         recorded = spark.read.parquet(record[0])
     else:
         tables = {n: warehouse.table(n) for n in ("merchants", "customers", "transactions", "load_log")}
-        judgement = Judgement(spark, landing, tables, options)
+        judgement = Judgement(spark, landing, tables, options, folder)
         load_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         decided = judgement.decide()
         # Every attempt has its own folder, so one that was stopped half way is not in the way of the next.
@@ -447,7 +448,7 @@ def run_ingest(spark: SparkSession, landing: DataFrame, warehouse: Warehouse,
     if (not tx_done or not cu_done) and judgement is None:
         # The rows to append depend only on the landing files, not on the stored tables.
         tables = {n: warehouse.table(n) for n in ("merchants", "customers", "transactions", "load_log")}
-        judgement = Judgement(spark, landing, tables, options)
+        judgement = Judgement(spark, landing, tables, options, folder)
     if not tx_done:
         rows = judgement.transaction_rows(loaded.where(F.col("feed") == "transactions"), load_time)
         tx_done = warehouse.append("transactions", rows.drop("file_name", "record_no"), run_id)

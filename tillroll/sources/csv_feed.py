@@ -11,7 +11,7 @@ split into records and fields with JVM regular expressions, inside the file's ow
 * values equal to one of the CSV missing-value tokens become null; everything else stays text.
 
 All parsing stays in Spark expressions (no Python UDF); one file is one row, so files are spread
-over tasks and a file is never split. Very large single files bound the task size.
+over tasks and a file is never split. ``csv_folder`` reads files that are too large for a row.
 """
 
 from __future__ import annotations
@@ -51,6 +51,12 @@ def split_fields(record: Column) -> Column:
     return F.transform(raw, lambda f: null_tokens_to_null(_unquote(f)))
 
 
+def padded(header: Column, fields: Column) -> Column:
+    """A record's fields with a null for every column that a short record lacks."""
+    missing = F.greatest(F.size(header) - F.size(fields), F.lit(0))
+    return F.concat(fields, F.array_repeat(F.lit(None).cast("string"), missing))
+
+
 def parse_csv_files(files: DataFrame) -> DataFrame:
     """Per file: header, raw data records and readability.
 
@@ -89,9 +95,7 @@ def csv_records(parsed: DataFrame) -> DataFrame:
     rows = parsed.select("file_name", "header", F.posexplode("data").alias("_pos", "_record"))
     split = rows.select("file_name", (F.col("_pos") + 1).cast("bigint").alias("record_no"), "header",
                         split_fields(F.col("_record")).alias("_fields"))
-    missing = F.greatest(F.size("header") - F.size("_fields"), F.lit(0))
-    padded = F.concat(F.col("_fields"), F.array_repeat(F.lit(None).cast("string"), missing))
-    return split.select("file_name", "record_no", "header", padded.alias("fields"))
+    return split.select("file_name", "record_no", "header", padded(F.col("header"), F.col("_fields")).alias("fields"))
 
 
 def column_of(header: Column, fields: Column, name: str) -> Column:

@@ -16,8 +16,9 @@ from tillroll.operators import cleaning as C
 from tillroll.operators.validation import csv_structure, json_structure
 from tillroll.session import materialize
 from tillroll.sources.csv_feed import csv_records, parse_csv_files
+from tillroll.sources.csv_folder import read_csv_folder
 from tillroll.sources.json_feed import json_rows, parse_json_files
-from tillroll.sources.landing import feed_files
+from tillroll.sources.landing import feed_files, read_landing_folder
 
 
 class ParsedDrop:
@@ -66,3 +67,25 @@ class ParsedDrop:
     @cached_property
     def cu_values(self) -> DataFrame:
         return materialize(C.customer_values(self.json_rows))
+
+
+class FolderDrop(ParsedDrop):
+    """A landing drop whose transaction files, of any size, are read where they lie; only customer files are loaded as rows."""
+
+    def __init__(self, landing: DataFrame, folder: str, header_aliases: dict[str, str] | None = None,
+                 keep_currency: bool = False, exclude: DataFrame | None = None):
+        spark = landing.sparkSession
+        super().__init__(read_landing_folder(spark, folder, "customers_*.json"), header_aliases, keep_currency, exclude)
+        names = feed_files(landing).where(F.col("feed") == "transactions").select("file_name")
+        if exclude is not None:
+            names = names.join(exclude.select("file_name"), "file_name", "left_anti")
+        self.csv_structure, self.records = read_csv_folder(spark, folder, names)
+
+    @cached_property
+    def structure(self) -> DataFrame:
+        return (self.csv_structure.withColumn("feed", F.lit("transactions"))
+                .unionByName(json_structure(self.json_files).withColumn("feed", F.lit("customers"))))
+
+    @cached_property
+    def csv_records(self) -> DataFrame:
+        return self.records

@@ -14,7 +14,7 @@ from tillroll.operators.ordering import with_positions
 from tillroll.schemas import FEED_ORDER, FEEDS, LANDING_FILES
 
 
-def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
+def read_landing_folder(spark: SparkSession, path: str, pattern: str = "{transactions_*.csv,customers_*.json}") -> DataFrame:
     """Read the feed files of a flat landing folder into (file_name, modified_at, content) rows; others stay unread.
 
     Spark's ``binaryFile`` source reads the contents on the executors. It leaves out zero-byte
@@ -27,7 +27,7 @@ def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     if not fs.exists(hpath):
         return spark.createDataFrame([], LANDING_FILES)
     read = (spark.read.format("binaryFile").option("recursiveFileLookup", "false")
-            .option("pathGlobFilter", "{transactions_*.csv,customers_*.json}").load(path)
+            .option("pathGlobFilter", pattern).load(path)
             .select(F.regexp_extract("path", r"[^/]+$", 0).alias("file_name"),
                     F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
                     F.col("content")))
