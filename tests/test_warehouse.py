@@ -14,7 +14,7 @@ from tillroll.sources.landing import landing_manifest, read_landing_folder
 from tillroll.sources.tables import Warehouse, read_table
 
 
-def test_read_landing_folder_keeps_zero_byte_files(spark):
+def test_read_landing_folder_keeps_zero_byte_files_and_leaves_others_unread(spark):
     folder = tempfile.mkdtemp(prefix="run-landing-")
     # Vendor files made up for the test.
     files = {"transactions_a_20240101.csv": b"transaction_id,merchant_id\nt1,m1\n",
@@ -25,7 +25,7 @@ def test_read_landing_folder_keeps_zero_byte_files(spark):
         with open(os.path.join(folder, name), "wb") as fh:
             fh.write(body)
     got = {r["file_name"]: bytes(r["content"]) for r in read_landing_folder(spark, folder).collect()}
-    assert got == files
+    assert got == {n: b for n, b in files.items() if n != "notes.txt"}
     manifest = {r["file_name"]: r["byte_size"] for r in landing_manifest(read_landing_folder(spark, folder)).collect()}
     assert manifest == {n: len(b) for n, b in files.items() if n != "notes.txt"}
 
