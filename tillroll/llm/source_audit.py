@@ -69,10 +69,11 @@ def term_counts(docs: DataFrame, least_docs: int = 30, most_terms: int = MOST_TE
     slices, parts = _slices(docs, least_docs, most_terms), []
     for number in range(slices):
         chosen = docs if slices == 1 else docs.withColumn("terms", F.filter("terms", _in_slice(number, slices)))
-        # A vocabulary must not be empty, so it is fitted with a term that no document has.
+        # Which terms stay depends on the number of documents only, so each document gives a term once. A vocabulary must not be
+        # empty, so it is fitted with a term that no document has.
         marker = spark.range(least_docs).select(F.array(F.lit("\0")).alias("terms"))
         model = CountVectorizer(inputCol="terms", outputCol="counts", minDF=least_docs, vocabSize=2**31 - 1).fit(
-            chosen.select("terms").unionByName(marker))
+            chosen.select(F.array_distinct("terms").alias("terms")).unionByName(marker))
         folder = new_work_folder(spark, "term-counts")
         model.write().save(f"{folder}/model")
         model.transform(chosen).select("lang", "source", "counts").write.parquet(f"{folder}/vectors", compression="zstd")
