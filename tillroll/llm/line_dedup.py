@@ -1,9 +1,9 @@
 """Removing lines that repeat, exactly or nearly, across a corpus; in DataFrame functions only.
 
 Lines are compared in normal form: lower case, letters and digits only. Lines of any length with equal normal forms are copies.
-Near copies are sought among distinct lines of some words, in two ways. Lines that share enough runs of words are candidates:
-a changed word breaks only the few runs it is in, so lines with up to a quarter of their words changed still share some.
-So are lines whose 64-bit SimHashes differ in at most three bits: with the bits cut into five blocks, at least two blocks
+Near copies are sought among distinct lines of some words, in two ways. Lines that share a run of words are candidates, where
+a few runs, those with the smallest hashes, stand for each line: a changed word breaks only the runs it is in.
+So are lines whose 64-bit SimHashes differ in at most two bits: with the bits cut into four blocks, at least two blocks
 then agree, so lines are joined on pairs of blocks. Candidates whose edit similarity is high enough are linked. Of each
 connected group of lines only the first occurrence stays in its document. Similar lines with small edits in more than a
 quarter of their words can be missed.
@@ -22,10 +22,10 @@ from tillroll.llm.shared import broadcast_if_small, document_key
 from tillroll.session import materialize
 
 #: Bits of each SimHash block; a key is a pair of blocks.
-BLOCKS = (13, 13, 13, 13, 12)
+BLOCKS = (16, 16, 16, 16)
 
 #: Most bits in which the SimHashes of candidates differ.
-BITS = 3
+BITS = 2
 
 #: Lines with fewer words say too little for one that differs to be called a copy; only equal ones are.
 LEAST_WORDS = 5
@@ -34,16 +34,31 @@ LEAST_WORDS = 5
 RUN, SHORT_RUN = 3, 2
 RUN_FROM, SHORT_RUN_TO = 8, 9
 
+#: Runs that stand for a line in the search for similar lines, of each length.
+SKETCH = 6
+
+#: Most words, in percent, that differ between similar lines.
+EDITED = 40
+
+#: Rows of two numbers up to which a table is small enough to send to every executor: 16 MB.
+NUMBERS = 1_000_000
+
 #: Letters of scripts written without spaces; each counts as a word.
-SPACELESS = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: They lie beyond U+0E00, and looking up a script takes long.
+SPACELESS = r"[\x{E00}-\x{3FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]]"
 
-#: Every 32nd bit of a long: two counters of 32 bits, which no line has words enough to fill.
-LANES = 0x0000000100000001
+#: Every 16th bit of a long: four counters of 16 bits.
+LANES = 0x0001000100010001
+
+#: Most words that such counters can tell the majority of.
+COUNTED = (1 << 14) - 1
 
 
 def normal_form(line: Column) -> Column:
     """Lower case, with every run of other characters than letters, their marks and digits as one space."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", " "))
+    low = F.lower(line)
+    ascii_only = F.octet_length(line) == F.length(line)
+    return F.trim(F.when(ascii_only, F.regexp_replace(low, "[^a-z0-9]+", " ")).otherwise(F.regexp_replace(low, r"[^\p{L}\p{M}\p{N}]+", " ")))
 
 
 def words_of(line: Column) -> Column:
@@ -53,28 +68,34 @@ def words_of(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Each line with letters or digits: doc_id, row (document key), place, line (normal form), hash, words (their number).
+    """Each line with letters or digits: doc_id, row (document key), place, line (normal form), hash, and runs, its run sketch.
 
-    The lines are stored, as finding the normal form is the dearest step and several later ones need it.
+    The lines are stored, as these are the dearest steps and several later ones need their results. Lines of few words have no runs.
     """
     key = document_key(F.col(doc_id), F.col(text))
     split = docs.select(F.col(doc_id).alias("doc_id"), key.alias("row"), F.split(F.col(text), "\n").alias("raws"))
     lines = split.select("doc_id", "row", F.posexplode("raws").alias("place", "raw"))
-    lines = lines.select("doc_id", "row", "place", normal_form(F.col("raw")).alias("line"))
-    words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1 + F.regexp_count("line", F.lit(SPACELESS))
-    return materialize(lines.filter("line <> ''").select("*", F.xxhash64("line").alias("hash"), words.alias("words")), "zstd")
+    lines = lines.filter(F.col("raw").rlike(r"[\p{L}\p{M}\p{N}]")).select("doc_id", "row", "place", normal_form(F.col("raw")).alias("line"))
+    words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    words = F.when(F.col("line").rlike(SPACELESS), words + F.regexp_count("line", F.lit(SPACELESS))).otherwise(words)
+    runs = F.when(words >= LEAST_WORDS, run_sketch(F.col("line")))
+    return materialize(lines.select("*", F.xxhash64("line").alias("hash"), runs.alias("runs")), "zstd")
 
 
 def simhashes(lines: DataFrame) -> DataFrame:
-    """SimHash of each distinct line: ``hash`` and ``bits``; every bit is the majority of that bit over the words' hashes."""
-    words = lines.select("hash", F.monotonically_increasing_id().alias("id"), "line").select(
-        "hash", "id", F.explode(words_of(F.col("line"))).alias("word")).select("hash", "id", F.xxhash64("word").alias("h"))
-    sums = [F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(LANES))).alias(f"s{i}") for i in range(32)]
-    votes = words.groupBy("hash", "id").agg(F.count("*").alias("n"), *sums)
+    """SimHash of each distinct line: ``hash`` and ``bits``; every bit is the majority of that bit over the words' hashes.
 
-    # Adding the same amount to both counters carries into bit 30 of those that more than half of the words raised.
-    votes = votes.withColumn("lift", (F.lit((1 << 30) - 1) - F.floor(F.col("n") / 2)) * F.lit(LANES))
-    raised = [F.shiftleft(F.shiftrightunsigned(F.col(f"s{i}") + F.col("lift"), 30).bitwiseAND(F.lit(LANES)), i) for i in range(32)]
+    A line of more than ``COUNTED`` words has the smallest SimHash among its stretches of so many words.
+    """
+    words = lines.select("hash", F.monotonically_increasing_id().alias("id"), "line").select(
+        "hash", "id", F.posexplode(words_of(F.col("line"))).alias("at", "word"))
+    words = words.select("hash", "id", F.floor(F.col("at") / COUNTED).cast("int").alias("part"), F.xxhash64("word").alias("h"))
+    sums = [F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(LANES))).alias(f"s{i}") for i in range(16)]
+    votes = words.groupBy("hash", "id", "part").agg(F.count("*").alias("n"), *sums)
+
+    # Adding the same amount to all counters carries into bit 14 of those that more than half of the words raised.
+    votes = votes.withColumn("lift", (F.lit(COUNTED) - F.floor(F.col("n") / 2)) * F.lit(LANES))
+    raised = [F.shiftleft(F.shiftrightunsigned(F.col(f"s{i}") + F.col("lift"), 14).bitwiseAND(F.lit(LANES)), i) for i in range(16)]
     bits = reduce(lambda a, b: a.bitwiseOR(b), raised)
     return votes.select("hash", bits.alias("bits")).groupBy("hash").agg(F.min("bits").alias("bits"))
 
@@ -83,84 +104,110 @@ def block_keys(bits: Column) -> Column:
     """One key for each pair of blocks."""
     starts = [sum(BLOCKS[:i]) for i in range(len(BLOCKS))]
     blocks = [F.shiftrightunsigned(bits, a).bitwiseAND(F.lit((1 << n) - 1)) for a, n in zip(starts, BLOCKS, strict=True)]
-    return F.array(*(F.shiftleft(F.shiftleft(blocks[i], 13).bitwiseOR(blocks[j]), 4).bitwiseOR(F.lit(k))
+    return F.array(*(F.shiftleft(F.shiftleft(blocks[i], 16).bitwiseOR(blocks[j]), 4).bitwiseOR(F.lit(k))
                      for k, (i, j) in enumerate(combinations(range(len(BLOCKS)), 2))))
 
 
-def shared_runs(lines: DataFrame) -> DataFrame:
-    """Runs of words that several lines have, of lines that can have a near copy: ``hash``, ``key`` (the run) and ``need``.
+def run_sketch(line: Column) -> Column:
+    """The runs of words that stand for a normal form: of each kind of run that it has, the ``SKETCH`` with the smallest hashes.
 
-    ``need`` is how many of its distinct runs a line keeps at least when a quarter of its words change. A line of which fewer
-    occur elsewhere has no near copy and is left out, which spares most lines any comparison.
+    Similar lines share most runs, and hashes order the runs of all lines alike, so the smallest are mostly shared too.
     """
-    def runs(size: int) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size("words") - size + 1), lambda i: F.xxhash64(F.slice("words", i, size)))
-
-    none = F.array().cast("array<long>")
-    count = F.size("words")
-    texts = lines.select("hash", "line").dropDuplicates(["hash"]).select("hash", words_of(F.col("line")).alias("words"))
-    kinds = F.array(F.struct(F.lit(RUN).alias("size"), F.when(count >= RUN_FROM, F.array_distinct(runs(RUN))).otherwise(none).alias("keys")),
-                    F.struct(F.lit(SHORT_RUN).alias("size"), F.when(count <= SHORT_RUN_TO, F.array_distinct(runs(SHORT_RUN))).otherwise(none).alias("keys")))
-    kept = F.greatest(F.lit(1), F.size("kind.keys") - F.col("kind.size") * F.ceil(F.col("n") / 4)).cast("int")
-    keys = (texts.select("hash", count.alias("n"), F.explode(kinds).alias("kind"))
-            .select("hash", F.col("kind.size").alias("size"), kept.alias("need"), F.explode("kind.keys").alias("key")))
-    several = keys.groupBy("key").count().filter("count > 1").select("key")
-    able = keys.join(several, "key", "left_semi").groupBy("hash", "size", "need").agg(F.collect_list("key").alias("keys"))
-    return materialize(able.filter(F.size("keys") >= F.col("need")).select("hash", "need", F.explode("keys").alias("key")))
+    hashes = F.transform(words_of(line), lambda word: F.xxhash64(word))
+
+    def smallest(hashes: Column, size: int) -> Column:
+        last = F.size(hashes) - size
+        runs = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*(hashes[i + k] for k in range(size))))
+        return F.slice(F.sort_array(F.array_distinct(runs)), 1, SKETCH)
+
+    def both(hashes: Column) -> Column:
+        count = F.size(hashes)
+        return (F.when(count > SHORT_RUN_TO, smallest(hashes, RUN)).when(count < RUN_FROM, smallest(hashes, SHORT_RUN))
+                .otherwise(F.concat(smallest(hashes, RUN), smallest(hashes, SHORT_RUN))))
+
+    # A lambda's argument is worked out once, however often it is used.
+    return F.transform(F.array(hashes), both)[0]
+
+
+def shared_runs(lines: DataFrame) -> DataFrame:
+    """Runs in the sketches of several lines: ``key`` (the run), ``hash`` and ``head``, the smallest hash of a line with it."""
+    keys = lines.select("hash", F.explode("runs").alias("key"))
+    heads = keys.groupBy("key").agg(F.min("hash").alias("head"), F.max("hash").alias("last")).filter("head <> last").drop("last")
+    return materialize(keys.join(broadcast_if_small(materialize(heads), NUMBERS), "key").distinct())
 
 
 def _near(a: str, b: str) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= BITS
 
 
+def _beside(pairs: DataFrame, lines: DataFrame, **columns: Column) -> DataFrame:
+    """The pairs with the given columns of both lines, as ``a_...`` and ``b_...``."""
+    wanted = broadcast_if_small(materialize(pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()), NUMBERS)
+    about = materialize(lines.select("hash", "line").join(wanted, "hash", "left_semi").select("hash", *(c.alias(n) for n, c in columns.items()))
+                        .dropDuplicates(["hash"]), "zstd")
+    for end in "ab":
+        pairs = pairs.join(about.select(F.col("hash").alias(end), *(F.col(n).alias(f"{end}_{n}") for n in columns)), end)
+    return pairs
+
+
 def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose edit distance is at most (100 - percent) % of the longer line's length."""
-    wanted = broadcast_if_small(materialize(pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()))
-    # Each word as one character: an edit of one costs the length of the longest word and a space at most. Few words are that
-    # long, which outweighs that one pair of different words in 127 has the same character.
-    signs = F.array_join(F.transform(F.split("line", " "), lambda word: F.char(F.pmod(F.xxhash64(word), F.lit(127)) + 1)), "")
-    texts = materialize(lines.select("hash", "line").join(wanted, "hash", "left_semi").dropDuplicates(["hash"])
-                        .withColumns({"signs": signs, "longest": F.array_max(F.transform(F.split("line", " "), F.length))}))
-    left, right = (texts.select(F.col("hash").alias(x), F.col("line").alias(name), F.col("signs").alias(f"{name}_signs"), F.col("longest").alias(f"{name}_longest"))
-                   for x, name in (("a", "left"), ("b", "right")))
-    both = (pairs.join(left, "a").join(right, "b")
-            .withColumn("room", F.floor(F.greatest(F.length("left"), F.length("right")) * (100 - percent) / 100).cast("int"))
-            .filter("abs(length(left) - length(right)) <= room"))
-    # The time to compare grows with length and with the distance allowed, so few edited words settle most pairs.
-    near = """levenshtein(left_signs, right_signs, cast(room div (greatest(left_longest, right_longest) + 1) as int)) >= 0
-        or levenshtein(left, right, room) >= 0"""
-    return materialize(both.filter(near).select("a", "b"))
+    """Pairs whose edit distance is at most (100 - percent) % of the longer line's length.
+
+    Words are compared first, each as one character. Pairs with more than ``EDITED`` % of their words edited are none; an edited
+    word costs its length and a space at most, so few edited words settle most other pairs, and only the rest need their texts.
+    Words share 127 characters: that one pair of different words in 127 has the same one is outweighed by that bound.
+    """
+    words = F.split("line", " ")
+    signs = F.array_join(F.transform(words, lambda word: F.char(F.pmod(F.xxhash64(word), F.lit(127)) + 1)), "")
+    room = F.floor(F.greatest("a_size", "b_size") * (100 - percent) / 100).cast("int")
+    both = (_beside(pairs, lines, size=F.length("line"), signs=signs, longest=F.array_max(F.transform(words, F.length)))
+            .withColumn("room", room).filter("abs(a_size - b_size) <= room"))
+    most = f"cast(ceil(greatest(length(a_signs), length(b_signs)) * {EDITED} / 100) as int)"
+    compared = materialize(both.withColumn("edited", F.expr(f"levenshtein(a_signs, b_signs, {most})")).filter("edited >= 0")
+                           .select("a", "b", "room", F.expr("edited * (greatest(a_longest, b_longest) + 1) <= room").alias("sure")))
+    unsure = _beside(compared.filter("not sure").select("a", "b", "room"), lines, line=F.col("line"))
+    return materialize(compared.filter("sure").select("a", "b").unionByName(unsure.filter("levenshtein(a_line, b_line, room) >= 0").select("a", "b")))
+
+
+def similar_marks(marks: DataFrame) -> DataFrame:
+    """Pairs of lines (``a``, ``b``) whose SimHashes differ in at most ``BITS`` bits, each SimHash standing for one of its lines.
+
+    The SimHashes of a pair of blocks are first compared with the smallest one, which joins large families without listing
+    their pairs; then those that are left with one another.
+    """
+    kinds = materialize(marks.groupBy("bits").agg(F.min("hash").alias("hash")))
+    keys = kinds.select("bits", F.explode(block_keys(F.col("bits"))).alias("key"))
+    first = keys.groupBy("key").agg(F.min("bits").alias("first"), F.max("bits").alias("last")).filter("first <> last").drop("last")
+    shared = materialize(keys.join(broadcast_if_small(materialize(first), NUMBERS), "key"))
+    rest = shared.filter(~_near("bits", "first"))
+    pairs = (shared.filter(_near("bits", "first") & (F.col("bits") != F.col("first"))).select(F.col("first").alias("x"), F.col("bits").alias("y"))
+             .unionByName(rest.select("key", F.col("bits").alias("x")).join(rest.select("key", F.col("bits").alias("y")), "key")
+                          .filter((F.col("x") < F.col("y")) & _near("x", "y")).select("x", "y")).distinct())
+    named = pairs.join(kinds.select(F.col("bits").alias("x"), F.col("hash").alias("a")), "x").join(kinds.select(F.col("bits").alias("y"), F.col("hash").alias("b")), "y")
+    equal = marks.join(kinds.withColumnRenamed("hash", "a"), "bits").filter("a <> hash").select("a", F.col("hash").alias("b"))
+    return named.select("a", "b").unionByName(equal)
 
 
 def line_groups(lines: DataFrame, percent: int) -> DataFrame:
     """Groups of distinct lines that resemble one another: ``item`` (a line's hash) and ``root``.
 
-    The lines of a key (blocks of a SimHash, or a run of words) are first compared with the key's first line only, which joins
-    large families without listing their pairs. Then only lines of one key that are still in different groups are paired.
+    The lines of a run are compared with the run's first line only. Lines of a common run can resemble one another and not
+    that first line, so those left in other groups are then compared with the first line that shares two runs with them.
+    No step lists the pairs of a run.
     """
     runs = shared_runs(lines)
-    heads = runs.groupBy("key").agg(F.min("hash").alias("a"))
-    # Half of the runs needed is enough here, as a pair can have another first line in some of its runs.
-    family = (runs.join(heads, "key").filter("a <> hash").groupBy("a", F.col("hash").alias("b")).agg(F.count("*").alias("n"), F.min("need").alias("need"))
-              .filter("2 * n >= need").select("a", "b"))
-    marks = materialize(simhashes(lines))
-    keys = marks.select("hash", "bits", F.explode(block_keys(F.col("bits"))).alias("key"))
-    first = keys.groupBy("key").agg(F.min("hash").alias("first"), F.min_by("bits", "hash").alias("first_bits"), F.count("*").alias("n"))
-    shared = materialize(keys.join(first.filter("n > 1").drop("n"), "key"))
-    star = materialize(shared.filter(_near("bits", "first_bits") & (F.col("hash") != F.col("first")))
-                       .select(F.col("first").alias("a"), F.col("hash").alias("b")).distinct())
-    links = _verified(materialize(star.unionByName(family).distinct()), lines, percent)
-    groups = broadcast_if_small(connected_groups(links).withColumnRenamed("item", "hash"))
-
-    placed = shared.select("key", "hash", "bits").join(groups, "hash", "left").withColumn("root", F.coalesce("root", "hash"))
-    left, right = (placed.select("key", F.col("hash").alias(x), F.col("bits").alias(f"{x}_bits"), F.col("root").alias(f"{x}_root")) for x in "ab")
-    rest = left.join(right, "key").filter((F.col("a") < F.col("b")) & (F.col("a_root") != F.col("b_root")) & _near("a_bits", "b_bits"))
-    placed = runs.join(groups, "hash", "left").withColumn("root", F.coalesce("root", "hash"))
-    left, right = (placed.select("key", F.col("hash").alias(x), F.col("root").alias(f"{x}_root"), F.col("need").alias(f"{x}_need")) for x in "ab")
-    alike = (left.join(right, "key").filter("a < b and a_root <> b_root").groupBy("a", "b")
-             .agg(F.count("*").alias("n"), F.min(F.greatest("a_need", "b_need")).alias("need")).filter("n >= need"))
-    more = _verified(materialize(rest.select("a", "b").unionByName(alike.select("a", "b")).distinct()), lines, percent)
-    return connected_groups(links.unionByName(more))
+    family = runs.filter("head <> hash").select(F.col("head").alias("a"), F.col("hash").alias("b"))
+    links = _verified(materialize(similar_marks(materialize(simhashes(lines))).unionByName(family).distinct()), lines, percent)
+    groups = materialize(connected_groups(links)).withColumnRenamed("item", "hash")
+
+    placed = runs.join(groups, "hash", "left").join(groups.select(F.col("hash").alias("head"), F.col("root").alias("head_root")), "head", "left")
+    left = placed.filter("hash <> head and coalesce(root, hash) <> coalesce(head_root, head)")
+    several = left.groupBy("hash").agg(F.min(F.coalesce("root", "hash")).alias("root"), F.sort_array(F.collect_set("key")).alias("keys")).filter("size(keys) > 1")
+    couples = F.flatten(F.transform("keys", lambda x, i: F.transform(F.slice("keys", i + 2, F.size("keys")), lambda y: F.xxhash64(x, y))))
+    couples = materialize(several.select("hash", "root", F.explode(couples).alias("key")))
+    heads = couples.groupBy("key").agg(F.min(F.struct("hash", "root")).alias("head"), F.max("hash").alias("last")).filter("head.hash <> last")
+    more = couples.join(heads, "key").filter("root <> head.root").select(F.col("head.hash").alias("a"), F.col("hash").alias("b")).distinct()
+    return connected_groups(links.unionByName(_verified(materialize(more), lines, percent)))
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
@@ -170,7 +217,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     full are one document here: all of them lose and keep the same lines.
     """
     lines = _lines(docs, doc_id, text)
-    groups = materialize(line_groups(lines.filter(F.col("words") >= LEAST_WORDS), percent))
+    groups = materialize(line_groups(lines.filter("runs is not null"), percent))
     where = materialize(lines.select("doc_id", "row", "place", "hash").join(broadcast_if_small(groups.withColumnRenamed("item", "hash")), "hash", "left")
                         .select("row", "place", F.coalesce("root", "hash").alias("group"),
                                 F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "place").alias("order")))
