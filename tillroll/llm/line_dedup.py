@@ -38,7 +38,7 @@ RUN_FROM, SHORT_RUN_TO = 8, 9
 SKETCH = 6
 
 #: Most words, in percent, that differ between similar lines.
-EDITED = 40
+EDITED = 30
 
 #: Rows of two numbers up to which a table is small enough to send to every executor: 16 MB.
 NUMBERS = 1_000_000
@@ -56,9 +56,7 @@ COUNTED = (1 << 14) - 1
 
 def normal_form(line: Column) -> Column:
     """Lower case, with every run of other characters than letters, their marks and digits as one space."""
-    low = F.lower(line)
-    ascii_only = F.octet_length(line) == F.length(line)
-    return F.trim(F.when(ascii_only, F.regexp_replace(low, "[^a-z0-9]+", " ")).otherwise(F.regexp_replace(low, r"[^\p{L}\p{M}\p{N}]+", " ")))
+    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]++", " "))
 
 
 def words_of(line: Column) -> Column:
