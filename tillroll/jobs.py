@@ -7,6 +7,7 @@ folder (column pruning and filters reach the Parquet scan) and returns a lazy Da
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from tillroll.plans import compaction as L
 from tillroll.plans import ingest as I
 from tillroll.plans import landing_upkeep as U
 from tillroll.plans import reports as R
+from tillroll.plans import sharing as S
 from tillroll.plans import warehouse as W
 from tillroll.session import apply_query_settings, materialize, new_work_folder
 from tillroll.sources.csv_feed import column_of
@@ -675,3 +677,13 @@ def reset_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     loaded = counted(wh, "rows_after_load")
     reset = counted(W.seed_tables(spark, root, seed), "rows_after_reset")
     return seeded.join(loaded, "name").join(reset, "name")
+
+
+def share_warehouse_copy(spark: SparkSession, folder: str) -> DataFrame:
+    """The transactions of a new copy of all tables, made for analysts: customers have stand-ins and no contact data.
+
+    The session setting ``spark.tillroll.copy.secret`` keeps stand-ins alike from copy to copy; without it each copy has its own.
+    """
+    names = ("merchants", "customers", "transactions", "refunds")
+    secret = spark.conf.get("spark.tillroll.copy.secret", None) or secrets.token_hex(32)
+    return S.share_copy(spark, dict(zip(names, _tables(spark, folder, *names))), new_work_folder(spark, "shared-copy"), secret)["transactions"]
