@@ -8,7 +8,9 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -208,3 +210,17 @@ def test_toxicity_separates_held_out_texts(spark):
     assert all((r["toxicity"] >= 0.5) == bool(r["toxic"]) for r in scored)
     odd = toxicity.score_toxicity(spark.createDataFrame([(1, None), (2, "")], DOCS), model).collect()
     assert odd[0]["toxicity"] == odd[1]["toxicity"] < 0.5
+
+
+def test_toxicity_fit_needs_little_memory_beside_its_input():
+    draw = np.random.default_rng(5)
+    rows = np.sort(draw.integers(0, 2_000, 4_000_000)).astype(np.int32)
+    toxic = (np.arange(2_000) % 2).astype(float)
+    terms = np.where(toxic[rows] > 0, draw.integers(0, 60, len(rows)), draw.integers(30, 90, len(rows))).astype(np.int32)
+    tracemalloc.start()
+    try:
+        toxicity._fit(rows, terms, toxic, 4_096, 4, passes=2)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 160_000_000
