@@ -156,6 +156,20 @@ def test_nearest_vectors_match_a_full_search(spark):
     assert {r["query_id"] for r in found} == set(range(0, 60, 10))
 
 
+def test_nearest_vectors_never_pass_through_the_driver(spark, capsys):
+    table = spark.range(3_000).select(F.col("id").alias("vec_id"), F.array(*(F.cos(F.col("id") * i) for i in range(1, 9))).alias("embedding"))
+    found = neighbours.nearest(table, F.col("vec_id") % 50 == 0)
+    assert len(found.collect()) == 60 * 5
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_nearest_of_many_equal_vectors_have_the_smallest_ids(spark):
+    table = spark.range(5_000).select(F.col("id").alias("vec_id"), F.array(F.lit(1.0), F.lit(2.0)).alias("embedding"))
+    found = {(r["query_id"], r["rank"]): r["vec_id"] for r in neighbours.nearest(table, F.col("vec_id").isin(2, 4_000), k=3).collect()}
+    assert found == {(2, 1): 0, (2, 2): 1, (2, 3): 3, (4_000, 1): 0, (4_000, 2): 1, (4_000, 3): 2}
+
+
 def test_secrets_are_scanned_once_and_found_everywhere(spark):
     text = "the password = 'abcdefghijkl123' and more"
     table = spark.createDataFrame([(1, text), (2, text), (3, None), (4, "token: short")], DOCS)
