@@ -52,6 +52,13 @@ def test_sales_breakdown(tables):
     assert found["GB", "retail", None, False, False, True] == (5, 3, norm(Decimal("60")), norm(Decimal("107")), 3)
 
 
+def test_sales_breakdown_holds_no_set_of_customers(tables, capsys):
+    analysis.sales_breakdown(tables["transactions"], tables["merchants"]).explain()
+    plan = capsys.readouterr().out
+    # The subtotals are grouped by their own columns only, so that a task holds no more than their rows.
+    assert "Expand" in plan and "customer_id" not in plan[:plan.index("Expand")]
+
+
 def test_merchant_statements(tables):
     found = rows(analysis.merchant_statements(tables["transactions"], tables["merchants"], tables["refunds"]))
     jan, feb, mar = (dt.date(2024, m, 1) for m in (1, 2, 3))

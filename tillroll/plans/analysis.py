@@ -7,7 +7,9 @@ single task's work.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from tillroll.functions.dates import week_bucket
 from tillroll.functions.money import percentage
 from tillroll.operators import metrics as M
 from tillroll.schemas import MONEY_SUM, WEEKLY_STATUSES
+from tillroll.session import shuffle_partitions
 
 DAY_MICROSECONDS = 86_400_000_000
 
@@ -33,20 +36,37 @@ def sales_breakdown(transactions: DataFrame, merchants: DataFrame) -> DataFrame:
     """Success, completed revenue and customers by merchant country, category and payment method, with all subtotals.
 
     The flags all_countries, all_categories and all_methods say which columns a row sums up; those are then null, as are unknown values
-    where the flag is false. Transactions are first reduced to one row for each combination and customer, and only these rows are
-    counted again for the subtotals, in which a customer of several groups counts once.
+    where the flag is false. Transactions are first reduced to one row for each combination and customer. In each subtotal, a customer
+    of several groups counts on the first of their rows only, so the subtotals are plain sums and no task holds a set of customers.
     """
     keys = {"country": "all_countries", "category": "all_categories", "payment_method": "all_methods"}
     completed = F.col("status") == "completed"
-    per_customer = (transactions.join(merchants.select("merchant_id", "country", "category"), "merchant_id")
-                    .groupBy(*keys, "customer_id")
-                    .agg(F.count(F.lit(1)).alias("n"), F.count_if(completed).alias("done"), F.sum(F.when(completed, F.col("amount"))).alias("amount")))
-    sums = per_customer.cube(*keys).agg(
+    rows = (transactions.join(merchants.select("merchant_id", "country", "category"), "merchant_id")
+            .groupBy(*keys, "customer_id")
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(completed).alias("done"), F.sum(F.when(completed, F.col("amount"))).alias("amount"))
+            .repartition(shuffle_partitions(transactions.sparkSession), "customer_id"))
+    # Each line is one order of the rows, which marks the first row of a customer at several levels.
+    for order, sizes in ((("country", "category", "payment_method"), (2, 1, 0)), (("category", "payment_method", "country"), (2, 1)),
+                         (("payment_method", "country", "category"), (2, 1))):
+        for size in sizes:
+            first = F.row_number().over(Window.partitionBy("customer_id", *order[:size]).orderBy(*order[size:])) == 1
+            rows = rows.withColumn(_level(order[:size]), first & F.col("customer_id").isNotNull())
+    rows = rows.withColumn(_level(keys), F.col("customer_id").isNotNull())
+    levels = [kept for size in range(4) for kept in combinations(keys, size)]
+    sums = rows.cube(*keys).agg(
         *((F.grouping(key) == 1).alias(flag) for key, flag in keys.items()),
         F.sum("n").alias("transaction_count"), F.sum("done").alias("completed_count"), total("amount").alias("completed_amount"),
-        F.count_distinct("customer_id").alias("unique_customers"))
+        *(F.count_if(_level(kept)).alias(_level(kept)) for kept in levels))
+    customers = F.coalesce(*(F.when(reduce(lambda a, b: a & b, (F.col(flag) == F.lit(key not in kept) for key, flag in keys.items())), F.col(_level(kept)))
+                             for kept in levels))
     return sums.select(*keys, *keys.values(), "transaction_count", "completed_count",
-                       percentage(F.col("completed_count"), F.col("transaction_count")).alias("success_rate_pct"), "completed_amount", "unique_customers")
+                       percentage(F.col("completed_count"), F.col("transaction_count")).alias("success_rate_pct"), "completed_amount",
+                       customers.alias("unique_customers"))
+
+
+def _level(kept: Iterable[str]) -> str:
+    """Name of the column that marks a customer's first row among those that are equal in the kept columns."""
+    return "_".join(["first", *sorted(kept)])
 
 
 def merchant_statements(transactions: DataFrame, merchants: DataFrame, refunds: DataFrame) -> DataFrame:
