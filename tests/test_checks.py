@@ -9,6 +9,8 @@ import pytest
 
 import sequential_model as model
 from tillroll import jobs
+from tillroll.operators import constraints
+from tillroll.session import shuffle_partitions
 
 
 def _clean_transactions(folder):
@@ -63,3 +65,11 @@ def test_clean_rows_and_checks(spark, request, folder_name):
     got_refs = {(r["file_name"], r["row_no"], r["column_name"], r["value"])
                 for r in jobs.check_foreign_keys(spark, folder).collect() if r["file_name"].startswith("transactions_")}
     assert got_refs == expect_refs
+
+
+def test_key_checks_spread_keys_over_all_partitions(spark):
+    rows = spark.range(400).selectExpr("'a.csv' file_name", "cast(id % 200 as string) k")
+    repeated = constraints.repeated_keys(rows, "k")
+    assert repeated.count() == 200 and repeated.rdd.getNumPartitions() == shuffle_partitions(spark)
+    stored = constraints.stored_keys(rows, "k", spark.range(150, 900).selectExpr("cast(id as string) k"))
+    assert {r["key_value"] for r in stored.collect()} == {str(i) for i in range(150, 200)}
