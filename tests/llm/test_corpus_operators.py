@@ -110,6 +110,20 @@ def test_lines_with_changed_words_match_brute_force(spark):
     assert len(wanted) > 25 and set(range(len(lines))) - kept == wanted
 
 
+def test_edit_distances_within_a_bound(spark):
+    draw, pairs = random.Random(3), []
+    for _ in range(300):
+        a = draw.choices(["ab", "abc", "b", "cab", "dd", "東京"], k=draw.randrange(1, 9))
+        b = list(a)
+        for _ in range(draw.randrange(1, 4)):
+            at = draw.randrange(len(b) + 1)
+            b[at:at + draw.randrange(2)] = draw.choices(["ab", "x", "abcd"], k=draw.randrange(2))
+        if b and a != b:
+            pairs.append((" ".join(a), " ".join(b), draw.randrange(8)))
+    found = spark.createDataFrame(pairs, "a string, b string, room int").select("a", "b", "room", line_dedup.within(F.col("a"), F.col("b"), F.col("room")).alias("near"))
+    assert [tuple(r) for r in found.collect()] == [(a, b, room, edit_distance(a, b) <= room) for a, b, room in pairs]
+
+
 def test_packing_holds_every_word_once(docs):
     bins = packing.pack(docs, lengths=(64, 128)).collect()
     spans = sorted((d or 0, a, b) for r in bins for d, a, b in zip(r["doc_ids"], r["starts"], r["ends"], strict=True))
