@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
 from importlib import resources
 
 import duckdb
 import pytest
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import functions as F
 
 from tillroll.llm import source_audit
@@ -52,3 +54,28 @@ def test_large_vocabularies_need_several_slices(docs):
 
 def test_empty_table(spark):
     assert source_audit.audit_sources(spark.createDataFrame([], DOCS)).isEmpty()
+
+
+def test_terms_equal_those_of_a_pattern(spark):
+    """Texts made up of letters and breaks of all kinds, many of them empty or without a break at either end."""
+    draw = random.Random(3)
+    rows = [("".join(draw.choices("aBZz@[`{ É東1-\n\x7f\0", k=draw.randrange(9))), draw.choice(["en", "", "dé"])) for _ in range(2_000)]
+    found = spark.createDataFrame(rows, "text string, lang string").select("text", "lang", source_audit.terms_of(F.col("text"), F.col("lang")).alias("terms"))
+    lower = {i: i + 32 for i in range(65, 91)}
+    for text, lang, terms in found.collect():
+        assert terms == [f"{t.translate(lower)}\0{lang}" for t in re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", text)]
+
+
+def test_vectorizer_is_fitted_to_kept_terms_only(spark, monkeypatch):
+    fitted = []
+
+    class Watched(CountVectorizer):
+        def fit(self, rows):
+            fitted.extend(t for row in rows.collect() for t in row.terms if t != "\0")
+            return super().fit(rows)
+
+    monkeypatch.setattr(source_audit, "CountVectorizer", Watched)
+    rows = [("often often twice" if i < 2 else f"often rare{chr(97 + i)}", "en", "web") for i in range(9)]
+    counts = source_audit.term_counts(spark.createDataFrame(rows, "text string, lang string, source string"), least_docs=3)
+    assert [tuple(r) for r in counts.collect()] == [("en", "web", "often", 11)]
+    assert fitted == ["often\0en"]
