@@ -124,6 +124,23 @@ def test_edit_distances_within_a_bound(spark):
     assert [tuple(r) for r in found.collect()] == [(a, b, room, edit_distance(a, b) <= room) for a, b, room in pairs]
 
 
+def test_added_words_count_towards_the_distance(spark):
+    line = [f"w{i}" for i in range(20)]
+    pairs = [(" ".join(line), " ".join(line[:at] + ["added", "words"] + line[at:]), room) for at in (0, 7, 20) for room in (11, 12)]
+    pairs += [(b, a, room) for a, b, room in pairs]
+    near = spark.createDataFrame(pairs, "a string, b string, room int").select(line_dedup.within(F.col("a"), F.col("b"), F.col("room")).alias("near"))
+    assert [r.near for r in near.collect()] == [room == 12 for _, _, room in pairs]
+
+
+def test_long_lines_have_the_smallest_runs(spark):
+    lines = [" ".join(f"w{i * k}" for i in range(n)) for k, n in ((1, 15), (1, 16), (3, 16), (5, 200))]
+    rows = line_dedup._lines(spark.createDataFrame(list(enumerate(lines)), DOCS), "doc_id", "text")
+    marks = {r.hash: r.runs for r in line_dedup.line_marks(rows).collect()}
+    for r in rows.select("hash", "words", "runs", line_dedup.run_sketch(F.col("line")).alias("smallest")).collect():
+        assert (r.runs is None) == (r.words >= line_dedup.LONG) != (marks[r.hash] is None)
+        assert r.smallest[0] in (r.runs or marks[r.hash])
+
+
 def test_packing_holds_every_word_once(docs):
     bins = packing.pack(docs, lengths=(64, 128)).collect()
     spans = sorted((d or 0, a, b) for r in bins for d, a, b in zip(r["doc_ids"], r["starts"], r["ends"], strict=True))
